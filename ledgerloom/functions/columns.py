@@ -77,7 +77,7 @@ def hour_key(c) -> Column:
 
 def trim_control(c) -> Column:
     """Strip characters up to U+0020 from both ends, as Java's ``String.trim`` does."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def split_element(c, sep: str, i: int) -> Column:
