@@ -27,7 +27,9 @@ from ledgerloom.session import run_database, scratch_dir, use_utc
 from ledgerloom.sinks.tables import drop_table
 from ledgerloom.sources.tables import read_parquet_table
 from ledgerloom.streaming.merge import BUCKET, merge_latest
-from ledgerloom.streaming.monitors import hourly_counts_report, message_window_counts, write_count_log
+from ledgerloom.streaming.monitors import (
+    hourly_counts_report, late_flag_batches, late_flags, message_window_counts, write_count_log,
+)
 from ledgerloom.streaming.sinks import (
     append_table, for_each_nonempty_batch, print_batch, run_to_end, start, trigger_options, write_batches,
     write_files,
@@ -263,6 +265,15 @@ def hourly_message_counts_stream(spark: SparkSession, folder: str, lateness: str
     return hourly_counts_report(spark, f"{base}/counts")
 
 
+def late_message_flags_stream(spark: SparkSession, folder: str, lag_seconds: float = 3600.0) -> DataFrame:
+    """Messages more than ``lag_seconds`` behind earlier offsets of the same topic partition."""
+    base = scratch_dir(spark, "late")
+    q = write_batches(messages(spark, folder), late_flag_batches(base, lag_seconds), f"{base}/checkpoint",
+                      trigger_options(available_now=True))
+    run_to_end(q)
+    return late_flags(spark, base)
+
+
 def stream_start_latest(spark: SparkSession, feed: str, land_new) -> DataFrame:
     """Ingest only messages landing in ``feed`` after the query starts; the backlog is skipped.
 
@@ -347,6 +358,15 @@ SELECT topic, date_trunc('hour', timezone('UTC', timestamp)) AS window_start, co
 FROM app_messages GROUP BY 1, 2
 """
 
+LATE_MESSAGE_FLAGS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", timestamp FROM app_messages),
+     p AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM m)
+SELECT topic, "partition", "offset", timezone('UTC', timestamp) AS timestamp,
+       CAST(epoch(before) - epoch(timestamp) AS DOUBLE) AS lag_seconds
+FROM p WHERE epoch(before) - epoch(timestamp) > 3600
+"""
+
 
 def _snapshot_sql() -> str:
     from ledgerloom.jobs import sqltext as q

@@ -7,13 +7,17 @@ current count of every message it touched; those rows are appended to a
 count log keyed by batch id (a rerun of a batch overwrites its own slice).
 The report reads the latest count per message and sums per topic and hour,
 so a window's numbers settle once the watermark passes it.
+
+Late messages: state per topic partition carries the greatest offset and
+message time seen so far; within a micro-batch, the greatest time before each
+offset is a bucketed prefix maximum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 COUNT_LOG_SCHEMA = ("topic string, window_start timestamp, `partition` int, `offset` bigint, deliveries bigint, "
@@ -42,3 +46,82 @@ def hourly_counts_report(spark: SparkSession, path: str) -> DataFrame:
     return (latest.groupBy("topic", "window_start")
             .agg(F.sum("__last.deliveries").cast("bigint").alias("deliveries"),
                  F.count(F.lit(1)).alias("messages")))
+
+
+# Late messages: per (topic, partition), the greatest message time among smaller offsets.
+
+OFFSET_BUCKET = 4096
+STATE_SCHEMA = "topic string, `partition` int, max_offset bigint, max_ts timestamp, batch_id bigint"
+FLAG_SCHEMA = "topic string, `partition` int, `offset` bigint, timestamp timestamp, lag_seconds double, batch_id bigint"
+
+
+def _read_state(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
+    """The partition state written by the latest earlier micro-batch (empty before the first)."""
+    try:
+        states = spark.read.schema(STATE_SCHEMA).parquet(path)
+        latest = states.where(F.col("batch_id") < before_batch).agg(F.max("batch_id")).first()[0]
+    except Exception:
+        latest = None
+    if latest is None:
+        return spark.createDataFrame([], STATE_SCHEMA).drop("batch_id")
+    return states.where(F.col("batch_id") == latest).drop("batch_id")
+
+
+def greatest_time_before(rows: DataFrame, carried: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """For each row, the greatest ``timestamp`` among rows of its (topic, partition) with a smaller offset.
+
+    Offsets are grouped into buckets of ``bucket`` consecutive offsets: one
+    window runs over per-bucket maxima (few rows per partition), another
+    within each bucket (at most ``bucket`` rows), so no task holds a whole
+    topic partition.  ``carried`` adds the maximum of earlier micro-batches.
+    """
+    keyed = rows.withColumn("__bucket", F.floor(F.col("offset") / bucket))
+    per_bucket = keyed.groupBy("topic", "partition", "__bucket").agg(F.max("timestamp").alias("__bmax"))
+    over_buckets = Window.partitionBy("topic", "partition").orderBy("__bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("topic", "partition", "__bucket", F.max("__bmax").over(over_buckets).alias("__pre"))
+    in_bucket = Window.partitionBy("topic", "partition", "__bucket").orderBy("offset").rowsBetween(
+        Window.unboundedPreceding, -1)
+    out = (keyed.withColumn("__in", F.max("timestamp").over(in_bucket))
+           .join(prefix, ["topic", "partition", "__bucket"], "left")
+           .join(carried.select("topic", "partition", F.col("max_ts").alias("__carried")),
+                 ["topic", "partition"], "left"))
+    return out.withColumn("before", F.greatest("__in", "__pre", "__carried")).drop(
+        "__bucket", "__in", "__pre", "__carried")
+
+
+def late_flag_batches(path: str, lag_seconds: float = 3600.0,
+                      bucket: int = OFFSET_BUCKET) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler: flag new messages more than ``lag_seconds`` behind earlier offsets.
+
+    State per topic partition (greatest offset and time seen) is versioned by
+    batch id, so a retried micro-batch reads the same state and rewrites the
+    same output slice.  Offsets at or below the state's greatest offset are
+    replays and are skipped.
+    """
+    from ledgerloom.operators.enrich import bounded_broadcast
+
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = bounded_broadcast(_read_state(spark, f"{path}/state", batch_id))
+        msgs = batch.select("topic", "partition", "offset", "timestamp").dropDuplicates(
+            ["topic", "partition", "offset"])
+        fresh = (msgs.join(state.select("topic", "partition", "max_offset"), ["topic", "partition"], "left")
+                 .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
+                 .drop("max_offset")).persist()
+        scored = greatest_time_before(fresh, state, bucket)
+        lag = (F.unix_timestamp("before") - F.unix_timestamp("timestamp")).cast("double")
+        (scored.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > lag_seconds)
+         .select("topic", "partition", "offset", "timestamp", "lag_seconds")
+         .write.mode("overwrite").parquet(f"{path}/flags/batch_id={batch_id}"))
+        seen = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"),
+                                                       F.max("timestamp").alias("max_ts"))
+        (state.unionByName(seen).groupBy("topic", "partition")
+         .agg(F.max("max_offset").alias("max_offset"), F.max("max_ts").alias("max_ts"))
+         .write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}"))
+        fresh.unpersist()
+    return fn
+
+
+def late_flags(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FLAG_SCHEMA).parquet(f"{path}/flags").drop("batch_id")

@@ -23,6 +23,7 @@ CASES = [
     (S.pipe_stream_to_city_partitions, S.PIPE_STREAM_TO_CITY_PARTITIONS_SQL),
     (S.application_snapshot_upsert_stream, S.APPLICATION_SNAPSHOT_SQL),
     (S.hourly_message_counts_stream, S.HOURLY_MESSAGE_COUNTS_SQL),
+    (S.late_message_flags_stream, S.LATE_MESSAGE_FLAGS_SQL),
 ]
 
 
@@ -57,3 +58,18 @@ def test_snapshot_does_not_depend_on_batch_boundaries(spark, sf001):
     merged = spark.table(table).drop("key_bucket")
     whole = log.latest(rows.drop("offset"))
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+
+
+def test_late_flags_across_capped_batches_and_small_buckets(spark, sf001):
+    from ledgerloom.session import scratch_dir
+    from ledgerloom.sources.tables import read_parquet_table
+    from ledgerloom.streaming import monitors as M
+    from ledgerloom.streaming.sinks import run_to_end, trigger_options, write_batches
+    from ledgerloom.streaming.sources import read_feed, stage_feed
+
+    feed = stage_feed(read_parquet_table(spark, sf001, "app_messages"), scratch_dir(spark, "late-feed"), 150)
+    base = scratch_dir(spark, "late-test")
+    handler = M.late_flag_batches(base, bucket=7)
+    run_to_end(write_batches(read_feed(spark, feed, max_files_per_trigger=1), handler, base + "/checkpoint",
+                             trigger_options(available_now=True)))
+    assert assert_same_rows(M.late_flags(spark, base), sf001, S.LATE_MESSAGE_FLAGS_SQL) > 0
