@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import integer_text_value, parse_time
-from ledgerloom.operators.enrich import bounded_broadcast
 
 
 def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, source: str) -> DataFrame:
@@ -29,7 +28,7 @@ def lookup_misses(source: DataFrame, code: str, dim: DataFrame, dim_key: str, lo
     """Non-NULL codes of ``source`` that ``dim`` does not list: (lookup, code, rows)."""
     counts = (source.where(F.col(code).isNotNull())
               .groupBy(F.col(code).alias("code")).agg(F.count(F.lit(1)).alias("rows")))
-    listed = bounded_broadcast(dim.select(F.col(dim_key).alias("code")).distinct())
+    listed = dim.select(F.col(dim_key).alias("code")).distinct()
     return counts.join(listed, "code", "left_anti").select(F.lit(lookup_name).alias("lookup"), "code", "rows")
 
 

@@ -43,15 +43,16 @@ def _dynamic_overwrite(spark: SparkSession):
 def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df``; other partitions keep their rows.
 
-    Columns bind by name in the target's order.  Rows are redistributed by the
-    partition columns first, so each partition is written by few tasks and
-    does not splinter into many small files.
+    Columns bind by name in the target's order.  Rows are rebalanced by the
+    partition columns first: each partition is written by few tasks, so it
+    does not splinter into many small files, while adaptive execution splits
+    an oversized partition (a hot hour) across several tasks.
     """
     spark = df.sparkSession
     cols = spark.table(target).columns
     out = df.select(*cols)
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *partition_by)
     with _dynamic_overwrite(spark):
         out.write.insertInto(target, overwrite=True)
 
