@@ -20,6 +20,7 @@ from ledgerloom.operators.enrich import bounded_broadcast
 from ledgerloom.operators.incremental import (
     affected_partitions, committed_between, high_water_mark, ledger_bounds, next_load_bounds,
 )
+from ledgerloom.jobs.snapshots import FACT_FULL_BUILD_SQL, fact_sql
 from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
 from ledgerloom.plans.fact import build_fact, changed_rows
 from ledgerloom.plans.refresh import ensure_fact, refresh, refresh_rows, run_time
@@ -193,3 +194,20 @@ LEDGER_LOWER_BOUNDS_SQL = (f"SELECT {q.utc('file_commit_ts_max')} AS file_commit
                            f"(SELECT DISTINCT * FROM load_ledger)")
 
 APPLICATION_COLUMNS_SQL = q.columns(APPLICATION_FIELDS)
+
+# An empty hour key is stored in the table's default partition and reads back as NULL.
+FACT_INCREMENTAL_REFRESH_SQL = (f"SELECT * REPLACE (nullif(app_ts_dt_hr, '') AS app_ts_dt_hr) "
+                                f"FROM ({fact_sql(CHANGED_PARTITION_ROWS_SQL)})")
+
+FACT_TRIAL_BUILD_SQL = (f"SELECT app_ts_dt_hr, count(*) AS rows FROM ({FACT_INCREMENTAL_REFRESH_SQL}) "
+                        "GROUP BY app_ts_dt_hr")
+
+INCREMENTAL_VS_FULL_DIFF_SQL = f"""
+WITH inc AS (SELECT DISTINCT cca_app_num, app_ts_dt_hr FROM ({fact_sql(CHANGED_PARTITION_ROWS_SQL)})),
+     hours AS ({AFFECTED_HOUR_PARTITIONS_SQL}),
+     ful AS (SELECT DISTINCT cca_app_num, app_ts_dt_hr FROM ({FACT_FULL_BUILD_SQL})
+             WHERE app_ts_dt_hr IN (SELECT app_ts_dt_hr FROM hours WHERE app_ts_dt_hr IS NOT NULL))
+SELECT *, 'incremental_only' AS side FROM (SELECT * FROM inc EXCEPT SELECT * FROM ful)
+UNION ALL
+SELECT *, 'full_only' AS side FROM (SELECT * FROM ful EXCEPT SELECT * FROM inc)
+"""

@@ -159,9 +159,10 @@ def _fact_select_sql() -> str:
     return ",\n       ".join(parts)
 
 
-FACT_FULL_BUILD_SQL = f"""
-WITH a AS ({q.latest("credit_application", "cca_app_num", q.APPLICATION_ORDER, [],
-                     where=q.hour_key("cca_timestamp") + " IS NOT NULL")}),
+def fact_sql(base_sql: str) -> str:
+    """The fact over the application versions chosen by ``base_sql``, as SQL."""
+    return f"""
+WITH a AS ({base_sql}),
      d AS ({LATEST_DECISION_SQL}),
      f AS ({LATEST_FRAUD_DETAIL_SQL}),
      s AS ({LATEST_SCORECARD_SQL})
@@ -173,3 +174,7 @@ LEFT JOIN cca_status st ON a.cca_status = st.cca_status
 LEFT JOIN ccd_reason r ON d.ccd_reason = r.ccd_reason
 LEFT JOIN ccd_credit_class c ON d.ccd_credit_class_s = c.ccd_credit_class
 """
+
+
+FACT_FULL_BUILD_SQL = fact_sql(q.latest("credit_application", "cca_app_num", q.APPLICATION_ORDER, [],
+                                        where=q.hour_key("cca_timestamp") + " IS NOT NULL"))

@@ -13,6 +13,9 @@ CASES = [
     (L.changed_partition_rows, L.CHANGED_PARTITION_ROWS_SQL),
     (L.commit_high_water_mark, L.COMMIT_HIGH_WATER_MARK_SQL),
     (L.ledger_lower_bounds, L.LEDGER_LOWER_BOUNDS_SQL),
+    (L.fact_incremental_refresh, L.FACT_INCREMENTAL_REFRESH_SQL),
+    (L.fact_trial_build, L.FACT_TRIAL_BUILD_SQL),
+    (L.incremental_vs_full_diff, L.INCREMENTAL_VS_FULL_DIFF_SQL),
 ]
 
 NOW = dt.datetime(2024, 3, 20, 12, 0, 0)
