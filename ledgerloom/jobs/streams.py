@@ -70,9 +70,15 @@ def _capped_feed(spark: SparkSession, folder: str, topic: str, cap: int, purpose
     return read_feed(spark, feed, max_files_per_trigger=1)
 
 
-def wide_stream_to_files(spark: SparkSession, folder: str, interval: str = "10 seconds") -> DataFrame:
-    """Append every long comma message, as 41 fields, to Parquet files with a checkpoint."""
-    return _drain_to_files(spark, wide_fields(messages(spark, folder)), "wide-files", trigger_options(interval))
+def wide_stream_to_files(spark: SparkSession, folder: str, interval: str = "10 seconds",
+                         available_now: bool = True) -> DataFrame:
+    """Append every long comma message, as 41 fields, to Parquet files with a checkpoint.
+
+    A continuous deployment passes ``available_now=False`` to run a micro-batch
+    every ``interval``; the default drains the feed and stops.
+    """
+    return _drain_to_files(spark, wide_fields(messages(spark, folder)), "wide-files",
+                           trigger_options(interval, available_now))
 
 
 def stream_rate_limited_ingest(spark: SparkSession, folder: str, cap: int = MAX_MESSAGES_PER_BATCH) -> DataFrame:

@@ -91,7 +91,7 @@ def build_pipeline() -> Pipeline:
                               outputCol="numeric")
     scale = StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True)
     features = VectorAssembler(inputCols=["numeric_scaled"] + [f"oh_{c}" for c in cats], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
     return Pipeline(stages=[index, onehot, numeric, scale, features, lr])
 
 

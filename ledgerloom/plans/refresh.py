@@ -56,8 +56,7 @@ def run_time(now: dt.datetime | None = None) -> dt.datetime:
 
 
 def ensure_ledger(spark: SparkSession, ledger: str) -> None:
-    if not table_exists(spark, ledger):
-        spark.createDataFrame([], LEDGER_SCHEMA).write.saveAsTable(ledger)
+    ensure_table(spark, ledger, LEDGER_SCHEMA.toDDL(), [], "parquet")
 
 
 def ensure_fact(spark: SparkSession, spec: FactSpec, fact: str) -> None:
@@ -66,7 +65,7 @@ def ensure_fact(spark: SparkSession, spec: FactSpec, fact: str) -> None:
 
 def _journal_steps(spark: SparkSession, journal: str, lo, hi) -> set[str]:
     if not table_exists(spark, journal):
-        spark.createDataFrame([], JOURNAL_SCHEMA).write.saveAsTable(journal)
+        ensure_table(spark, journal, JOURNAL_SCHEMA.toDDL(), [], "parquet")
         return set()
     j = spark.table(journal)
     cond = (F.col("hi") == F.lit(hi)) & (F.col("lo").eqNullSafe(F.lit(lo).cast("timestamp")))
