@@ -69,8 +69,9 @@ def stage_feed(df: DataFrame, folder: str, max_records_per_file: int) -> str:
     Streaming the folder with one file per trigger then gives micro-batches
     no larger than the cap, as a rate-limited topic subscription would.
     """
+    # Range partitioning keeps offsets in order and splits a hot topic partition across tasks.
     (df.select(*ENVELOPE_SCHEMA.fieldNames())
-     .repartition("topic", "partition")
+     .repartitionByRange("topic", "partition", "offset")
      .sortWithinPartitions("topic", "partition", "offset")
      .write.option("maxRecordsPerFile", str(max_records_per_file)).parquet(folder))
     return folder
