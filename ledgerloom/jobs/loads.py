@@ -144,7 +144,10 @@ def fact_trial_build(spark: SparkSession, folder: str, lo: dt.datetime | None =
     ensure_fact(spark, CREDIT_FACT, trial)
     overwrite_partitions(refresh_rows(CREDIT_FACT, tables, lo, hi), trial, ["app_ts_dt_hr"])
     summary_path = scratch_dir(spark, "trial-summary")
-    (spark.table(trial).groupBy("app_ts_dt_hr").agg(F.count(F.lit(1)).alias("rows"))
+    # Only the partition column is read back.  The table's default partition
+    # holds the empty hour key (NULL keys are never built), so it reports as ''.
+    (spark.table(trial).groupBy(F.coalesce(F.col("app_ts_dt_hr"), F.lit("")).alias("app_ts_dt_hr"))
+     .agg(F.count(F.lit(1)).alias("rows"))
      .write.parquet(summary_path))
     drop_table(spark, trial)
     return spark.read.parquet(summary_path)
@@ -199,7 +202,7 @@ APPLICATION_COLUMNS_SQL = q.columns(APPLICATION_FIELDS)
 FACT_INCREMENTAL_REFRESH_SQL = (f"SELECT * REPLACE (nullif(app_ts_dt_hr, '') AS app_ts_dt_hr) "
                                 f"FROM ({fact_sql(CHANGED_PARTITION_ROWS_SQL)})")
 
-FACT_TRIAL_BUILD_SQL = (f"SELECT app_ts_dt_hr, count(*) AS rows FROM ({FACT_INCREMENTAL_REFRESH_SQL}) "
+FACT_TRIAL_BUILD_SQL = (f"SELECT app_ts_dt_hr, count(*) AS rows FROM ({fact_sql(CHANGED_PARTITION_ROWS_SQL)}) "
                         "GROUP BY app_ts_dt_hr")
 
 INCREMENTAL_VS_FULL_DIFF_SQL = f"""

@@ -47,7 +47,8 @@ def test_rerun_after_stop_records_the_range_once(spark, sf001):
 def test_trial_counts_equal_refresh_rows(spark, sf001):
     trial = {r["app_ts_dt_hr"]: r["rows"] for r in L.fact_trial_build(spark, sf001).collect()}
     refreshed = L.fact_incremental_refresh(spark, sf001, NOW)
-    counts = {r["app_ts_dt_hr"]: r["count"] for r in refreshed.groupBy("app_ts_dt_hr").count().collect()}
+    counts = {r["app_ts_dt_hr"] if r["app_ts_dt_hr"] is not None else "": r["count"]
+              for r in refreshed.groupBy("app_ts_dt_hr").count().collect()}
     assert trial == counts and sum(trial.values()) > 0
 
 
