@@ -117,6 +117,24 @@ def future_commit_stamps(spark: SparkSession, folder: str, now: dt.datetime | No
     return _union(after_time(t[n], k, parse_commit_time("file_commit_timestamp"), when, n) for n, k in CHANGE_LOGS)
 
 
+def late_files(spark: SparkSession, folder: str, limit_hours: float = 24.0) -> DataFrame:
+    """Per landed file: versions, commit range, and how many versions it delivered late.
+
+    A version is late when its commit is more than ``limit_hours`` after its
+    row update (both parsed strictly); files with late versions are the ones
+    an incremental load bounded by commit time can skip past.
+    """
+    use_utc(spark)
+    apps = read_parquet_table(spark, folder, "credit_application")
+    commit = parse_commit_time("file_commit_timestamp")
+    delay = (F.unix_timestamp(commit) - F.unix_timestamp(parse_business_time("row_updated"))) / F.lit(3600.0)
+    return (apps.groupBy("ing_file_name")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.min(commit).alias("first_commit"), F.max(commit).alias("last_commit"),
+                 F.count(F.when(delay > F.lit(float(limit_hours)), True)).alias("late_versions"),
+                 F.max(delay).alias("max_delay_hours")))
+
+
 def ledger_chain_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger runs that continue no earlier run, and runs that repeat another run's range."""
     use_utc(spark)
@@ -203,3 +221,12 @@ SELECT l.*, 'repeated_range' AS issue FROM l
 WHERE (SELECT count(*) FROM l l2 WHERE l2.file_commit_ts_min = l.file_commit_ts_min
                                    AND l2.file_commit_ts_max = l.file_commit_ts_max) > 1
 """
+
+LATE_FILES_SQL = f"""
+SELECT ing_file_name, count(*) AS versions, min(c) AS first_commit, max(c) AS last_commit,
+       count(*) FILTER (WHERE d > 24) AS late_versions, max(d) AS max_delay_hours
+FROM (SELECT ing_file_name, {q.commit_time('file_commit_timestamp')} AS c,
+             (epoch({q.commit_time('file_commit_timestamp')}) - epoch({q.business_time('row_updated')})) / 3600.0 AS d
+      FROM credit_application)
+GROUP BY ing_file_name
+"""

@@ -41,6 +41,17 @@ def decision_latency_by_market(spark: SparkSession, folder: str) -> DataFrame:
                                           F.max("minutes").alias("max_minutes"))
 
 
+def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often applications move from one status to another: (previous, status) pairs over all versions.
+
+    Exact repeated versions count once; the previous status is the one each
+    version carries, so the table reads as a transition matrix.
+    """
+    apps = read_parquet_table(spark, folder, "credit_application").distinct()
+    return (apps.groupBy(F.col("cca_previous").alias("from_status"), F.col("cca_status").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("versions"), F.countDistinct("cca_app_num").alias("applications")))
+
+
 def top_agents_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty agent codes that entered the most distinct applications."""
     apps = read_parquet_table(spark, folder, "credit_application")
@@ -117,3 +128,9 @@ ORDER BY versions DESC, cca_app_num LIMIT 10
 """
 
 LATEST_SCORECARD_SQL = q.latest("scorecard", "app_num", q.SCORECARD_ORDER, SCORECARD_FIELDS)
+
+STATUS_TRANSITION_COUNTS_SQL = """
+SELECT cca_previous AS from_status, cca_status AS to_status, count(*) AS versions,
+       count(DISTINCT cca_app_num) AS applications
+FROM (SELECT DISTINCT * FROM credit_application) GROUP BY 1, 2
+"""

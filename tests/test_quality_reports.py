@@ -20,6 +20,8 @@ CASES = [
     (Q.late_arriving_versions, Q.LATE_ARRIVING_VERSIONS_SQL),
     (Q.future_commit_stamps, Q.FUTURE_COMMIT_STAMPS_SQL),
     (Q.ledger_chain_gaps, Q.LEDGER_CHAIN_GAPS_SQL),
+    (Q.late_files, Q.LATE_FILES_SQL),
+    (R.status_transition_counts, R.STATUS_TRANSITION_COUNTS_SQL),
     (R.decision_cube, R.DECISION_CUBE_SQL),
     (R.hourly_decision_volume, R.HOURLY_DECISION_VOLUME_SQL),
     (R.decision_latency_by_market, R.DECISION_LATENCY_BY_MARKET_SQL),
