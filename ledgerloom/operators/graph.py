@@ -19,10 +19,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _freeze(df: DataFrame) -> DataFrame:
-    """Materialise a round's state in the checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+from ledgerloom.session import freeze
 
 
 def _double_to_terminal(links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +32,7 @@ def _double_to_terminal(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     state = (links.join(linked, F.col("next") == F.col("__n"), "left")
              .select("node", F.col("next").alias("ptr"), F.lit(1).cast("long").alias("dist"),
                      F.col("__n").isNull().alias("done")))
-    state = _freeze(state)
+    state = freeze(state)
     while True:
         open_ = state.where(~F.col("done"))
         hop = state.select(F.col("node").alias("__n"), F.col("ptr").alias("__p"), F.col("dist").alias("__d"),
@@ -43,7 +40,7 @@ def _double_to_terminal(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         stepped = (open_.join(hop, F.col("ptr") == F.col("__n"), "inner")
                    .select("node", F.col("__p").alias("ptr"), (F.col("dist") + F.col("__d")).alias("dist"),
                            F.col("__done").alias("done")))
-        new_state = _freeze(state.where(F.col("done")).unionByName(stepped))
+        new_state = freeze(state.where(F.col("done")).unionByName(stepped))
         newly_done = new_state.where("done").count() - state.where("done").count()
         state = new_state
         if newly_done == 0:
@@ -57,10 +54,10 @@ def _cycle_roots(links: DataFrame) -> DataFrame:
     """For nodes that lead into a cycle: (node, root) with root the smallest node of that cycle."""
     n = links.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2))))
-    state = _freeze(links.select("node", F.col("next").alias("ptr"), F.col("node").alias("low")))
+    state = freeze(links.select("node", F.col("next").alias("ptr"), F.col("node").alias("low")))
     for _ in range(rounds):
         hop = state.select(F.col("node").alias("__n"), F.col("ptr").alias("__p"), F.col("low").alias("__low"))
-        state = _freeze(state.join(hop, F.col("ptr") == F.col("__n"), "inner")
+        state = freeze(state.join(hop, F.col("ptr") == F.col("__n"), "inner")
                         .select("node", F.col("__p").alias("ptr"), F.least("low", "__low").alias("low")))
     # After 2**rounds >= n steps every pointer is on its cycle, and that node's window covers the cycle.
     lows = state.select(F.col("node").alias("__n"), F.col("low").alias("root"))
@@ -83,8 +80,8 @@ def resolve_links(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list (src, dst): component = smallest id."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _freeze(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = _freeze(both.groupBy(F.col("src").alias("node"))
+    both = freeze(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = freeze(both.groupBy(F.col("src").alias("node"))
                      .agg(F.least(F.min("dst"), F.first("src")).alias("label")))
     while True:
         # Propagate: each node takes the smallest label among itself and its neighbours.
@@ -96,7 +93,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label",
                                "left")
                   .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = _freeze(jumped)
+        jumped = freeze(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).count())
         labels = jumped

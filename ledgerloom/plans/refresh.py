@@ -30,6 +30,7 @@ from ledgerloom.functions import parse_commit_time
 from ledgerloom.operators.incremental import next_load_bounds
 from ledgerloom.plans.fact import FactSpec, build_fact, changed_rows
 from ledgerloom.schemas import LEDGER_SCHEMA
+from ledgerloom.session import freeze
 from ledgerloom.sinks.tables import append, ensure_table, overwrite_partitions, table_exists
 
 JOURNAL_SCHEMA = T.StructType([
@@ -78,9 +79,14 @@ def _journal_note(spark: SparkSession, journal: str, lo, hi, step: str, now: dt.
 
 
 def refresh_rows(spec: FactSpec, tables: Mapping[str, DataFrame], lo, hi) -> DataFrame:
-    """The fact rows a refresh of ``(lo, hi]`` writes."""
+    """The fact rows a refresh of ``(lo, hi]`` writes.
+
+    The chosen base versions feed both the fact join and the key filter of
+    every child log, so they are checkpointed once rather than recomputed
+    from the whole base log for each branch.
+    """
     base = tables[spec.base.table]
-    return build_fact(spec, tables, changed_rows(spec, base, lo, hi))
+    return build_fact(spec, tables, freeze(changed_rows(spec, base, lo, hi)))
 
 
 def record_load(spark: SparkSession, ledger: str, lo, hi, now: dt.datetime) -> None:

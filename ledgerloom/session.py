@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan (so it
+    is computed once) and between rounds of iterative jobs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/ledgerloom/{purpose}-{uuid.uuid4().hex[:12]}"
