@@ -31,7 +31,7 @@ from ledgerloom.streaming.monitors import (
     hourly_counts_report, late_flag_batches, late_flags, message_window_counts, write_count_log,
 )
 from ledgerloom.streaming.sinks import (
-    append_table, for_each_nonempty_batch, print_batch, run_to_end, start, trigger_options, write_batches,
+    BATCH_ID, append_batch, for_each_nonempty_batch, print_batch, run_to_end, start, trigger_options, write_batches,
     write_files,
 )
 from ledgerloom.streaming.sources import read_feed, select_topics, stage_feed
@@ -186,11 +186,11 @@ def short_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     bad = rejected[0].unionByName(rejected[1])
     table = f"`{run_database(spark, 'short')}`.short_messages"
     base = scratch_dir(spark, "short")
-    handler = for_each_nonempty_batch(lambda b, _id: append_table(b, table))
+    handler = for_each_nonempty_batch(lambda b, batch_id: append_batch(b, table, batch_id))
     run_to_end(write_batches(bad, handler, f"{base}/checkpoint", trigger_options(available_now=True)))
     if not spark.catalog.tableExists(table):
         return spark.createDataFrame([], bad.schema)
-    return spark.table(table)
+    return spark.table(table).drop(BATCH_ID)
 
 
 def _strict_ingest(spark: SparkSession, folder: str, topic: str, sep: str, purpose: str, interval: str,
@@ -206,7 +206,7 @@ def _strict_ingest(spark: SparkSession, folder: str, topic: str, sep: str, purpo
         batch = batch.persist()
         good, bad = split_strict(batch, SHORT_APPLICATION_FIELDS, sep, trim=trim)
         if not bad.isEmpty():
-            append_table(_quarantine_columns(bad), quarantine)
+            append_batch(_quarantine_columns(bad), quarantine, batch_id)
         if not good.isEmpty():
             land(good, target)
         batch.unpersist()

@@ -11,9 +11,10 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.sinks.tables import append, overwrite_partitions, replace_table, table_exists
+from ledgerloom.sinks.tables import overwrite_partitions, replace_table, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -79,11 +80,16 @@ def replace_table_batch(target: str) -> Callable[[DataFrame, int], None]:
     return for_each_nonempty_batch(lambda batch, _id: replace_table(batch, target))
 
 
-def append_table(batch: DataFrame, target: str) -> None:
+BATCH_ID = "batch_id"
+
+
+def append_batch(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Append a micro-batch's rows exactly once: the table is partitioned by batch id and a
+    retried micro-batch overwrites its own partition instead of adding its rows again."""
+    rows = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
     if not table_exists(batch.sparkSession, target):
-        batch.write.saveAsTable(target)
-    else:
-        append(batch, target)
+        rows.limit(0).write.partitionBy(BATCH_ID).saveAsTable(target)
+    overwrite_partitions(rows, target, [BATCH_ID])
 
 
 def print_batch(batch: DataFrame, batch_id: int, rows: int) -> None:
