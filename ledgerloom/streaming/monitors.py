@@ -32,6 +32,23 @@ def message_window_counts(stream: DataFrame, lateness: str, window: str = "1 hou
             .select("topic", F.col("w.start").alias("window_start"), "partition", "offset", "deliveries"))
 
 
+def final_window_counts(stream: DataFrame, lateness: str, window: str = "1 hour") -> DataFrame:
+    """Deliveries and distinct messages per topic and window, emitted once per window when it is final.
+
+    Two chained aggregations in append mode: per message, then per window.
+    A window is emitted when the watermark (greatest message time minus
+    ``lateness``) passes its end; later rows for it are dropped.  Use this for
+    a sink that must never see a window twice; the running report
+    (``message_window_counts`` in update mode) also shows windows still open.
+    """
+    per_message = (stream.withWatermark("timestamp", lateness)
+                   .groupBy("topic", F.window("timestamp", window).alias("w"), "partition", "offset")
+                   .agg(F.count(F.lit(1)).alias("deliveries")))
+    return (per_message.groupBy("topic", "w")
+            .agg(F.sum("deliveries").cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("messages"))
+            .select("topic", F.col("w.start").alias("window_start"), "deliveries", "messages"))
+
+
 def write_count_log(path: str) -> Callable[[DataFrame, int], None]:
     def fn(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

@@ -73,3 +73,27 @@ def test_late_flags_across_capped_batches_and_small_buckets(spark, sf001):
     run_to_end(write_batches(read_feed(spark, feed, max_files_per_trigger=1), handler, base + "/checkpoint",
                              trigger_options(available_now=True)))
     assert assert_same_rows(M.late_flags(spark, base), sf001, S.LATE_MESSAGE_FLAGS_SQL) > 0
+
+
+def test_final_windows_are_emitted_once_within_exact_counts(spark, sf001):
+    from ledgerloom.session import scratch_dir
+    from ledgerloom.sources.tables import read_parquet_table
+    from ledgerloom.streaming.monitors import final_window_counts
+    from ledgerloom.streaming.sinks import run_to_end, trigger_options, write_files
+    from ledgerloom.streaming.sources import read_feed, stage_feed
+
+    msgs = read_parquet_table(spark, sf001, "app_messages")
+    feed = stage_feed(msgs, scratch_dir(spark, "final-feed"), 300)
+    base = scratch_dir(spark, "final-windows")
+    stream = final_window_counts(read_feed(spark, feed, max_files_per_trigger=1), "6 hours")
+    run_to_end(write_files(stream, base + "/out", base + "/checkpoint", trigger_options(available_now=True)))
+    emitted = spark.read.schema(stream.schema).parquet(base + "/out")
+    keys = emitted.select("topic", "window_start")
+    assert keys.count() == keys.distinct().count() > 0
+    from compare import duckdb_result
+    want = duckdb_result(sf001, S.HOURLY_MESSAGE_COUNTS_SQL)
+    exact = {(t, w.to_pydatetime()): (d, m) for t, w, d, m in want.itertuples(index=False, name=None)}
+    # Rows arriving more than the allowance behind the watermark may be dropped, never added.
+    for r in emitted.collect():
+        d, m = exact[(r.topic, r.window_start)]
+        assert 0 < r.messages <= m and r.messages <= r.deliveries <= d
