@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit -m ledgerloom fact_full_build /data/credit /out/fact --format orc
+    spark-submit --py-files ledgerloom.zip ledgerloom/__main__.py fact_full_build /data/credit /out/fact --format orc
     python -m ledgerloom latest_decision /data/credit /out/latest_decision
 
 The job is looked up by name in the job modules; its input folder holds the
