@@ -146,16 +146,24 @@ def json_topic_to_columns(spark: SparkSession, folder: str) -> DataFrame:
     return _drain_to_files(spark, stream, "json-columns", trigger_options(available_now=True))
 
 
-def message_dedup_stream(spark: SparkSession, folder: str, lateness: str = "24 hours") -> DataFrame:
+def message_dedup_stream(spark: SparkSession, folder: str, lateness: str | None = None) -> DataFrame:
     """Each (topic, partition, offset) once downstream, across micro-batches and restarts.
 
-    Delivered offsets are remembered in the stream's state store for
-    ``lateness`` of message time; replays within that allowance are dropped.
+    Delivered offsets are remembered in the stream's state store, which is
+    checkpointed with the query.  With ``lateness=None`` every delivered
+    offset is kept, so the result does not depend on micro-batch boundaries;
+    a large deployment should use the RocksDB state store provider.  Passing
+    ``lateness`` (for example ``"24 hours"``) bounds the state by message time
+    instead, at the price of dropping deliveries older than the watermark.
     """
-    stream = (messages(spark, folder).withWatermark("timestamp", lateness)
-              .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-              .select("key", "value", "topic", "partition", "offset", "timestamp"))
-    return _drain_to_files(spark, stream, "dedup", trigger_options(available_now=True))
+    keys = ["topic", "partition", "offset"]
+    stream = messages(spark, folder)
+    if lateness is None:
+        deduped = stream.dropDuplicates(keys)
+    else:
+        deduped = stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(keys)
+    out = deduped.select("key", "value", "topic", "partition", "offset", "timestamp")
+    return _drain_to_files(spark, out, "dedup", trigger_options(available_now=True))
 
 
 def status_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,22 @@ def test_final_windows_are_emitted_once_within_exact_counts(spark, sf001):
     for r in emitted.collect():
         d, m = exact[(r.topic, r.window_start)]
         assert 0 < r.messages <= m and r.messages <= r.deliveries <= d
+
+
+def test_dedup_does_not_depend_on_batch_boundaries(spark, sf001):
+    from ledgerloom.session import scratch_dir
+    from ledgerloom.sources.tables import read_parquet_table
+    from ledgerloom.streaming.sinks import run_to_end, trigger_options, write_files
+    from ledgerloom.streaming.sources import read_feed, stage_feed
+
+    msgs = read_parquet_table(spark, sf001, "app_messages")
+    # Replays land in later files than the originals: the table is staged twice, in small files.
+    feed = scratch_dir(spark, "dedup-feed")
+    stage_feed(msgs, feed + "/a", 200)
+    stage_feed(msgs, feed + "/b", 300)
+    stream = (read_feed(spark, feed + "/*", max_files_per_trigger=2).dropDuplicates(["topic", "partition", "offset"])
+              .select("key", "value", "topic", "partition", "offset", "timestamp"))
+    base = scratch_dir(spark, "dedup-test")
+    run_to_end(write_files(stream, base + "/out", base + "/checkpoint", trigger_options(available_now=True)))
+    out = spark.read.schema(stream.schema).parquet(base + "/out")
+    assert assert_same_rows(out, sf001, S.MESSAGE_DEDUP_SQL) > 0
