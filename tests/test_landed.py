@@ -73,3 +73,26 @@ def test_csv_parse_edge_rows(spark):
     df = spark.createDataFrame([("a,,c",), ('"x,y",z',), ("p",), ("1,2,3,4",)], "line string")
     rows = [tuple(r) for r in parse_csv_text(df, string_schema(["f1", "f2", "f3"])).collect()]
     assert rows == [("a", None, "c"), ("x,y", "z", None), ("p", None, None), ("1", "2", "3")]
+
+
+def test_file_stream_sources_read_each_file_once(spark, tmp_path):
+    from ledgerloom.streaming.sinks import run_to_end, trigger_options, write_files
+    from ledgerloom.streaming.sources import read_csv_stream
+
+    # Made-up landed files: a headerless CSV with a quoted comma, and a space-delimited file with a header.
+    csv_dir, ssv_dir = tmp_path / "csv", tmp_path / "ssv"
+    csv_dir.mkdir()
+    ssv_dir.mkdir()
+    (csv_dir / "a.csv").write_text('1,"x,y",z\n2,,w\n')
+    (ssv_dir / "b.txt").write_text('id city note\n7 "Old Town" q\n8 Hill\n')
+    out = []
+    for folder, schema, opts in ((csv_dir, string_schema(["f1", "f2", "f3"]), {}),
+                                 (ssv_dir, string_schema(["id", "city", "note"]),
+                                  {"sep": " ", "header": True, "quote": None})):
+        stream = read_csv_stream(spark, str(folder), schema, **opts)
+        base = tmp_path / f"out-{folder.name}"
+        run_to_end(write_files(stream, str(base / "out"), str(base / "checkpoint"),
+                               trigger_options(available_now=True)))
+        out.append(sorted(tuple(r) for r in spark.read.schema(schema).parquet(str(base / "out")).collect()))
+    assert out[0] == [("1", "x,y", "z"), ("2", None, "w")]
+    assert out[1] == [("7", '"Old', 'Town"'), ("8", "Hill", None)]
