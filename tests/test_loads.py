@@ -55,3 +55,34 @@ def test_trial_counts_equal_refresh_rows(spark, sf001):
 def test_diff_sides(spark, sf001):
     diff = L.incremental_vs_full_diff(spark, sf001)
     assert set(r["side"] for r in diff.collect()) <= {"incremental_only", "full_only"}
+
+
+def test_empty_ledger_means_full_load_then_nothing_new(spark, sf0001):
+    from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
+    from ledgerloom.plans.refresh import refresh
+    from ledgerloom.session import run_database
+    from ledgerloom.sources.tables import read_tables
+
+    tables = read_tables(spark, sf0001, FACT_SOURCES)
+    db = run_database(spark, "fresh")
+    fact, ledger, journal = f"`{db}`.fact", f"`{db}`.ledger", f"`{db}`.journal"
+    first = refresh(spark, CREDIT_FACT, tables, fact, ledger, journal, NOW)
+    assert first.ran and first.lo is None and first.steps_run == ("fact", "ledger")
+    rows = spark.table(fact).count()
+    from ledgerloom.jobs.snapshots import fact_full_build
+    assert rows == fact_full_build(spark, sf0001).count()
+    second = refresh(spark, CREDIT_FACT, tables, fact, ledger, journal, NOW + dt.timedelta(hours=1))
+    assert not second.ran
+    assert spark.table(ledger).count() == 1 and spark.table(fact).count() == rows
+
+
+def test_partition_overwrite_keeps_untouched_partitions(spark):
+    from ledgerloom.session import run_database
+    from ledgerloom.sinks.tables import ensure_table, overwrite_partitions
+
+    target = f"`{run_database(spark, 'keep')}`.t"
+    ensure_table(spark, target, "k string, v string, hour string", ["hour"], "orc", {"compression": "snappy"})
+    overwrite_partitions(spark.createDataFrame([("a", "old", "h1"), ("b", "old", "h2")], "k string, v string, hour string"),
+                         target, ["hour"])
+    overwrite_partitions(spark.createDataFrame([("c", "new", "h2")], "k string, v string, hour string"), target, ["hour"])
+    assert sorted(tuple(r) for r in spark.table(target).collect()) == [("a", "old", "h1"), ("c", "new", "h2")]
