@@ -27,19 +27,17 @@ def attach(base: DataFrame, child: DataFrame, on: Column | str | Sequence[str],
 
 
 def lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, columns: Sequence[str],
-           max_broadcast_rows: int | None = None) -> DataFrame:
+           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``columns`` of a code lookup matched on exact key equality (left join).
 
     A code listed twice in the lookup yields two rows, and a missing code
-    yields NULL descriptions.  By default Spark chooses the join from sizes:
-    the planner broadcasts a side whose estimate is under
-    ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution
-    broadcasts a side whose measured shuffle output is under its threshold,
-    shuffling otherwise.  ``max_broadcast_rows`` forces a row-count check and
-    an explicit broadcast instead.
+    yields NULL descriptions.  Codes are few, so a shuffle join on them would
+    send every fact row of one code to one task; the lookup is therefore
+    broadcast whenever a row count proves it small, independent of the
+    session's broadcast thresholds.  Above the bound the join shuffles and
+    adaptive execution splits skewed partitions.
     """
     alias = "__lookup_key"
     d = dim.select(F.col(dim_key).alias(alias), *columns)
-    if max_broadcast_rows is not None:
-        d = bounded_broadcast(d, max_broadcast_rows)
+    d = bounded_broadcast(d, max_broadcast_rows)
     return df.join(d, F.col(left_key) == F.col(alias), "left").drop(alias)
