@@ -15,6 +15,10 @@ import argparse
 import importlib
 import sys
 
+from pyspark.sql import SparkSession
+
+from ledgerloom.session import UTC_SETTINGS, build_session, use_utc
+
 JOB_MODULES = ("snapshots", "loads", "quality", "reports", "streams", "landed", "links", "scoring")
 
 
@@ -35,9 +39,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
-
-    from ledgerloom.session import build_session
-
     job = find_job(args.job)
     spark = build_session(args.master) if args.master else build_session_from_submit()
     job(spark, args.input_folder).write.mode("errorifexists").format(args.format).save(args.output_path)
@@ -46,10 +47,6 @@ def main(argv: list[str] | None = None) -> int:
 
 def build_session_from_submit():
     """The session configured by spark-submit (master and settings come from the launcher)."""
-    from pyspark.sql import SparkSession
-
-    from ledgerloom.session import UTC_SETTINGS, use_utc
-
     builder = SparkSession.builder.appName("ledgerloom")
     for k, v in UTC_SETTINGS.items():
         builder = builder.config(k, v)

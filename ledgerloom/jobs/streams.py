@@ -18,13 +18,14 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs import sqltext as q
 from ledgerloom.operators.enrich import bounded_broadcast
 from ledgerloom.operators.records import decode_envelope, decode_json, parse_delimited, split_strict
 from ledgerloom.plans.credit import APPLICATION_LOG
 from ledgerloom.plans.fact import ChangeLog
 from ledgerloom.schemas import APPLICATION_FIELDS, APPLICATION_SCHEMA, SHORT_APPLICATION_FIELDS
 from ledgerloom.session import run_database, scratch_dir, use_utc
-from ledgerloom.sinks.tables import drop_table
+from ledgerloom.sinks.tables import drop_table, overwrite_partitions, replace_table, table_exists
 from ledgerloom.sources.tables import read_parquet_table
 from ledgerloom.streaming.merge import BUCKET, merge_latest
 from ledgerloom.streaming.monitors import (
@@ -228,7 +229,6 @@ def _strict_ingest(spark: SparkSession, folder: str, topic: str, sep: str, purpo
 def comma_stream_replace_table(spark: SparkSession, folder: str, interval: str = "60 seconds",
                                available_now: bool = True) -> DataFrame:
     """22-field comma messages; each non-empty micro-batch replaces the whole table."""
-    from ledgerloom.sinks.tables import replace_table
     target, _ = _strict_ingest(spark, folder, SHORT_TOPIC, ",", "comma", interval, available_now,
                                lambda good, t: replace_table(good, t))
     if not spark.catalog.tableExists(target):
@@ -239,8 +239,6 @@ def comma_stream_replace_table(spark: SparkSession, folder: str, interval: str =
 def pipe_stream_to_city_partitions(spark: SparkSession, folder: str, interval: str = "30 seconds",
                                    available_now: bool = True) -> DataFrame:
     """22-field pipe messages in a table partitioned by billing city; a batch replaces its cities."""
-    from ledgerloom.sinks.tables import overwrite_partitions, table_exists
-
     def land(good: DataFrame, target: str) -> None:
         if not table_exists(good.sparkSession, target):
             good.limit(0).write.partitionBy("cca_bill_city").saveAsTable(target)
@@ -383,7 +381,6 @@ FROM p WHERE epoch(before) - epoch(timestamp) > 3600
 
 
 def _snapshot_sql() -> str:
-    from ledgerloom.jobs import sqltext as q
     versions = (f"SELECT {_split_fields_sql('decode(value)', APPLICATION_FIELDS, ',')} FROM app_messages "
                 f"WHERE topic = '{WIDE_TOPIC}' UNION ALL "
                 f"SELECT {_json_fields_sql('decode(value)')} FROM app_messages WHERE topic = '{JSON_TOPIC}'")
