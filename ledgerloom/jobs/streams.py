@@ -3,7 +3,8 @@
 The jobs read the message envelope table ``app_messages`` of a folder as a
 file-backed feed (the same columns a Kafka subscription yields), run the
 stream until everything available is processed, stop it, and return what the
-sink holds.  Checkpoints, outputs and tables go under a new folder of the
+sink holds.  Jobs that take ``source`` run on any envelope stream instead,
+such as a topic subscription.  Checkpoints, outputs and tables go under a new folder of the
 session's checkpoint root for each run.
 
 In a long-running deployment the same functions run with a processing-time
@@ -46,9 +47,12 @@ JSON_TOPIC = "cca.apps.json"
 MAX_MESSAGES_PER_BATCH = 1000
 
 
-def messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The envelope table of ``folder`` as a stream."""
+def messages(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
+    """The message stream: ``source`` when given (for example a topic subscription from
+    ``streaming.sources.read_topics``), else the envelope table of ``folder`` as a file feed."""
     use_utc(spark)
+    if source is not None:
+        return source
     return read_feed(spark, folder, MESSAGES)
 
 
@@ -72,13 +76,13 @@ def _capped_feed(spark: SparkSession, folder: str, topic: str, cap: int, purpose
 
 
 def wide_stream_to_files(spark: SparkSession, folder: str, interval: str = "10 seconds",
-                         available_now: bool = True) -> DataFrame:
+                         available_now: bool = True, source: DataFrame | None = None) -> DataFrame:
     """Append every long comma message, as 41 fields, to Parquet files with a checkpoint.
 
     A continuous deployment passes ``available_now=False`` to run a micro-batch
     every ``interval``; the default drains the feed and stops.
     """
-    return _drain_to_files(spark, wide_fields(messages(spark, folder)), "wide-files",
+    return _drain_to_files(spark, wide_fields(messages(spark, folder, source)), "wide-files",
                            trigger_options(interval, available_now))
 
 
@@ -134,20 +138,22 @@ def stream_checkpoint_restart(spark: SparkSession, folder: str, files_of: int =
     return spark.read.schema(stream.schema).parquet(out)
 
 
-def topic_pattern_ingest(spark: SparkSession, folder: str, pattern: str = r"cca\.apps\.comma[0-9]+") -> DataFrame:
+def topic_pattern_ingest(spark: SparkSession, folder: str, pattern: str = r"cca\.apps\.comma[0-9]+",
+                         source: DataFrame | None = None) -> DataFrame:
     """Messages of every topic whose whole name matches ``pattern``, with key and value as text."""
-    stream = decode_envelope(select_topics(messages(spark, folder), pattern=pattern))
+    stream = decode_envelope(select_topics(messages(spark, folder, source), pattern=pattern))
     return _drain_to_files(spark, stream, "pattern", trigger_options(available_now=True))
 
 
-def json_topic_to_columns(spark: SparkSession, folder: str) -> DataFrame:
+def json_topic_to_columns(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
     """JSON application messages as the 41 fields plus the message timestamp."""
-    stream = decode_json(select_topics(messages(spark, folder), [JSON_TOPIC]), APPLICATION_SCHEMA,
+    stream = decode_json(select_topics(messages(spark, folder, source), [JSON_TOPIC]), APPLICATION_SCHEMA,
                          keep=["timestamp"])
     return _drain_to_files(spark, stream, "json-columns", trigger_options(available_now=True))
 
 
-def message_dedup_stream(spark: SparkSession, folder: str, lateness: str | None = None) -> DataFrame:
+def message_dedup_stream(spark: SparkSession, folder: str, lateness: str | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """Each (topic, partition, offset) once downstream, across micro-batches and restarts.
 
     Delivered offsets are remembered in the stream's state store, which is
@@ -158,7 +164,7 @@ def message_dedup_stream(spark: SparkSession, folder: str, lateness: str | None
     instead, at the price of dropping deliveries older than the watermark.
     """
     keys = ["topic", "partition", "offset"]
-    stream = messages(spark, folder)
+    stream = messages(spark, folder, source)
     if lateness is None:
         deduped = stream.dropDuplicates(keys)
     else:
@@ -167,9 +173,9 @@ def message_dedup_stream(spark: SparkSession, folder: str, lateness: str | None
     return _drain_to_files(spark, out, "dedup", trigger_options(available_now=True))
 
 
-def status_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
+def status_enrich_stream(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
     """Arriving long comma messages with the status description of their status code."""
-    stream = select_topics(messages(spark, folder), [WIDE_TOPIC])
+    stream = select_topics(messages(spark, folder, source), [WIDE_TOPIC])
     parts = F.split(F.col("value").cast("string"), ",", -1)
     fields = stream.select("partition", "offset", F.get(parts, 0).alias("cca_app_num"),
                            F.get(parts, 2).alias("cca_status"))
@@ -184,9 +190,9 @@ def _quarantine_columns(rejected: DataFrame) -> DataFrame:
     return rejected.select("topic", "partition", "offset", "value", "fields")
 
 
-def short_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def short_message_quarantine(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
     """Delimited messages the strict 22-field parsers reject, appended to a quarantine table."""
-    stream = messages(spark, folder)
+    stream = messages(spark, folder, source)
     rejected = []
     for topic, sep in ((SHORT_TOPIC, ","), (PIPE_TOPIC, "|")):
         values = select_topics(stream, [topic]).withColumn("value", F.col("value").cast("string"))
@@ -203,9 +209,9 @@ def short_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _strict_ingest(spark: SparkSession, folder: str, topic: str, sep: str, purpose: str, interval: str,
-                   available_now: bool, land) -> tuple[str, str]:
+                   available_now: bool, land, source: DataFrame | None = None) -> tuple[str, str]:
     """Strictly parse one topic; good rows go to ``land``, NULL or short records to a quarantine table."""
-    stream = select_topics(messages(spark, folder), [topic]).withColumn("value", F.col("value").cast("string"))
+    stream = select_topics(messages(spark, folder, source), [topic]).withColumn("value", F.col("value").cast("string"))
     db = run_database(spark, purpose)
     target, quarantine = f"`{db}`.applications", f"`{db}`.quarantine"
     trim = ["cca_bill_city"] if sep == "|" else []
@@ -227,24 +233,24 @@ def _strict_ingest(spark: SparkSession, folder: str, topic: str, sep: str, purpo
 
 
 def comma_stream_replace_table(spark: SparkSession, folder: str, interval: str = "60 seconds",
-                               available_now: bool = True) -> DataFrame:
+                               available_now: bool = True, source: DataFrame | None = None) -> DataFrame:
     """22-field comma messages; each non-empty micro-batch replaces the whole table."""
     target, _ = _strict_ingest(spark, folder, SHORT_TOPIC, ",", "comma", interval, available_now,
-                               lambda good, t: replace_table(good, t))
+                               lambda good, t: replace_table(good, t), source)
     if not spark.catalog.tableExists(target):
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in SHORT_APPLICATION_FIELDS))
     return spark.table(target).select(*SHORT_APPLICATION_FIELDS)
 
 
 def pipe_stream_to_city_partitions(spark: SparkSession, folder: str, interval: str = "30 seconds",
-                                   available_now: bool = True) -> DataFrame:
+                                   available_now: bool = True, source: DataFrame | None = None) -> DataFrame:
     """22-field pipe messages in a table partitioned by billing city; a batch replaces its cities."""
     def land(good: DataFrame, target: str) -> None:
         if not table_exists(good.sparkSession, target):
             good.limit(0).write.partitionBy("cca_bill_city").saveAsTable(target)
         overwrite_partitions(good, target, ["cca_bill_city"])
 
-    target, _ = _strict_ingest(spark, folder, PIPE_TOPIC, "|", "pipe", interval, available_now, land)
+    target, _ = _strict_ingest(spark, folder, PIPE_TOPIC, "|", "pipe", interval, available_now, land, source)
     if not spark.catalog.tableExists(target):
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in SHORT_APPLICATION_FIELDS))
     return spark.table(target).select(*SHORT_APPLICATION_FIELDS)
@@ -253,9 +259,10 @@ def pipe_stream_to_city_partitions(spark: SparkSession, folder: str, interval: s
 SNAPSHOT_LOG = ChangeLog("application_messages", "cca_app_num", APPLICATION_LOG.order)
 
 
-def application_snapshot_upsert_stream(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
+def application_snapshot_upsert_stream(spark: SparkSession, folder: str, buckets: int = 64,
+                                       source: DataFrame | None = None) -> DataFrame:
     """A table of the latest version of each application, merged from comma and JSON messages."""
-    stream = messages(spark, folder)
+    stream = messages(spark, folder, source)
     comma = parse_delimited(select_topics(stream, [WIDE_TOPIC]).withColumn("value", F.col("value").cast("string")),
                             APPLICATION_FIELDS, ",")
     js = decode_json(select_topics(stream, [JSON_TOPIC]), APPLICATION_SCHEMA)
@@ -267,20 +274,22 @@ def application_snapshot_upsert_stream(spark: SparkSession, folder: str, buckets
     return spark.table(table).drop(BUCKET).select(*APPLICATION_FIELDS)
 
 
-def hourly_message_counts_stream(spark: SparkSession, folder: str, lateness: str = "6 hours") -> DataFrame:
+def hourly_message_counts_stream(spark: SparkSession, folder: str, lateness: str = "6 hours",
+                                 source: DataFrame | None = None) -> DataFrame:
     """Deliveries and distinct messages per topic and hour of message time, as a running monitor."""
     base = scratch_dir(spark, "hourly")
-    counts = message_window_counts(messages(spark, folder), lateness)
+    counts = message_window_counts(messages(spark, folder, source), lateness)
     q = write_batches(counts, write_count_log(f"{base}/counts"), f"{base}/checkpoint",
                       trigger_options(available_now=True), output_mode="update")
     run_to_end(q)
     return hourly_counts_report(spark, f"{base}/counts")
 
 
-def late_message_flags_stream(spark: SparkSession, folder: str, lag_seconds: float = 3600.0) -> DataFrame:
+def late_message_flags_stream(spark: SparkSession, folder: str, lag_seconds: float = 3600.0,
+                              source: DataFrame | None = None) -> DataFrame:
     """Messages more than ``lag_seconds`` behind earlier offsets of the same topic partition."""
     base = scratch_dir(spark, "late")
-    q = write_batches(messages(spark, folder), late_flag_batches(base, lag_seconds), f"{base}/checkpoint",
+    q = write_batches(messages(spark, folder, source), late_flag_batches(base, lag_seconds), f"{base}/checkpoint",
                       trigger_options(available_now=True))
     run_to_end(q)
     return late_flags(spark, base)

@@ -116,3 +116,16 @@ def test_dedup_does_not_depend_on_batch_boundaries(spark, sf001):
     run_to_end(write_files(stream, base + "/out", base + "/checkpoint", trigger_options(available_now=True)))
     out = spark.read.schema(stream.schema).parquet(base + "/out")
     assert assert_same_rows(out, sf001, S.MESSAGE_DEDUP_SQL) > 0
+
+
+def test_jobs_run_on_a_given_stream_in_many_micro_batches(spark, sf001):
+    from ledgerloom.session import scratch_dir
+    from ledgerloom.sources.tables import read_parquet_table
+    from ledgerloom.streaming.sources import read_feed, stage_feed
+
+    feed = stage_feed(read_parquet_table(spark, sf001, "app_messages"), scratch_dir(spark, "given-feed"), 250)
+    for job, sql in ((S.short_message_quarantine, S.SHORT_MESSAGE_QUARANTINE_SQL),
+                     (S.json_topic_to_columns, S.JSON_TOPIC_TO_COLUMNS_SQL),
+                     (S.application_snapshot_upsert_stream, S.APPLICATION_SNAPSHOT_SQL)):
+        source = read_feed(spark, feed, max_files_per_trigger=2)
+        assert assert_same_rows(job(spark, sf001, source=source), sf001, sql) > 0
