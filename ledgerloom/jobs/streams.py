@@ -276,10 +276,16 @@ def application_snapshot_upsert_stream(spark: SparkSession, folder: str, buckets
 
 def hourly_message_counts_stream(spark: SparkSession, folder: str, lateness: str = "6 hours",
                                  source: DataFrame | None = None) -> DataFrame:
-    """Deliveries and distinct messages per topic and hour of message time, as a running monitor."""
+    """Deliveries and distinct messages per topic and hour of message time, as a running monitor.
+
+    Running counts cover every window seen so far; each window whose end the
+    watermark (newest message time minus ``lateness``) has passed is also
+    written once to the run's ``counts/final`` folder
+    (``streaming.monitors.final_hourly_counts``).
+    """
     base = scratch_dir(spark, "hourly")
     counts = message_window_counts(messages(spark, folder, source), lateness)
-    q = write_batches(counts, write_count_log(f"{base}/counts"), f"{base}/checkpoint",
+    q = write_batches(counts, write_count_log(f"{base}/counts", lateness), f"{base}/checkpoint",
                       trigger_options(available_now=True), output_mode="update")
     run_to_end(q)
     return hourly_counts_report(spark, f"{base}/counts")

@@ -23,15 +23,29 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.enrich import bounded_broadcast
 
 COUNT_LOG_SCHEMA = ("topic string, window_start timestamp, `partition` int, `offset` bigint, deliveries bigint, "
-                    "batch_id bigint")
+                    "last_seen timestamp, batch_id bigint")
+FINAL_SCHEMA = "topic string, window_start timestamp, deliveries bigint, messages bigint, batch_id bigint"
+SEEN_SCHEMA = "max_seen timestamp, batch_id bigint"
+_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def interval_seconds(text: str) -> int:
+    """Seconds of an interval written as '<n> <unit>' (seconds, minutes, hours or days)."""
+    amount, unit = text.split()
+    return int(float(amount) * _UNITS[unit.lower().rstrip("s")])
 
 
 def message_window_counts(stream: DataFrame, lateness: str, window: str = "1 hour") -> DataFrame:
-    """Deliveries per message and hour window of message time, with a lateness allowance."""
+    """Deliveries per message and hour window of message time, with a lateness allowance.
+
+    ``last_seen`` is the newest message time of the group, from which the
+    micro-batch handler follows the watermark.
+    """
     return (stream.withWatermark("timestamp", lateness)
             .groupBy("topic", F.window("timestamp", window).alias("w"), "partition", "offset")
-            .agg(F.count(F.lit(1)).alias("deliveries"))
-            .select("topic", F.col("w.start").alias("window_start"), "partition", "offset", "deliveries"))
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.max("timestamp").alias("last_seen"))
+            .select("topic", F.col("w.start").alias("window_start"), "partition", "offset", "deliveries",
+                    "last_seen"))
 
 
 def final_window_counts(stream: DataFrame, lateness: str, window: str = "1 hour") -> DataFrame:
@@ -39,9 +53,7 @@ def final_window_counts(stream: DataFrame, lateness: str, window: str = "1 hour"
 
     Two chained aggregations in append mode: per message, then per window.
     A window is emitted when the watermark (greatest message time minus
-    ``lateness``) passes its end; later rows for it are dropped.  Use this for
-    a sink that must never see a window twice; the running report
-    (``message_window_counts`` in update mode) also shows windows still open.
+    ``lateness``) passes its end; later rows for it are dropped.
     """
     per_message = (stream.withWatermark("timestamp", lateness)
                    .groupBy("topic", F.window("timestamp", window).alias("w"), "partition", "offset")
@@ -51,15 +63,16 @@ def final_window_counts(stream: DataFrame, lateness: str, window: str = "1 hour"
             .select("topic", F.col("w.start").alias("window_start"), "deliveries", "messages"))
 
 
-def write_count_log(path: str) -> Callable[[DataFrame, int], None]:
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return fn
+def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int):
+    """The newest ``max_seen`` recorded by an earlier micro-batch, or None."""
+    try:
+        return (spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+                .agg(F.max("max_seen")).first()[0])
+    except Exception:
+        return None
 
 
-def hourly_counts_report(spark: SparkSession, path: str) -> DataFrame:
-    """Per topic and window: deliveries and distinct messages, from the latest count of each message."""
-    log = spark.read.schema(COUNT_LOG_SCHEMA).parquet(path)
+def _window_totals(log: DataFrame) -> DataFrame:
     latest = (log.groupBy("topic", "window_start", "partition", "offset")
               .agg(F.max(F.struct("batch_id", "deliveries")).alias("__last")))
     return (latest.groupBy("topic", "window_start")
@@ -67,6 +80,49 @@ def hourly_counts_report(spark: SparkSession, path: str) -> DataFrame:
                  F.count(F.lit(1)).alias("messages")))
 
 
+def write_count_log(path: str, lateness: str = "6 hours", window: str = "1 hour") -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler of the hourly monitor.
+
+    Appends the batch's running counts to the count log (one slice per batch
+    id, so a retried batch rewrites its own slice), follows the watermark
+    (newest message time seen minus ``lateness``) and writes each window
+    whose end the watermark passed in this batch to ``final`` exactly once.
+    """
+    late_s, window_s = interval_seconds(lateness), interval_seconds(window)
+
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        closes = F.unix_timestamp("window_start") + F.lit(window_s)
+        before = _latest_before(spark, f"{path}/seen", SEEN_SCHEMA, batch_id)
+        if before is not None:
+            # Spark may still aggregate rows behind the watermark; windows already closed stay closed.
+            batch = batch.where(closes > F.unix_timestamp(F.lit(before)) - F.lit(late_s))
+        batch.write.mode("overwrite").parquet(f"{path}/log/batch_id={batch_id}")
+        newest = batch.agg(F.max("last_seen")).first()[0]
+        seen = max([t for t in (before, newest) if t is not None], default=None)
+        (spark.createDataFrame([(seen,)], "max_seen timestamp")
+         .write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}"))
+        if seen is None:
+            return
+        newly = closes <= F.unix_timestamp(F.lit(seen)) - F.lit(late_s)
+        if before is not None:
+            newly = newly & (closes > F.unix_timestamp(F.lit(before)) - F.lit(late_s))
+        log = spark.read.schema(COUNT_LOG_SCHEMA).parquet(f"{path}/log").where(F.col("batch_id") <= batch_id)
+        (_window_totals(log.where(newly))
+         .write.mode("overwrite").parquet(f"{path}/final/batch_id={batch_id}"))
+    return fn
+
+
+def hourly_counts_report(spark: SparkSession, path: str) -> DataFrame:
+    """Per topic and window: deliveries and distinct messages, from the latest count of each message."""
+    return _window_totals(spark.read.schema(COUNT_LOG_SCHEMA).parquet(f"{path}/log"))
+
+
+def final_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The windows the monitor has closed, each written once, when the watermark passed its end."""
+    return spark.read.schema(FINAL_SCHEMA).parquet(f"{path}/final").drop("batch_id")
+
+
 # Late messages: per (topic, partition), the greatest message time among smaller offsets.
 
 OFFSET_BUCKET = 4096

@@ -129,3 +129,25 @@ def test_jobs_run_on_a_given_stream_in_many_micro_batches(spark, sf001):
                      (S.application_snapshot_upsert_stream, S.APPLICATION_SNAPSHOT_SQL)):
         source = read_feed(spark, feed, max_files_per_trigger=2)
         assert assert_same_rows(job(spark, sf001, source=source), sf001, sql) > 0
+
+
+def test_hourly_monitor_closes_each_window_once(spark, sf001):
+    from ledgerloom.session import scratch_dir
+    from ledgerloom.sources.tables import read_parquet_table
+    from ledgerloom.streaming.monitors import final_hourly_counts, hourly_counts_report, message_window_counts, \
+        write_count_log
+    from ledgerloom.streaming.sinks import run_to_end, trigger_options, write_batches
+    from ledgerloom.streaming.sources import read_feed, stage_feed
+
+    msgs = read_parquet_table(spark, sf001, "app_messages").orderBy("timestamp")
+    feed = stage_feed(msgs, scratch_dir(spark, "hourly-feed"), 200)
+    base = scratch_dir(spark, "hourly-test")
+    counts = message_window_counts(read_feed(spark, feed, max_files_per_trigger=1), "6 hours")
+    run_to_end(write_batches(counts, write_count_log(base, "6 hours"), base + "/checkpoint",
+                             trigger_options(available_now=True), output_mode="update"))
+    finals = [tuple(r) for r in final_hourly_counts(spark, base).collect()]
+    keys = [(t, w) for t, w, _, _ in finals]
+    assert finals and len(keys) == len(set(keys))
+    report = {(r.topic, r.window_start): (r.deliveries, r.messages) for r in hourly_counts_report(spark, base).collect()}
+    for t, w, d, m in finals:
+        assert report[(t, w)] == (d, m)
