@@ -18,14 +18,14 @@ from ledgerloom.functions import hour_key
 from ledgerloom.jobs import sqltext as q
 from ledgerloom.operators.enrich import bounded_broadcast
 from ledgerloom.operators.incremental import (
-    affected_partitions, committed_between, high_water_mark, ledger_bounds, next_load_bounds,
+    affected_partitions, committed_between, high_water_mark, ledger_bounds, next_load_bounds, rows_in_partitions,
 )
 from ledgerloom.jobs.snapshots import FACT_FULL_BUILD_SQL, fact_sql
 from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
-from ledgerloom.plans.fact import build_fact, changed_rows
+from ledgerloom.plans.fact import build_fact, changed_rows, latest_base
 from ledgerloom.plans.refresh import ensure_fact, refresh, refresh_rows, run_time
 from ledgerloom.schemas import APPLICATION_FIELDS
-from ledgerloom.session import run_database, scratch_dir, use_utc
+from ledgerloom.session import freeze, run_database, scratch_dir, use_utc
 from ledgerloom.sinks.tables import drop_table, overwrite_partitions
 from ledgerloom.sources.tables import read_parquet_table, read_tables
 
@@ -154,19 +154,30 @@ def fact_trial_build(spark: SparkSession, folder: str, lo: dt.datetime | None =
 
 
 def incremental_vs_full_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """(application, hour) pairs on exactly one side of refresh-versus-full-build, in the refreshed hours."""
+    """(application, hour) pairs on exactly one side of refresh-versus-full-build, in the refreshed hours.
+
+    The full build is needed only where it lands in a refreshed hour, and a
+    key can only land there if one of its versions lies in such an hour; so
+    the full build runs on the versions of those keys alone (all of their
+    versions, since the latest may lie elsewhere), not on the whole log.
+    """
     use_utc(spark)
     lo, hi = _bounds(spark, folder, None, None)
     tables = read_tables(spark, folder, FACT_SOURCES)
     if hi is None or (lo is not None and hi <= lo):
         return spark.createDataFrame([], "cca_app_num string, app_ts_dt_hr string, side string")
     pairs = ["cca_app_num", "app_ts_dt_hr"]
-    inc = refresh_rows(CREDIT_FACT, tables, lo, hi).select(*pairs).distinct()
+    spec = CREDIT_FACT
+    inc = refresh_rows(spec, tables, lo, hi).select(*pairs).distinct()
     apps = tables["credit_application"]
-    touched = affected_partitions(committed_between(apps, "file_commit_timestamp", lo, hi),
-                                  hour_key("cca_timestamp"), "app_ts_dt_hr").where(F.col("app_ts_dt_hr").isNotNull())
-    full = (build_fact(CREDIT_FACT, tables).select(*pairs)
-            .join(bounded_broadcast(touched), "app_ts_dt_hr", "left_semi").distinct())
+    touched = bounded_broadcast(
+        affected_partitions(committed_between(apps, spec.commit, lo, hi), spec.partition_key(),
+                            spec.partition_column).where(F.col(spec.partition_column).isNotNull()))
+    keys = (rows_in_partitions(apps, spec.partition_key(), touched, spec.partition_column)
+            .select(spec.base.key).distinct())
+    full_base = (latest_base(spec, apps.join(keys, spec.base.key, "left_semi"))
+                 .join(touched, spec.partition_column, "left_semi"))
+    full = build_fact(spec, tables, freeze(full_base)).select(*pairs).distinct()
     inc_only = inc.join(full, pairs, "left_anti").withColumn("side", F.lit("incremental_only"))
     full_only = full.join(inc, pairs, "left_anti").withColumn("side", F.lit("full_only"))
     return inc_only.unionByName(full_only)
