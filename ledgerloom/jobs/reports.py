@@ -41,6 +41,24 @@ def decision_latency_by_market(spark: SparkSession, folder: str) -> DataFrame:
                                           F.max("minutes").alias("max_minutes"))
 
 
+def decision_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market and application day: decided applications by current decision status and their share.
+
+    Built on the full fact; ``share`` is the status's applications over all
+    decided applications of that market and day (the statuses of a market-day
+    sum to 1).  Applications without a parsable application time are left out.
+    """
+    fact = fact_full_build(spark, folder).where(F.col("cca_timestamp").isNotNull())
+    per_status = (fact.groupBy("cca_market", F.to_date("cca_timestamp").alias("app_date"), "ccd_status")
+                  .agg(F.countDistinct("cca_app_num").alias("applications")))
+    totals = (fact.groupBy("cca_market", F.to_date("cca_timestamp").alias("app_date"))
+              .agg(F.countDistinct("cca_app_num").alias("__decided")))
+    return (per_status.join(totals, [per_status.cca_market.eqNullSafe(totals.cca_market),
+                                     per_status.app_date == totals.app_date], "inner")
+            .select(per_status.cca_market, per_status.app_date, "ccd_status", "applications",
+                    (F.col("applications") / F.col("__decided")).alias("share")))
+
+
 def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often applications move from one status to another: (previous, status) pairs over all versions.
 
@@ -134,3 +152,13 @@ SELECT cca_previous AS from_status, cca_status AS to_status, count(*) AS version
        count(DISTINCT cca_app_num) AS applications
 FROM (SELECT DISTINCT * FROM credit_application) GROUP BY 1, 2
 """
+
+DECISION_STATUS_MIX_SQL = f"""
+WITH f AS (SELECT cca_market, CAST(cca_timestamp AS DATE) AS app_date, ccd_status, cca_app_num
+           FROM {_FACT} WHERE cca_timestamp IS NOT NULL),
+     s AS (SELECT cca_market, app_date, ccd_status, count(DISTINCT cca_app_num) AS applications
+           FROM f GROUP BY ALL),
+     t AS (SELECT cca_market, app_date, count(DISTINCT cca_app_num) AS decided FROM f GROUP BY ALL)
+SELECT s.cca_market, s.app_date, s.ccd_status, s.applications, s.applications / t.decided AS share
+FROM s JOIN t ON s.cca_market IS NOT DISTINCT FROM t.cca_market AND s.app_date = t.app_date
+"""

@@ -22,6 +22,7 @@ CASES = [
     (Q.ledger_chain_gaps, Q.LEDGER_CHAIN_GAPS_SQL),
     (Q.late_files, Q.LATE_FILES_SQL),
     (R.status_transition_counts, R.STATUS_TRANSITION_COUNTS_SQL),
+    (R.decision_status_mix, R.DECISION_STATUS_MIX_SQL),
     (R.decision_cube, R.DECISION_CUBE_SQL),
     (R.hourly_decision_volume, R.HOURLY_DECISION_VOLUME_SQL),
     (R.decision_latency_by_market, R.DECISION_LATENCY_BY_MARKET_SQL),
