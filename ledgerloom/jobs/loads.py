@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import hour_key
+from ledgerloom.functions import hour_key, parse_commit_time
 from ledgerloom.jobs import sqltext as q
 from ledgerloom.jobs.snapshots import FACT_FULL_BUILD_SQL, fact_sql
 from ledgerloom.operators.enrich import bounded_broadcast
+from ledgerloom.operators.versions import latest_per_key
 from ledgerloom.operators.incremental import (
     affected_partitions, committed_between, high_water_mark, ledger_bounds, next_load_bounds, rows_in_partitions,
 )
@@ -182,6 +183,43 @@ def incremental_vs_full_diff(spark: SparkSession, folder: str) -> DataFrame:
     return inc_only.unionByName(full_only)
 
 
+def fact_partition_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour partition: the last recorded load whose commit range touched it, and how many
+    application versions that load brought into it.
+
+    Each distinct ledger run ``(lo, hi]`` is matched to the versions committed
+    in it.  Runs are few, so they are expanded into the commit hours they span
+    (clipped to the commits present) and broadcast behind a row-count bound;
+    versions then join them on their commit hour, an equality, before the
+    exact range test.  The latest run per partition is chosen by run time.
+    """
+    use_utc(spark)
+    apps = read_parquet_table(spark, folder, "credit_application")
+    ledger = read_parquet_table(spark, folder, "load_ledger").dropDuplicates(
+        ["file_commit_ts_min", "file_commit_ts_max", "create_ts"])
+    commit = parse_commit_time("file_commit_timestamp")
+    span = apps.agg(F.min(commit).alias("first"), F.max(commit).alias("last")).first()
+    if span["first"] is None:
+        return spark.createDataFrame([], "app_ts_dt_hr string, file_commit_ts_min timestamp, "
+                                         "file_commit_ts_max timestamp, create_ts timestamp, versions bigint")
+    hour = F.date_trunc("hour", F.col("__commit"))
+    start = F.date_trunc("hour", F.greatest("file_commit_ts_min", F.lit(span["first"]).cast("timestamp")))
+    stop = F.date_trunc("hour", F.least("file_commit_ts_max", F.lit(span["last"]).cast("timestamp")))
+    runs = bounded_broadcast(
+        ledger.where(start <= stop)
+        .withColumn("__hour", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 HOUR")))))
+    versions = (apps.select(hour_key("cca_timestamp").alias("app_ts_dt_hr"), commit.alias("__commit"))
+                .where(F.col("__commit").isNotNull() & F.col("app_ts_dt_hr").isNotNull())
+                .withColumn("__hour", hour))
+    matched = (versions.join(runs, "__hour")
+               .where((F.unix_timestamp("__commit") > F.unix_timestamp("file_commit_ts_min"))
+                      & (F.unix_timestamp("__commit") <= F.unix_timestamp("file_commit_ts_max"))))
+    per_run = (matched.groupBy("app_ts_dt_hr", "file_commit_ts_min", "file_commit_ts_max", "create_ts")
+               .agg(F.count(F.lit(1)).alias("versions")))
+    # The latest run per partition; repeated run times fall back to the greater range.
+    return latest_per_key(per_run, ["app_ts_dt_hr"], ["create_ts", "file_commit_ts_max", "file_commit_ts_min"])
+
+
 # Reference SQL (DuckDB).  Bounds are the next load's range, computed in SQL.
 
 _LO = f"(SELECT max({q.utc('file_commit_ts_max')}) FROM load_ledger)"
@@ -223,3 +261,18 @@ SELECT *, 'incremental_only' AS side FROM (SELECT * FROM inc EXCEPT SELECT * FRO
 UNION ALL
 SELECT *, 'full_only' AS side FROM (SELECT * FROM ful EXCEPT SELECT * FROM inc)
 """
+
+FACT_PARTITION_HISTORY_SQL = f"""
+WITH l AS (SELECT DISTINCT {q.utc('file_commit_ts_min')} AS file_commit_ts_min,
+                           {q.utc('file_commit_ts_max')} AS file_commit_ts_max, {q.utc('create_ts')} AS create_ts
+           FROM load_ledger),
+     v AS (SELECT {q.hour_key('cca_timestamp')} AS app_ts_dt_hr, {q.commit_time('file_commit_timestamp')} AS c
+           FROM credit_application),
+     r AS (SELECT v.app_ts_dt_hr, l.file_commit_ts_min, l.file_commit_ts_max, l.create_ts, count(*) AS versions
+           FROM v JOIN l ON v.c > l.file_commit_ts_min AND v.c <= l.file_commit_ts_max
+           WHERE v.app_ts_dt_hr IS NOT NULL AND v.c IS NOT NULL GROUP BY ALL)
+SELECT app_ts_dt_hr, file_commit_ts_min, file_commit_ts_max, create_ts, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_ts_dt_hr ORDER BY create_ts DESC NULLS LAST,
+                               file_commit_ts_max DESC NULLS LAST, file_commit_ts_min DESC NULLS LAST) AS rn FROM r)
+WHERE rn = 1
+"""

@@ -16,6 +16,7 @@ CASES = [
     (L.fact_incremental_refresh, L.FACT_INCREMENTAL_REFRESH_SQL),
     (L.fact_trial_build, L.FACT_TRIAL_BUILD_SQL),
     (L.incremental_vs_full_diff, L.INCREMENTAL_VS_FULL_DIFF_SQL),
+    (L.fact_partition_history, L.FACT_PARTITION_HISTORY_SQL),
 ]
 
 NOW = dt.datetime(2024, 3, 20, 12, 0, 0)
