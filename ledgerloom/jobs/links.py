@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.enrich import join_counted
 from ledgerloom.operators.graph import connected_components, resolve_links
 from ledgerloom.plans.credit import FRAUD_LOG
 from ledgerloom.session import checkpoint_root, use_utc
@@ -53,4 +54,5 @@ def fraud_ring_components(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.expr("substring(node, 3)").alias("app_num"),
                     F.expr("substring(component, 3)").alias("ring_id")))
     sizes = apps.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_size")).where(F.col("ring_size") >= 2)
-    return apps.join(sizes, "ring_id").select("app_num", "ring_id", "ring_size")
+    return (join_counted(apps, sizes.withColumn("rows", F.col("ring_size")), "ring_id", "rows", apps.count())
+            .select("app_num", "ring_id", "ring_size"))

@@ -6,7 +6,8 @@ key, how far its row-created and row-updated times disagree, whether it names
 an earlier duplicate, how low its blended score is, and how many phones it
 asks for.  Medians and spreads come from ``percentile_approx`` (one pass, no
 sort of the whole table); sharing counts come from grouped counts joined
-back, so a widely shared address is counted, never collected.
+back, so a widely shared address is counted, never collected, and the few
+values shared by many applications are joined by broadcast.
 """
 
 from __future__ import annotations
@@ -15,16 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import number_or, parse_business_time
+from ledgerloom.operators.enrich import join_counted
+from ledgerloom.session import freeze
 
 
-def _shared(details: DataFrame, value, name: str) -> DataFrame:
+def _shared(details: DataFrame, value, name: str, total: int) -> DataFrame:
     keyed = details.select("app_num", value.alias("__v")).where(F.col("__v").isNotNull() & (F.col("__v") != ""))
-    counts = keyed.groupBy("__v").agg(F.count(F.lit(1)).alias(name))
-    return keyed.join(counts, "__v").select("app_num", name)
+    counts = keyed.groupBy("__v").agg(F.count(F.lit(1)).alias(name)).withColumn("__rows", F.col(name))
+    return join_counted(keyed, counts, "__v", "__rows", total).select("app_num", name)
 
 
 def signals(details: DataFrame, apps: DataFrame) -> DataFrame:
     """One row per application number with the raw anomaly signals."""
+    details = freeze(details)
+    total = details.count()
     base = details.select(
         "app_num",
         F.abs(F.unix_timestamp(parse_business_time("row_updated"))
@@ -36,7 +41,7 @@ def signals(details: DataFrame, apps: DataFrame) -> DataFrame:
                         (F.trim(F.col("ip_address")), "shared_ip"),
                         (F.col("connexus_address_key"), "shared_address"),
                         (F.col("connexus_household_key"), "shared_household")):
-        base = base.join(_shared(details, value, name), "app_num", "left")
+        base = base.join(_shared(details, value, name, total), "app_num", "left")
     phones = apps.select(F.col("cca_app_num").alias("app_num"), number_or("cca_num_of_phones").alias("phones"))
     return base.join(phones, "app_num", "left").fillna(0.0).fillna(0)
 

@@ -41,3 +41,19 @@ def lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, columns:
     d = dim.select(F.col(dim_key).alias(alias), *columns)
     d = bounded_broadcast(d, max_broadcast_rows)
     return df.join(d, F.col(left_key) == F.col(alias), "left").drop(alias)
+
+
+def join_counted(many: DataFrame, one: DataFrame, key: str, rows: str, total: int,
+                 shares: int = 1000) -> DataFrame:
+    """Inner join of a large side to one row per key, safe for keys that hold a large share of it.
+
+    ``one`` is unique in ``key`` and its column ``rows`` says how many rows of
+    ``many`` have that key, out of ``total``.  At most ``shares`` keys can hold
+    more than one ``shares``-th of the rows each, so those keys are broadcast;
+    only the others become shuffle keys.  The column ``rows`` is dropped.
+    """
+    heavy = F.col(rows) > total / shares
+    hot = F.broadcast(one.where(heavy).drop(rows))
+    cold = one.where(~heavy).drop(rows)
+    return (many.join(hot, key)
+            .unionByName(many.join(F.broadcast(one.where(heavy).select(key)), key, "left_anti").join(cold, key)))

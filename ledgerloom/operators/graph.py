@@ -9,7 +9,7 @@ driver sees one count per round, never the data.
   link, by pointer doubling (O(log longest chain) rounds).  Paths that run into
   a cycle end at the smallest node of that cycle.
 * ``connected_components`` labels every node with the smallest node id of its
-  component by min-label propagation with pointer jumping.
+  component by star contraction (O(log² n) rounds, few in practice).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.enrich import join_counted
 from ledgerloom.session import freeze
 
 
@@ -77,25 +78,39 @@ def resolve_links(links: DataFrame) -> DataFrame:
     return resolved.unionByName(into_roots).unionByName(at_roots)
 
 
+def _lows(edges: DataFrame) -> DataFrame:
+    """(src, low, rows): the smallest node that each source links to (itself included) and its edge count."""
+    return (edges.groupBy("src").agg(F.min("dst").alias("low"), F.count(F.lit(1)).alias("rows"))
+            .select("src", F.least("src", "low").alias("low"), "rows"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of an undirected edge list (src, dst): component = smallest id."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = freeze(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = freeze(both.groupBy(F.col("src").alias("node"))
-                     .agg(F.least(F.min("dst"), F.first("src")).alias("label")))
+    """(node, component) for every node of an undirected edge list (src, dst): component = smallest id.
+
+    Star contraction: each round first links every node's larger neighbours to
+    the smallest node it knows, then does the same for its smaller ones, until
+    every node links straight to the smallest of its component.  A node that
+    holds a large share of all edges is joined by broadcast, not as one shuffle
+    key.  Edges with a NULL end are ignored; a self-link names a component.
+    """
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = freeze(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    alone = links.where(F.col("src") == F.col("dst")).select("src")
+    links, before = links.where(F.col("src") != F.col("dst")), None
     while True:
-        # Propagate: each node takes the smallest label among itself and its neighbours.
-        seen = (both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
-                .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(seen, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Jump: a node's label takes the label of the node it names.
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label",
-                               "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = freeze(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first()
+        if state == before:
+            break
+        before = state
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        larger = (join_counted(both, _lows(both), "src", "rows", 2 * state[0])
+                  .where(F.col("dst") > F.col("src"))
+                  .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+        larger = freeze(larger)
+        lows = _lows(larger)
+        smaller = (join_counted(larger, lows, "src", "rows", larger.count())
+                   .where(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+        links = freeze(smaller.unionByName(lows.select("src", F.col("low").alias("dst"))).distinct())
+    roots = links.select(F.col("dst").alias("src")).unionByName(alone.join(links, "src", "left_anti")).distinct()
+    return (links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            .unionByName(roots.select(F.col("src").alias("node"), F.col("src").alias("component"))))

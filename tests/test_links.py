@@ -4,10 +4,12 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_result
 from ledgerloom.jobs import links as Lk
 from ledgerloom.jobs.snapshots import LATEST_FRAUD_DETAIL_SQL
+from ledgerloom.operators.enrich import join_counted
 from ledgerloom.operators.graph import connected_components, resolve_links
 
 
@@ -98,3 +100,25 @@ def test_rings_match_union_find(spark, scale):
                 want[a] = (min(apps), len(apps))
     got = {r.app_num: (r.ring_id, r.ring_size) for r in Lk.fraud_ring_components(spark, folder).collect()}
     assert got == want
+
+
+def test_components_with_a_hub_chains_and_self_links(spark):
+    # One hub holds most edges; a chain hangs off it; a second chain and a self-linked node stay apart.
+    hub = [("hub", f"n{i:04d}") for i in range(3000)]
+    chain = [("n0001", "z000")] + [(f"z{i:03d}", f"z{i + 1:03d}") for i in range(60)]
+    apart = [(f"y{i:03d}", f"y{i + 1:03d}") for i in range(45)] + [("self", "self"), ("y003", "y003")]
+    edges = hub + chain + apart + [(None, "n1"), ("n2", None)]
+    got = [(r["node"], r["component"]) for r in
+           connected_components(spark.createDataFrame(edges, "src string, dst string").repartition(7)).collect()]
+    groups = union_find_groups(hub + chain + apart, {n for e in hub + chain + apart for n in e})
+    assert sorted(got) == sorted((n, min(g)) for g in groups.values() for n in g)
+
+
+def test_counted_join_broadcasts_only_heavy_keys(spark):
+    many = spark.range(5000).selectExpr("CASE WHEN id < 3000 THEN 'hot' ELSE concat('k', id) END AS k", "id")
+    one = many.groupBy("k").count().withColumnRenamed("count", "n").withColumn("n2", F.col("n"))
+    joined = join_counted(many, one, "k", "n", 5000)
+    assert joined.count() == 5000
+    assert joined.where("k = 'hot' AND n2 = 3000").count() == 3000
+    assert joined.where("k <> 'hot' AND n2 = 1").count() == 2000
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().toString()
