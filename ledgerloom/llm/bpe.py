@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ledgerloom.llm.words import blocks
+from ledgerloom.llm.words import map_blocks
 from ledgerloom.sources.tables import read_parquet_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,19 +108,18 @@ def encode(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
     one output row; other columns are ignored.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(block: pa.RecordBatch) -> dict:
         code = coder(ranks)
-        for block in blocks(batches):
-            ids = [code.encode(t) if t else np.zeros(0, np.int32) for t in block["text"].to_pylist()]
-            at = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            columns = {"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(at, np.concatenate(ids))}
-            if offsets:
-                columns["ends"] = pa.ListArray.from_arrays(
-                    at, np.concatenate([np.cumsum(code.lengths[i], dtype=np.int32) for i in ids]))
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, ids array<int>" + ", ends array<int>" * offsets))
+        ids = [code.encode(t) if t else np.zeros(0, np.int32) for t in block["text"].to_pylist()]
+        at = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        columns = {"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(at, np.concatenate(ids))}
+        if offsets:
+            columns["ends"] = pa.ListArray.from_arrays(
+                at, np.concatenate([np.cumsum(code.lengths[i], dtype=np.int32) for i in ids]))
+        return columns
+
+    return map_blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run,
+                      "doc_id long, ids array<int>" + ", ends array<int>" * offsets)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -86,15 +86,13 @@ def count_block(texts: pa.Array) -> dict[str, np.ndarray]:
 def text_counts(docs: DataFrame) -> DataFrame:
     """(doc_id, lang, source) and the statistics COUNTS of whole texts; NULL texts count zero."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in W.blocks(batches):
-            counts = count_block(block["text"])
-            yield pa.RecordBatch.from_pydict(
-                {k: block[k] for k in ("doc_id", "lang", "source")}
-                | {k: pa.array(counts[k].astype(np.int64)) for k in COUNTS})
-
-    return (docs.select(F.col("doc_id").cast("long"), *[F.col(c).cast("string") for c in ("lang", "source", "text")])
-            .mapInArrow(run, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)))
+    def run(block: pa.RecordBatch) -> dict:
+        counts = count_block(block["text"])
+        return {k: block[k] for k in ("doc_id", "lang", "source")} | {k: counts[k].astype(np.int64) for k in COUNTS}
+
+    return W.map_blocks(
+        docs.select(F.col("doc_id").cast("long"), *[F.col(c).cast("string") for c in ("lang", "source", "text")]), run,
+        "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
 def rates() -> dict[str, Column]:

@@ -16,7 +16,6 @@ its square.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ledgerloom.llm.words import map_blocks
 from ledgerloom.operators.enrich import join_counted
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.session import scratch_dir
@@ -62,12 +62,12 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fp) with the fingerprint as a signed long of the same bits."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fps = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+    def run(block: pa.RecordBatch) -> dict:
+        fps = np.fromiter((fingerprint(t, shingle_words) for t in block["text"].to_pylist()), np.uint64, len(block))
+        return {"doc_id": block["doc_id"], "fp": fps.view(np.int64)}
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fp long")
+    return map_blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run,
+                      "doc_id long, fp long")
 
 
 def _signed(x: int) -> int:

@@ -7,15 +7,16 @@ made per word.  Byte classes are ASCII-only, so UTF-8 text needs no decoding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Small enough for the arrays of a block to stay in a core's cache.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 #: Anything but ASCII white space.
@@ -131,3 +132,19 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def map_blocks(table: DataFrame, run: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text",
+               size: int = BLOCK_BYTES) -> DataFrame:
+    """Apply ``run`` to blocks of about ``size`` bytes of ``column``; it returns the new columns.
+
+    Texts travel in batches of a few MB, whatever their length, so that neither
+    side of the Arrow exchange ever holds ten thousand long texts at once.
+    """
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, column, size):
+            yield pa.RecordBatch.from_pydict(run(block))
+
+    return table.mapInArrow(apply, schema)
