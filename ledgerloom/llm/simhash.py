@@ -118,7 +118,8 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         F.col("bit").alias("a_bit"), F.col("variant").alias("a_variant"), F.col("fp").alias("src"))
     b = _variants(nodes).withColumnRenamed("fp", "dst")
     diff = F.col("src").bitwiseXOR(F.col("dst"))
-    return (a.join(b, (F.col("a_bit") == F.col("bit")) & (F.col("a_variant") == F.col("variant"))
+    # Spark judges a side by its size before the variants multiply it, and might broadcast it.
+    return (a.join(b.hint("merge"), (F.col("a_bit") == F.col("bit")) & (F.col("a_variant") == F.col("variant"))
                    & (F.col("dense") | (F.col("src") < F.col("dst")))
                    & (F.bit_count(diff) <= max_bits) & _first_shared(diff, F.col("bit")))
             .select("src", "dst"))
