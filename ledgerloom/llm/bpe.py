@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import base64
 import os
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,7 @@ class Coder:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.lengths = np.array([len(t) for t in self.tokens], np.int32)
-        self.character = str.maketrans({chr(b): c for b, c in enumerate(byte_characters())})
+        self.characters = "".join(byte_characters())
         joins = [(rank, self._written(token[:at]), self._written(token[at:]))
                  for token, rank in ranks.items() for at in range(1, len(token))
                  if token[:at] in ranks and token[at:] in ranks]
@@ -61,10 +61,10 @@ class Coder:
                                           ignore_merges=True))
         self.model.pre_tokenizer = pre_tokenizers.Split("\n", "removed")  # no byte is written as a line feed
         self.pieces = regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _written(self, token: bytes) -> str:
-        return token.decode("latin-1").translate(self.character)
+    def _written(self, data: bytes) -> str:
+        return charmap_decode(data, "strict", self.characters)[0]
 
     def encode(self, text: str) -> np.ndarray:
         pieces = self.pieces(text)
@@ -73,15 +73,16 @@ class Coder:
                 self.known.clear()
                 new = list(set(pieces))
             self._learn(new)
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many to a call, each separately."""
+        """Encode new pieces, many to a call, each separately; token lengths tell which ids are whose."""
         for at in range(0, len(pieces), 512):
-            part = pieces[at:at + 512]
-            found = self.model.encode("\n".join(self._written(p.encode()) for p in part), add_special_tokens=False)
-            ids, bounds = found.ids, np.searchsorted(found.word_ids, np.arange(len(part) + 1)).tolist()
-            self.known.update((p, ids[a:b]) for p, a, b in zip(part, bounds, bounds[1:]))
+            part = [p.encode() for p in pieces[at:at + 512]]
+            ids = np.array(self.model.encode("\n".join(map(self._written, part)), add_special_tokens=False).ids, np.int32)
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([*map(len, part)])) + 1
+            data = ids.tobytes()
+            self.known.update(zip(pieces[at:at + 512], (data[4 * a:4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -130,7 +131,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [code.decode(i.values.to_pylist()) if i.is_valid else b"" for i in part["ids"]]
+                texts = [code.decode(i.values.to_numpy().tolist()) if i.is_valid else b"" for i in part["ids"]]
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": part["doc_id"], "ids": part["ids"], "bytes": pa.array(texts, pa.binary())})
 
