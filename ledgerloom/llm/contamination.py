@@ -80,7 +80,7 @@ def test_windows(items: pa.Table, size: int) -> tuple[list, np.ndarray, np.ndarr
 
 def _search(block: dict, owners: np.ndarray, windows: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
     """(window, start position) of each match in one block, by intersecting shifted position lists."""
-    terms, first, positions = (np.asarray(block[k], np.int64) for k in ("terms", "first", "positions"))
+    terms, first, positions = (block[k].astype(np.int64) for k in ("terms", "first", "positions"))
     if not len(terms):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     place = np.searchsorted(terms, windows).clip(max=len(terms) - 1)
@@ -124,9 +124,10 @@ def matches(index: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, slop:
 
         def run(batch: pa.RecordBatch, ids=ids, owners=owners, windows=windows) -> dict:
             out = {"block": [], "doc": [], "item_id": [], "first": [], "last": []}
-            for block in batch.to_pylist() if len(windows) else []:
+            for row in range(len(batch) if len(windows) else 0):
+                block = {k: batch[k][row].values.to_numpy() for k in ("n_words", "terms", "first", "positions")}
                 window, start = _search(block, owners, windows, slop)
-                n_words = np.array(block["n_words"], np.int64)
+                n_words = block["n_words"].astype(np.int64)
                 begins = np.cumsum(n_words) - n_words + np.arange(len(n_words)) * GAP
                 inside = np.searchsorted(begins, start, "right") - 1
                 first = start - begins[inside]
@@ -140,7 +141,7 @@ def matches(index: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, slop:
                     else:
                         spans.append([doc, item, a, b])
                 for doc, item, a, b in spans:
-                    for name, value in zip(out, (block["block"], doc, ids[item], a, b)):
+                    for name, value in zip(out, (batch["block"][row].as_py(), doc, ids[item], a, b)):
                         out[name].append(value)
             return {k: pa.array(v, pa.string() if k == "item_id" else pa.int64()) for k, v in out.items()}
 
