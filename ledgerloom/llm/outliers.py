@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import words as W
-from ledgerloom.operators.enrich import join_counted
 from ledgerloom.session import scratch_dir
 from ledgerloom.sources.tables import read_parquet_table
 
@@ -33,8 +32,10 @@ SYMBOLS = "#*$%&|<>"
 CORE_SHARE = 0.75
 #: Rejection probability for a document like the rest of its group.
 REJECT = 1e-6
-#: Groups with fewer documents that pass the base rules share one estimate.
+#: Groups with fewer documents that pass the base rules share one estimate, as do those
+#: with less than one MAX_GROUPS-th of all, so that the estimates stay small enough to broadcast.
 MIN_GROUP = 200
+MAX_GROUPS = 50_000
 #: Least standard deviation of each rate: the sampling noise of a short text, and
 #: for repetition what a single repeated line adds to one.
 MIN_SPREAD = {"word_length": 0.06, "symbols": 0.06, "capitals": 0.06, "marks": 0.06, "dup_lines": 0.15, "repeats": 0.15}
@@ -145,14 +146,14 @@ def _whitening(moments: DataFrame, columns: Sequence[str], scale: float) -> Data
                 spread += np.diag([MIN_SPREAD[c] ** 2 for c in columns])
                 centers.append(center)
                 whiten.append(np.linalg.inv(np.linalg.cholesky(spread)).ravel())
-            yield pd.DataFrame({"cell": frame["cell"], "rows": frame["rows"], "center": centers, "whiten": whiten})
+            yield pd.DataFrame({"cell": frame["cell"], "center": centers, "whiten": whiten})
 
-    return moments.mapInPandas(run, "cell string, rows long, center array<double>, whiten array<double>")
+    return moments.mapInPandas(run, "cell string, center array<double>, whiten array<double>")
 
 
 def _moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy("cell").agg(
-        F.first("rows").alias("rows"), F.count(F.lit(1)).alias("count"),
+        F.count(F.lit(1)).alias("count"),
         F.array(*[F.sum(c) for c in columns]).alias("sums"),
         F.array(*[F.sum(F.col(a) * F.col(b)) for a in columns for b in columns]).alias("products"))
 
@@ -163,23 +164,20 @@ def robust_estimates(rows: DataFrame, columns: Sequence[str], folder: str) -> Da
     Each step keeps the CORE_SHARE of a cell's rows that lie nearest to its
     last estimate.  ``folder`` takes the estimates between steps.
     """
-    spark, total = rows.sparkSession, rows.count()
-    quartiles = rows.groupBy("cell").agg(
-        F.count(F.lit(1)).alias("rows"), *[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in columns])
-    n = len(columns)
+    spark, n = rows.sparkSession, len(columns)
+    quartiles = rows.groupBy("cell").agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in columns])
     spreads = [F.greatest((F.col(c)[2] - F.col(c)[0]) / 1.349, F.lit(MIN_SPREAD[c])) for c in columns]
     estimate = quartiles.select(
-        "cell", "rows", F.array(*[F.col(c)[1] for c in columns]).alias("center"),
+        "cell", F.array(*[F.col(c)[1] for c in columns]).alias("center"),
         F.array(*[1 / spreads[i] if i == j else F.lit(0.0) for i in range(n) for j in range(n)]).alias("whiten"))
     cut = chi2_quantile(CORE_SHARE, n)
     scale = CORE_SHARE / chi2_cdf(cut, n + 2)
     for step in range(STEPS):
         estimate.write.parquet(f"{folder}/estimate-{step}")
-        estimate = spark.read.parquet(f"{folder}/estimate-{step}").withColumn("size", F.col("rows"))
-        placed = join_counted(rows, estimate, "cell", "size", total).withColumn("distance", _distance(columns))
-        limits = placed.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"),
-                                            F.count(F.lit(1)).alias("size"))
-        core = join_counted(placed, limits, "cell", "size", total).where(F.col("distance") <= F.col("limit"))
+        estimate = spark.read.parquet(f"{folder}/estimate-{step}")
+        placed = rows.join(F.broadcast(estimate), "cell").select("cell", *columns, _distance(columns).alias("distance"))
+        limits = placed.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
+        core = placed.join(F.broadcast(limits), "cell").where(F.col("distance") <= F.col("limit"))
         estimate = _whitening(_moments(core, columns), columns, scale)
     estimate.write.parquet(f"{folder}/estimate")
     return spark.read.parquet(f"{folder}/estimate")
@@ -203,21 +201,16 @@ def judge(docs: DataFrame, reject: float = REJECT) -> DataFrame:
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
             .withColumn("own_cell", F.to_json(F.struct("lang", "source"))).withColumns(columns))
-    large = (rows.where(~F.col("base_failed")).groupBy(F.col("own_cell").alias("cell")).count()
-             .where(F.col("count") >= MIN_GROUP))
-    sizes = (rows.groupBy("own_cell").agg(F.count(F.lit(1)).alias("size"))
-             .join(large, F.col("own_cell") == F.col("cell"), "left")
-             .select("own_cell", "size", F.coalesce("cell", F.lit("others")).alias("cell")))
-    sizes.write.parquet(f"{folder}/cells")
-    rows = join_counted(rows, spark.read.parquet(f"{folder}/cells"), "own_cell", "size", rows.count())
-    fitted = rows.where(~F.col("base_failed")).select("cell", *columns)
-    estimates = robust_estimates(fitted, list(columns), folder)
-    # Every cell gets a row, so that the inner join keeps documents of cells without an estimate.
-    cells = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).join(estimates.drop("rows"), "cell", "left")
-    distance = _distance(list(columns))
+    passed = rows.where(~F.col("base_failed"))
+    least = max(MIN_GROUP, passed.count() // MAX_GROUPS)
+    large = passed.groupBy(F.col("own_cell").alias("cell")).count().where(F.col("count") >= least).select("cell")
+    rows = (rows.join(F.broadcast(large), F.col("own_cell") == F.col("cell"), "left")
+            .withColumn("cell", F.coalesce("cell", F.lit("others"))))
+    rows.write.parquet(f"{folder}/rates")
+    rows = spark.read.parquet(f"{folder}/rates")
+    estimates = robust_estimates(rows.where(~F.col("base_failed")).select("cell", *columns), list(columns), folder)
     limit = chi2_quantile(1 - reject, len(columns))
-    return (join_counted(rows, cells, "cell", "size", rows.count())
-            .withColumn("distance", distance)
+    return (rows.join(F.broadcast(estimates), "cell", "left").withColumn("distance", _distance(list(columns)))
             .select("doc_id", *COUNTS[:5], "base_failed",
                     (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"), "distance"))
 
