@@ -5,6 +5,7 @@ whole-stage code generation.
 """
 
 from ledgerloom.functions.columns import (
+    as_utc,
     epoch_seconds,
     first_non_null,
     hour_key,
@@ -15,12 +16,14 @@ from ledgerloom.functions.columns import (
     parse_commit_time,
     parse_time,
     prefix,
+    single_time,
     split_element,
     trim_control,
+    utc_literal,
 )
 
 __all__ = [
-    "epoch_seconds", "first_non_null", "hour_key", "integer_text_value", "normalize_time",
+    "as_utc", "epoch_seconds", "first_non_null", "hour_key", "integer_text_value", "normalize_time",
     "number_or", "parse_business_time", "parse_commit_time", "parse_time", "prefix",
-    "split_element", "trim_control",
+    "single_time", "split_element", "trim_control", "utc_literal",
 ]

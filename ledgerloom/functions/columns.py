@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import BUSINESS_TIME_FORMAT, COMMIT_TIME_FORMAT, NORMALIZED_TIME_FORMAT
@@ -14,6 +15,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def as_utc(value: dt.datetime | None) -> dt.datetime | None:
+    """The same moment with its zone attached; times without one are UTC, whatever the machine's zone."""
+    return value.replace(tzinfo=dt.timezone.utc) if value is not None and value.tzinfo is None else value
+
+
+def utc_literal(value: dt.datetime | None) -> Column:
+    """A timestamp literal of a UTC time."""
+    return F.lit(as_utc(value)).cast("timestamp")
+
+
+def single_time(df: DataFrame) -> dt.datetime | None:
+    """The timestamp in the only row and column of ``df`` as a UTC time without a zone."""
+    micros = df.select(F.unix_micros(df.columns[0])).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+
+
 def parse_time(c, fmt: str) -> Column:
     """Strictly parse text in ``fmt`` to a timestamp (session zone, UTC); NULL on failure.
 

@@ -81,49 +81,49 @@ def ledger_lower_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_tables(spark: SparkSession, folder: str, purpose: str) -> tuple[dict, str, str, str]:
-    """Inputs, plus a fact, ledger and journal in a new run database (ledger copied from the folder)."""
+    """Inputs, plus a fact and ledger in a new run database (ledger copied from the folder)."""
     tables = read_tables(spark, folder, FACT_SOURCES)
     db = run_database(spark, purpose)
-    fact, ledger, journal = f"`{db}`.fact", f"`{db}`.load_ledger", f"`{db}`.refresh_journal"
+    fact, ledger = f"`{db}`.fact", f"`{db}`.load_ledger"
     read_parquet_table(spark, folder, "load_ledger").write.saveAsTable(ledger)
     ensure_fact(spark, CREDIT_FACT, fact)
-    return tables, fact, ledger, journal
+    return tables, fact, ledger
 
 
 def fact_incremental_refresh(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     """Run the next incremental refresh into an empty fact and return the rows it wrote."""
     use_utc(spark)
-    tables, fact, ledger, journal = _run_tables(spark, folder, "refresh")
-    refresh(spark, CREDIT_FACT, tables, fact, ledger, journal, now)
+    tables, fact, ledger = _run_tables(spark, folder, "refresh")
+    refresh(spark, CREDIT_FACT, tables, fact, ledger, now)
     return spark.table(fact)
 
 
 def load_ledger_record(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     """Refresh, then return the ledger: past rows unchanged plus ``(lo, hi, now)`` when ``hi`` is after ``lo``."""
     use_utc(spark)
-    tables, fact, ledger, journal = _run_tables(spark, folder, "ledger")
-    refresh(spark, CREDIT_FACT, tables, fact, ledger, journal, now)
+    tables, fact, ledger = _run_tables(spark, folder, "ledger")
+    refresh(spark, CREDIT_FACT, tables, fact, ledger, now)
     return spark.table(ledger)
 
 
 def refresh_rerun_after_stop(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     """Stop a refresh after its fact write, rerun it with the same run time, return the ledger.
 
-    The rerun finds the fact step in the journal and resumes at the ledger
-    append, so the range is recorded once and the fact equals one clean run.
+    The rerun repeats the refresh, so the range is recorded once and the fact
+    equals one clean run.
     """
     use_utc(spark)
     now = run_time(now)
-    tables, fact, ledger, journal = _run_tables(spark, folder, "rerun")
+    tables, fact, ledger = _run_tables(spark, folder, "rerun")
 
     def stop():
         raise RefreshStopped("stopped after the fact write")
 
     try:
-        refresh(spark, CREDIT_FACT, tables, fact, ledger, journal, now, after_fact_written=stop)
+        refresh(spark, CREDIT_FACT, tables, fact, ledger, now, after_fact_written=stop)
     except RefreshStopped:
         pass
-    refresh(spark, CREDIT_FACT, tables, fact, ledger, journal, now)
+    refresh(spark, CREDIT_FACT, tables, fact, ledger, now)
     return spark.table(ledger)
 
 

@@ -15,7 +15,7 @@ from ledgerloom.models.approval import (
 )
 from ledgerloom.plans.credit import APPLICATION_LOG, FRAUD_LOG
 from ledgerloom.session import checkpoint_root, use_utc
-from ledgerloom.sources.tables import read_tables
+from ledgerloom.sources.tables import path_exists, read_tables
 
 MODEL_INPUTS = ["credit_application", "credit_decision", "credit_app_fraud_dtl", "scorecard"]
 
@@ -39,10 +39,7 @@ def decision_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_or_train(spark: SparkSession, folder: str, tables: dict) -> PipelineModel:
     path = model_path(spark, folder)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return train(tables, path).model
+    return PipelineModel.load(path) if path_exists(spark, path) else train(tables, path).model
 
 
 def decision_model_scoring(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from ledgerloom.schemas import APPLICATION_FIELDS, APPLICATION_SCHEMA, SHORT_APP
 from ledgerloom.session import run_database, scratch_dir, use_utc
 from ledgerloom.sinks.tables import drop_table, overwrite_partitions, replace_table, table_exists
 from ledgerloom.sources.tables import read_parquet_table
-from ledgerloom.streaming.merge import BUCKET, merge_latest
+from ledgerloom.streaming.merge import BUCKET, ensure_snapshot, merge_latest
 from ledgerloom.streaming.monitors import (
     hourly_counts_report, late_flag_batches, late_flags, message_window_counts, write_count_log,
 )
@@ -269,6 +269,7 @@ def application_snapshot_upsert_stream(spark: SparkSession, folder: str, buckets
     versions = comma.unionByName(js).where(F.col("cca_app_num").isNotNull())
     table = f"`{run_database(spark, 'snapshot')}`.application_snapshot"
     base = scratch_dir(spark, "snapshot")
+    ensure_snapshot(spark, table, versions.schema)
     handler = for_each_nonempty_batch(lambda b, _id: merge_latest(b, table, SNAPSHOT_LOG, buckets))
     run_to_end(write_batches(versions, handler, f"{base}/checkpoint", trigger_options(available_now=True)))
     return spark.table(table).drop(BUCKET).select(*APPLICATION_FIELDS)

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import integer_text_value, parse_time
+from ledgerloom.functions import integer_text_value, parse_time, utc_literal
 
 
 def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, source: str) -> DataFrame:
@@ -95,7 +95,7 @@ def late_versions(df: DataFrame, updated: Column, commit: Column, limit_hours: f
 
 def after_time(df: DataFrame, key: str, commit: Column, now: dt.datetime | Column, source: str) -> DataFrame:
     """Rows whose parsed commit lies after ``now``: (source, app_num, commit_ts)."""
-    now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
+    now_col = now if isinstance(now, Column) else utc_literal(now)
     return (df.select(F.lit(source).alias("source"), F.col(key).alias("app_num"), commit.alias("commit_ts"))
             .where(F.col("commit_ts") > now_col))
 

@@ -7,21 +7,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import parse_commit_time
+from ledgerloom.functions import as_utc, parse_commit_time, single_time, utc_literal
 from ledgerloom.operators.enrich import bounded_broadcast
 
 # Affected partition keys above this count are joined with a shuffle instead of a broadcast.
 MAX_BROADCAST_KEYS = 500_000
 
 
-def _ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp")
-
-
 def committed_between(df: DataFrame, commit: str, lo: dt.datetime | None, hi: dt.datetime | None) -> DataFrame:
     """Keep rows with ``lo < commit <= hi`` in whole seconds; unparsable commits drop out.
 
-    ``lo=None`` means no lower bound (a full load).  Commit texts in
+    Bounds are UTC.  ``lo=None`` means no lower bound (a full load).  Commit texts in
     ``yyyyMMddHHmmss`` sort like the times they denote, so the same range
     is also stated on the raw text: that predicate reaches the Parquet scan
     as a pushed filter, while the parsed comparison keeps the exact meaning.
@@ -29,11 +25,11 @@ def committed_between(df: DataFrame, commit: str, lo: dt.datetime | None, hi: dt
     ts = parse_commit_time(commit)
     cond = ts.isNotNull()
     if lo is not None:
-        cond = cond & (F.unix_timestamp(ts) > F.unix_timestamp(_ts_literal(lo)))
-        cond = cond & (F.col(commit) > F.lit(lo.strftime("%Y%m%d%H%M%S")))
+        cond = cond & (F.unix_timestamp(ts) > F.unix_timestamp(utc_literal(lo)))
+        cond = cond & (F.col(commit) > F.lit(as_utc(lo).astimezone(dt.timezone.utc).strftime("%Y%m%d%H%M%S")))
     if hi is not None:
-        cond = cond & (F.unix_timestamp(ts) <= F.unix_timestamp(_ts_literal(hi)))
-        cond = cond & (F.col(commit) <= F.lit(hi.strftime("%Y%m%d%H%M%S")))
+        cond = cond & (F.unix_timestamp(ts) <= F.unix_timestamp(utc_literal(hi)))
+        cond = cond & (F.col(commit) <= F.lit(as_utc(hi).astimezone(dt.timezone.utc).strftime("%Y%m%d%H%M%S")))
     return df.where(cond)
 
 
@@ -68,9 +64,7 @@ def next_load_bounds(ledger: DataFrame, log: DataFrame, commit: str) -> tuple[dt
     """Freeze the range of the next load: (latest ledger bound, newest commit).
 
     Both are single aggregates; only this one row reaches the driver, so that
-    every later step of a run sees the same bounds.
+    every later step of a run sees the same bounds, in UTC.
     """
-    lo = ledger_bounds(ledger).agg(F.max("file_commit_ts").alias("lo")).first()["lo"]
-    hi = high_water_mark(log, commit, "hi").first()["hi"]
-    return lo, hi
+    return single_time(ledger_bounds(ledger).agg(F.max("file_commit_ts"))), single_time(high_water_mark(log, commit))
 

@@ -100,14 +100,17 @@ def decode_json(df: DataFrame, schema: T.StructType, value: str = "value", keep:
     Member names match exactly (case matters); members not in the schema are
     ignored.
     """
-    data = F.from_json(F.col(value).cast("string"), schema, {"mode": "PERMISSIVE"})
+    # As the only element of an array, a value with anything after its object is invalid too.
+    found = F.from_json(F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]")), T.ArrayType(schema),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    data = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
     return df.select(*[data[f.name].alias(f.name) for f in schema.fields], *keep)
 
 
 def parse_csv_text(df: DataFrame, schema: T.StructType, line: str = "line", keep: Sequence[str] = ()) -> DataFrame:
-    """Parse CSV text lines under a fixed schema: quotes honoured, empty fields NULL, nothing trimmed."""
+    """Parse CSV text lines under a fixed schema: quotes honoured (a doubled one stands for itself), empty fields NULL, nothing trimmed."""
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     data = F.from_csv(F.col(line), ddl,
                       {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
-                       "ignoreTrailingWhiteSpace": "false"})
+                       "ignoreTrailingWhiteSpace": "false", "escape": '"'})
     return df.select(*[data[f.name].alias(f.name) for f in schema.fields], *keep)

@@ -1,4 +1,4 @@
-"""Incremental refresh of a partitioned fact, with a load ledger and restartable steps.
+"""Incremental refresh of a partitioned fact, with a load ledger; safe to rerun.
 
 A run:
 
@@ -11,9 +11,9 @@ A run:
    no rows keeps its old rows);
 4. appends ``(lo, hi, now)`` to the ledger.
 
-Steps 3 and 4 are separate commits.  Each finished step is noted in a small
-journal table, so a rerun after a stop resumes at the first unfinished step
-and a range is recorded in the ledger once.
+Steps 3 and 4 are separate commits, and only the ledger row ends a run.  A
+rerun after a stop repeats the whole refresh, so that it also takes in what has
+arrived meanwhile; overwriting the same partitions again changes nothing else.
 """
 
 from __future__ import annotations
@@ -24,29 +24,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerloom.functions import parse_commit_time
+from ledgerloom.functions import as_utc, parse_commit_time, single_time
 from ledgerloom.operators.incremental import next_load_bounds
 from ledgerloom.plans.fact import FactSpec, build_fact, changed_rows
 from ledgerloom.schemas import LEDGER_SCHEMA
 from ledgerloom.session import freeze
-from ledgerloom.sinks.tables import append, ensure_table, overwrite_partitions, table_exists
-
-JOURNAL_SCHEMA = T.StructType([
-    T.StructField("lo", T.TimestampType(), True),
-    T.StructField("hi", T.TimestampType(), True),
-    T.StructField("step", T.StringType(), True),
-    T.StructField("done_ts", T.TimestampType(), True),
-])
-
+from ledgerloom.sinks.tables import append, ensure_table, overwrite_partitions
 
 @dataclass
 class RefreshResult:
     lo: dt.datetime | None
     hi: dt.datetime | None
     ran: bool
-    steps_run: tuple[str, ...]
 
 
 def run_time(now: dt.datetime | None = None) -> dt.datetime:
@@ -64,20 +54,6 @@ def ensure_fact(spark: SparkSession, spec: FactSpec, fact: str) -> None:
     ensure_table(spark, fact, spec.schema_ddl(), [spec.partition_column], spec.fact_format, dict(spec.fact_options))
 
 
-def _journal_steps(spark: SparkSession, journal: str, lo, hi) -> set[str]:
-    if not table_exists(spark, journal):
-        ensure_table(spark, journal, JOURNAL_SCHEMA.toDDL(), [], "parquet")
-        return set()
-    j = spark.table(journal)
-    cond = (F.col("hi") == F.lit(hi)) & (F.col("lo").eqNullSafe(F.lit(lo).cast("timestamp")))
-    return {r["step"] for r in j.where(cond).select("step").distinct().collect()}
-
-
-def _journal_note(spark: SparkSession, journal: str, lo, hi, step: str, now: dt.datetime) -> None:
-    row = spark.createDataFrame([(lo, hi, step, now)], JOURNAL_SCHEMA)
-    append(row, journal)
-
-
 def refresh_rows(spec: FactSpec, tables: Mapping[str, DataFrame], lo, hi) -> DataFrame:
     """The fact rows a refresh of ``(lo, hi]`` writes.
 
@@ -90,35 +66,24 @@ def refresh_rows(spec: FactSpec, tables: Mapping[str, DataFrame], lo, hi) -> Dat
 
 
 def record_load(spark: SparkSession, ledger: str, lo, hi, now: dt.datetime) -> None:
-    """Append one ledger row ``(lo, hi, now)``."""
-    append(spark.createDataFrame([(lo, hi, now)], LEDGER_SCHEMA), ledger)
+    """Append one ledger row ``(lo, hi, now)``, all in UTC."""
+    append(spark.createDataFrame([tuple(map(as_utc, (lo, hi, now)))], LEDGER_SCHEMA), ledger)
 
 
 def refresh(spark: SparkSession, spec: FactSpec, tables: Mapping[str, DataFrame], fact: str, ledger: str,
-            journal: str, now: dt.datetime | None = None,
-            after_fact_written: Callable[[], None] | None = None) -> RefreshResult:
-    """Run (or resume) one incremental refresh of ``fact`` and record it in ``ledger``."""
+            now: dt.datetime | None = None, after_fact_written: Callable[[], None] | None = None) -> RefreshResult:
+    """Run one incremental refresh of ``fact`` and record it in ``ledger``."""
     now = run_time(now)
     ensure_ledger(spark, ledger)
     ensure_fact(spark, spec, fact)
     base = tables[spec.base.table]
     lo, hi = next_load_bounds(spark.table(ledger), base, spec.commit)
     if hi is None or (lo is not None and hi <= lo):
-        return RefreshResult(lo, hi, False, ())
-    done = _journal_steps(spark, journal, lo, hi)
-    steps = []
-    if "fact" not in done:
-        overwrite_partitions(refresh_rows(spec, tables, lo, hi), fact, [spec.partition_column])
-        _journal_note(spark, journal, lo, hi, "fact", now)
-        steps.append("fact")
-        if after_fact_written is not None:
-            after_fact_written()
-    if "ledger" not in done:
-        low = lo
-        if low is None:
-            # A full load: record the earliest commit it covered.
-            low = base.agg(F.min(parse_commit_time(spec.commit))).first()[0]
-        record_load(spark, ledger, low, hi, now)
-        _journal_note(spark, journal, lo, hi, "ledger", now)
-        steps.append("ledger")
-    return RefreshResult(lo, hi, True, tuple(steps))
+        return RefreshResult(lo, hi, False)
+    overwrite_partitions(refresh_rows(spec, tables, lo, hi), fact, [spec.partition_column])
+    if after_fact_written is not None:
+        after_fact_written()
+    # A full load records the earliest commit it covered.
+    low = lo if lo is not None else single_time(base.agg(F.min(parse_commit_time(spec.commit))))
+    record_load(spark, ledger, low, hi, now)
+    return RefreshResult(lo, hi, True)

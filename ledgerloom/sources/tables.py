@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +18,22 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return {n: read_parquet_table(spark, folder, n) for n in names}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in Spark's storage; other read errors are raised."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder, or an empty table if there is none yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table."""
     return spark.table(name)

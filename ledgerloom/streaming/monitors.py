@@ -20,7 +20,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import as_utc, single_time, utc_literal
 from ledgerloom.operators.enrich import bounded_broadcast
+from ledgerloom.sources.tables import read_if_exists
 
 COUNT_LOG_SCHEMA = ("topic string, window_start timestamp, `partition` int, `offset` bigint, deliveries bigint, "
                     "last_seen timestamp, batch_id bigint")
@@ -65,11 +67,8 @@ def final_window_counts(stream: DataFrame, lateness: str, window: str = "1 hour"
 
 def _latest_before(spark: SparkSession, path: str, schema: str, batch_id: int):
     """The newest ``max_seen`` recorded by an earlier micro-batch, or None."""
-    try:
-        return (spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
-                .agg(F.max("max_seen")).first()[0])
-    except Exception:
-        return None
+    seen = read_if_exists(spark, path, schema)
+    return single_time(seen.where(F.col("batch_id") < batch_id).agg(F.max("max_seen")))
 
 
 def _window_totals(log: DataFrame) -> DataFrame:
@@ -96,17 +95,17 @@ def write_count_log(path: str, lateness: str = "6 hours", window: str = "1 hour"
         before = _latest_before(spark, f"{path}/seen", SEEN_SCHEMA, batch_id)
         if before is not None:
             # Spark may still aggregate rows behind the watermark; windows already closed stay closed.
-            batch = batch.where(closes > F.unix_timestamp(F.lit(before)) - F.lit(late_s))
+            batch = batch.where(closes > F.unix_timestamp(utc_literal(before)) - F.lit(late_s))
         batch.write.mode("overwrite").parquet(f"{path}/log/batch_id={batch_id}")
-        newest = batch.agg(F.max("last_seen")).first()[0]
+        newest = single_time(batch.agg(F.max("last_seen")))
         seen = max([t for t in (before, newest) if t is not None], default=None)
-        (spark.createDataFrame([(seen,)], "max_seen timestamp")
+        (spark.createDataFrame([(as_utc(seen),)], "max_seen timestamp")
          .write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}"))
         if seen is None:
             return
-        newly = closes <= F.unix_timestamp(F.lit(seen)) - F.lit(late_s)
+        newly = closes <= F.unix_timestamp(utc_literal(seen)) - F.lit(late_s)
         if before is not None:
-            newly = newly & (closes > F.unix_timestamp(F.lit(before)) - F.lit(late_s))
+            newly = newly & (closes > F.unix_timestamp(utc_literal(before)) - F.lit(late_s))
         log = spark.read.schema(COUNT_LOG_SCHEMA).parquet(f"{path}/log").where(F.col("batch_id") <= batch_id)
         (_window_totals(log.where(newly))
          .write.mode("overwrite").parquet(f"{path}/final/batch_id={batch_id}"))
@@ -132,11 +131,8 @@ FLAG_SCHEMA = "topic string, `partition` int, `offset` bigint, timestamp timesta
 
 def _read_state(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
     """The partition state written by the latest earlier micro-batch (empty before the first)."""
-    try:
-        states = spark.read.schema(STATE_SCHEMA).parquet(path)
-        latest = states.where(F.col("batch_id") < before_batch).agg(F.max("batch_id")).first()[0]
-    except Exception:
-        latest = None
+    states = read_if_exists(spark, path, STATE_SCHEMA)
+    latest = states.where(F.col("batch_id") < before_batch).agg(F.max("batch_id")).first()[0]
     if latest is None:
         return spark.createDataFrame([], STATE_SCHEMA).drop("batch_id")
     return states.where(F.col("batch_id") == latest).drop("batch_id")
@@ -183,7 +179,7 @@ def late_flag_batches(path: str, lag_seconds: float = 3600.0,
                  .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
                  .drop("max_offset")).persist()
         scored = greatest_time_before(fresh, state, bucket)
-        lag = (F.unix_timestamp("before") - F.unix_timestamp("timestamp")).cast("double")
+        lag = (F.unix_micros("before") - F.unix_micros("timestamp")) / 1e6
         (scored.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > lag_seconds)
          .select("topic", "partition", "offset", "timestamp", "lag_seconds")
          .write.mode("overwrite").parquet(f"{path}/flags/batch_id={batch_id}"))

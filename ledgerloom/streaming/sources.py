@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import utc_literal
 from ledgerloom.schemas import ENVELOPE_SCHEMA, LANDED_LINES_SCHEMA
 
 
@@ -47,7 +48,7 @@ def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = r.load(folder)
     if start == "latest":
-        started = F.lit(_now()).cast("timestamp")
+        started = utc_literal(_now())
         df = df.where(F.col("_metadata.file_modification_time") >= started)
     return df.select(*ENVELOPE_SCHEMA.fieldNames())
 
@@ -96,6 +97,8 @@ def read_csv_stream(spark: SparkSession, folder: str, schema, sep: str = ",", he
     """
     r = (spark.readStream.schema(schema).option("sep", sep).option("header", str(header).lower())
          .option("quote", "\u0000" if quote is None else quote))
+    if quote is not None:
+        r = r.option("escape", quote)
     if max_files_per_trigger is not None:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.csv(folder)

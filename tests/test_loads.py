@@ -6,6 +6,10 @@ import pytest
 
 from compare import assert_same_rows, duckdb_result
 from ledgerloom.jobs import loads as L
+from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
+from ledgerloom.plans.refresh import refresh
+from ledgerloom.session import run_database
+from ledgerloom.sources.tables import read_tables
 
 CASES = [
     (L.versions_in_commit_range, L.VERSIONS_IN_COMMIT_RANGE_SQL),
@@ -55,30 +59,26 @@ def test_trial_counts_equal_refresh_rows(spark, sf001):
 
 def test_diff_sides(spark, sf001):
     diff = L.incremental_vs_full_diff(spark, sf001)
-    assert set(r["side"] for r in diff.collect()) <= {"incremental_only", "full_only"}
+    sides = {r["side"] for r in diff.collect()}
+    assert sides and sides <= {"incremental_only", "full_only"}
 
 
 def test_empty_ledger_means_full_load_then_nothing_new(spark, sf0001):
-    from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
-    from ledgerloom.plans.refresh import refresh
-    from ledgerloom.session import run_database
-    from ledgerloom.sources.tables import read_tables
 
     tables = read_tables(spark, sf0001, FACT_SOURCES)
     db = run_database(spark, "fresh")
-    fact, ledger, journal = f"`{db}`.fact", f"`{db}`.ledger", f"`{db}`.journal"
-    first = refresh(spark, CREDIT_FACT, tables, fact, ledger, journal, NOW)
-    assert first.ran and first.lo is None and first.steps_run == ("fact", "ledger")
+    fact, ledger = f"`{db}`.fact", f"`{db}`.ledger"
+    first = refresh(spark, CREDIT_FACT, tables, fact, ledger, NOW)
+    assert first.ran and first.lo is None
     rows = spark.table(fact).count()
     from ledgerloom.jobs.snapshots import fact_full_build
     assert rows == fact_full_build(spark, sf0001).count()
-    second = refresh(spark, CREDIT_FACT, tables, fact, ledger, journal, NOW + dt.timedelta(hours=1))
+    second = refresh(spark, CREDIT_FACT, tables, fact, ledger, NOW + dt.timedelta(hours=1))
     assert not second.ran
     assert spark.table(ledger).count() == 1 and spark.table(fact).count() == rows
 
 
 def test_partition_overwrite_keeps_untouched_partitions(spark):
-    from ledgerloom.session import run_database
     from ledgerloom.sinks.tables import ensure_table, overwrite_partitions
 
     target = f"`{run_database(spark, 'keep')}`.t"
@@ -87,3 +87,24 @@ def test_partition_overwrite_keeps_untouched_partitions(spark):
                          target, ["hour"])
     overwrite_partitions(spark.createDataFrame([("c", "new", "h2")], "k string, v string, hour string"), target, ["hour"])
     assert sorted(tuple(r) for r in spark.table(target).collect()) == [("a", "old", "h1"), ("c", "new", "h2")]
+
+
+def test_rerun_takes_in_versions_that_arrived_after_the_stop(spark, sf0001):
+    tables = read_tables(spark, sf0001, FACT_SOURCES)
+    log = CREDIT_FACT.base.table
+    early = {**tables, log: tables[log].where("crc32(ing_primary_key) % 3 <> 0")}
+
+    def stop():
+        raise RuntimeError("stopped for the test")
+
+    facts = {}
+    for name, first in (("stopped", early), ("clean", None)):
+        db = run_database(spark, f"late_{name}")
+        fact, ledger = f"`{db}`.fact", f"`{db}`.ledger"
+        if first is not None:
+            with pytest.raises(RuntimeError):
+                refresh(spark, CREDIT_FACT, first, fact, ledger, NOW, after_fact_written=stop)
+        assert refresh(spark, CREDIT_FACT, tables, fact, ledger, NOW).ran
+        assert spark.table(ledger).count() == 1
+        facts[name] = sorted(map(str, spark.table(fact).select("app_ts_dt_hr", "cca_app_num").collect()))
+    assert facts["stopped"] == facts["clean"]

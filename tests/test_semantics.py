@@ -6,12 +6,13 @@ All rows here are made up for the tests.
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions import hour_key, normalize_time, number_or, parse_business_time, prefix, trim_control
 from ledgerloom.operators.checks import ledger_gaps
 from ledgerloom.operators.enrich import lookup
 from ledgerloom.operators.incremental import committed_between, ledger_bounds
-from ledgerloom.operators.records import decode_json, encode_json, field_count, parse_delimited, split_strict
+from ledgerloom.operators.records import decode_json, encode_json, field_count, parse_csv_text, parse_delimited, split_strict
 from ledgerloom.plans.credit import APPLICATION_LOG, DECISION_LOG, FRAUD_LOG, SCORECARD_LOG
 from ledgerloom.schemas import string_schema
 
@@ -160,3 +161,19 @@ def test_micro_batch_sinks_keep_what_each_mode_promises(spark):
         whole_handler(df, i)
     assert sorted(r["app"] for r in spark.table(by_city).collect()) == ["b", "c"]
     assert sorted(r["app"] for r in spark.table(whole).collect()) == ["c"]
+
+
+def test_json_must_be_one_whole_object(spark):
+    schema = T.StructType([T.StructField("a", T.StringType())])
+    values = ['{"a":"1"}', ' {"a":"1"} ', '{"a":"1"} junk', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', "{'a':'1'}", '{"a":NaN}', "", None,
+              "7", "[]", '{"a":"1"']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    got = {r.i: r.a for r in decode_json(df, schema, keep=["i"]).collect()}
+    assert got == {i: "1" if i < 2 else None for i in range(len(values))}
+
+
+def test_csv_quotes(spark):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "abc"])
+    lines = ['"a\\",b,c', '"a""b",x,', '"x,y", z ,w']
+    got = [tuple(r) for r in parse_csv_text(spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1), schema).collect()]
+    assert got == [("a\\", "b", "c"), ('a"b', "x", None), ("x,y", " z ", "w")]
