@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import map_blocks
 from ledgerloom.operators.enrich import join_counted
-from ledgerloom.session import scratch_dir
+from ledgerloom.session import freeze, scratch_dir
 from ledgerloom.sources.tables import read_parquet_table
 
 #: Equal payloads of at least this many bytes are stored once.
@@ -82,7 +82,7 @@ def with_references(pages: DataFrame) -> DataFrame:
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"),
                          F.sha2(payload, 256).alias("digest"))
-    large = pages.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).select("page_id", "digest")
+    large = freeze(pages.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).select("page_id", "digest"))
     copied = (large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1))
     revisits = (join_counted(large, copied, "digest", "n", large.count()).where(F.col("page_id") > F.col("refers_to"))
