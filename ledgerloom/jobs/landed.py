@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.jobs.streams import new_deployment
 from ledgerloom.operators.records import decode_json, encode_json, parse_csv_text
 from ledgerloom.schemas import APPLICATION_SCHEMA, SSV_FIELDS
 from ledgerloom.session import run_database, scratch_dir, use_utc
 from ledgerloom.sinks.tables import save_new
-from ledgerloom.sources.tables import read_parquet_table
-from ledgerloom.streaming.sinks import run_to_end, start, trigger_options
+from ledgerloom.sources.tables import read_landed_table, read_parquet_table
+from ledgerloom.streaming.sinks import Deployment, land, run_to_end, start, trigger_options
 from ledgerloom.streaming.sources import read_feed, read_landed_lines
 
 LINES = "app_file_lines.parquet"
@@ -47,23 +49,22 @@ def ssv_rows(lines: DataFrame) -> DataFrame:
     return data.select(*[F.nullif(F.get(parts, i), F.lit("")).alias(n) for i, n in enumerate(SSV_FIELDS)])
 
 
-def _append_stream_to_table(spark: SparkSession, stream: DataFrame, purpose: str, table_name: str) -> DataFrame:
-    table = f"`{run_database(spark, purpose)}`.{table_name}"
-    base = scratch_dir(spark, purpose)
-    writer = stream.writeStream.outputMode("append").option("checkpointLocation", f"{base}/checkpoint")
-    q = writer.trigger(availableNow=True).toTable(table)
-    run_to_end(q)
-    return spark.table(table)
+def _append_to_table(spark: SparkSession, stream: DataFrame, to: Deployment) -> DataFrame | StreamingQuery:
+    return land(stream.writeStream.outputMode("append"), to, lambda: read_landed_table(spark, to.target), table=to.target)
 
 
-def csv_directory_stream(spark: SparkSession, folder: str) -> DataFrame:
+def csv_directory_stream(spark: SparkSession, folder: str,
+                         deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Stream landed headerless CSV application files into an appended table under the fixed schema."""
-    return _append_stream_to_table(spark, csv_rows(landed_lines(spark, folder)), "csv", "landed_applications")
+    return _append_to_table(spark, csv_rows(landed_lines(spark, folder)),
+                            deployment or new_deployment(spark, "csv", "landed_applications"))
 
 
-def space_delimited_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+def space_delimited_file_stream(spark: SparkSession, folder: str,
+                                deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Stream landed space-delimited files (header line, quoting off) into an appended table."""
-    return _append_stream_to_table(spark, ssv_rows(landed_lines(spark, folder)), "ssv", "landed_ssv")
+    return _append_to_table(spark, ssv_rows(landed_lines(spark, folder)),
+                            deployment or new_deployment(spark, "ssv", "landed_ssv"))
 
 
 def text_file_to_new_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

@@ -4,20 +4,22 @@ The jobs read the message envelope table ``app_messages`` of a folder as a
 file-backed feed (the same columns a Kafka subscription yields), run the
 stream until everything available is processed, stop it, and return what the
 sink holds.  Jobs that take ``source`` run on any envelope stream instead,
-such as a topic subscription.  Checkpoints, outputs and tables go under a new folder of the
-session's checkpoint root for each run.
+such as a topic subscription.
 
-In a long-running deployment the same functions run with a processing-time
-trigger (``interval``); a bounded run uses ``availableNow`` so that it ends
-once the backlog is drained.
+By default every run lands its rows in a new place below the session's
+checkpoint root.  With ``deployment`` a job keeps its own target and
+checkpoint, resumes where it stopped and can keep running
+(``streaming.sinks.Deployment``).
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.jobs import sqltext as q
 from ledgerloom.operators.enrich import bounded_broadcast
@@ -26,17 +28,17 @@ from ledgerloom.plans.credit import APPLICATION_LOG
 from ledgerloom.plans.fact import ChangeLog
 from ledgerloom.schemas import APPLICATION_FIELDS, APPLICATION_SCHEMA, SHORT_APPLICATION_FIELDS
 from ledgerloom.session import run_database, scratch_dir, use_utc
-from ledgerloom.sinks.tables import drop_table, overwrite_partitions, replace_table, table_exists
-from ledgerloom.sources.tables import read_parquet_table
+from ledgerloom.sinks.tables import overwrite_partitions, replace_table, table_exists
+from ledgerloom.sources.tables import read_landed_table, read_parquet_table
 from ledgerloom.streaming.merge import BUCKET, ensure_snapshot, merge_latest
 from ledgerloom.streaming.monitors import (
     hourly_counts_report, late_flag_batches, late_flags, message_window_counts, write_count_log,
 )
 from ledgerloom.streaming.sinks import (
-    BATCH_ID, append_batch, for_each_nonempty_batch, print_batch, run_to_end, start, trigger_options, write_batches,
+    BATCH_ID, Deployment, append_batch, for_each_nonempty_batch, land, print_batch, run_to_end, start, trigger_options,
     write_files,
 )
-from ledgerloom.streaming.sources import read_feed, select_topics, stage_feed
+from ledgerloom.streaming.sources import first_start, read_feed, select_topics, stage_feed
 
 MESSAGES = "app_messages.parquet"
 WIDE_TOPIC = "cca.apps.comma41"
@@ -62,10 +64,26 @@ def wide_fields(stream: DataFrame) -> DataFrame:
     return parse_delimited(values, APPLICATION_FIELDS, ",")
 
 
-def _drain_to_files(spark: SparkSession, stream: DataFrame, purpose: str, trigger: dict) -> DataFrame:
+def new_deployment(spark: SparkSession, purpose: str, table: str | None = None) -> Deployment:
+    """A bounded run of its own, into a new folder or into ``table`` of a new database."""
     base = scratch_dir(spark, purpose)
-    run_to_end(write_files(stream, f"{base}/out", f"{base}/checkpoint", trigger))
-    return spark.read.schema(stream.schema).parquet(f"{base}/out")
+    return Deployment(f"`{run_database(spark, purpose)}`.{table}" if table else f"{base}/out", f"{base}/checkpoint")
+
+
+def _land_files(spark: SparkSession, stream: DataFrame, purpose: str,
+                deployment: Deployment | None) -> DataFrame | StreamingQuery:
+    to = deployment or new_deployment(spark, purpose)
+    writer = stream.writeStream.format("parquet").outputMode("append").option("path", to.target)
+    return land(writer, to, lambda: spark.read.schema(stream.schema).parquet(to.target))
+
+
+def _capped_source(spark: SparkSession, folder: str, cap: int, purpose: str, source: DataFrame | None,
+                   deployment: Deployment | None) -> DataFrame:
+    """``source``, which caps its own micro-batches (``maxOffsetsPerTrigger``), or else a capped feed."""
+    use_utc(spark)
+    if source is None and deployment is not None:
+        raise ValueError("a capped job can only resume on a source of its own")
+    return _capped_feed(spark, folder, WIDE_TOPIC, cap, purpose) if source is None else source
 
 
 def _capped_feed(spark: SparkSession, folder: str, topic: str, cap: int, purpose: str) -> DataFrame:
@@ -75,52 +93,49 @@ def _capped_feed(spark: SparkSession, folder: str, topic: str, cap: int, purpose
     return read_feed(spark, feed, max_files_per_trigger=1)
 
 
-def wide_stream_to_files(spark: SparkSession, folder: str, interval: str = "10 seconds",
-                         available_now: bool = True, source: DataFrame | None = None) -> DataFrame:
+def wide_stream_to_files(spark: SparkSession, folder: str, source: DataFrame | None = None,
+                         deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Append every long comma message, as 41 fields, to Parquet files with a checkpoint.
 
-    A continuous deployment passes ``available_now=False`` to run a micro-batch
-    every ``interval``; the default drains the feed and stops.
+    A running deployment takes a micro-batch every 10 seconds.
     """
-    return _drain_to_files(spark, wide_fields(messages(spark, folder, source)), "wide-files",
-                           trigger_options(interval, available_now))
+    return _land_files(spark, wide_fields(messages(spark, folder, source)), "wide-files", deployment)
 
 
-def stream_rate_limited_ingest(spark: SparkSession, folder: str, cap: int = MAX_MESSAGES_PER_BATCH) -> DataFrame:
-    """As the lossless file ingest, with every micro-batch capped at ``cap`` messages."""
-    use_utc(spark)
-    stream = wide_fields(_capped_feed(spark, folder, WIDE_TOPIC, cap, "capped-feed"))
-    base = scratch_dir(spark, "rate-limited")
-    progress = run_to_end(write_files(stream, f"{base}/out", f"{base}/checkpoint", trigger_options(available_now=True)))
-    largest = max([p.get("numInputRows", 0) for p in progress] or [0])
-    if largest > cap:
-        raise RuntimeError(f"a micro-batch held {largest} messages, above the cap of {cap}")
-    return spark.read.schema(stream.schema).parquet(f"{base}/out")
+def stream_rate_limited_ingest(spark: SparkSession, folder: str, cap: int = MAX_MESSAGES_PER_BATCH,
+                               source: DataFrame | None = None,
+                               deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
+    """As the lossless file ingest, with every micro-batch capped at ``cap`` messages.
+
+    A ``source`` brings its own cap.
+    """
+    stream = wide_fields(_capped_source(spark, folder, cap, "capped-feed", source, deployment))
+    return _land_files(spark, stream, "rate-limited", deployment)
 
 
-def wide_stream_console(spark: SparkSession, folder: str, cap: int = MAX_MESSAGES_PER_BATCH) -> DataFrame:
+def wide_stream_console(spark: SparkSession, folder: str, cap: int = MAX_MESSAGES_PER_BATCH,
+                        source: DataFrame | None = None,
+                        deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Print long comma messages as 41 columns per micro-batch, and return every printed row.
 
     The named query runs in append mode with at most ``cap`` messages per
-    micro-batch; each batch is printed without truncating cells and also
+    micro-batch (a ``source`` brings its own cap), one every 10 seconds when it
+    keeps running; each batch is printed without truncating cells and also
     kept, keyed by batch id, so that the printed rows can be read back.
     """
-    use_utc(spark)
-    stream = wide_fields(_capped_feed(spark, folder, WIDE_TOPIC, cap, "console-feed"))
-    base = scratch_dir(spark, "console")
-    echo = f"{base}/printed"
+    stream = wide_fields(_capped_source(spark, folder, cap, "console-feed", source, deployment))
+    to = deployment or new_deployment(spark, "console")
 
     def show(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rows = batch.count()
         print_batch(batch, batch_id, rows)
-        batch.write.mode("overwrite").parquet(f"{echo}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{to.target}/batch_id={batch_id}")
         batch.unpersist()
 
-    q = write_batches(stream, show, f"{base}/checkpoint", trigger_options(available_now=True),
-                      name=f"wide_stream_console_{int(time.time())}")
-    run_to_end(q)
-    return spark.read.schema(stream.schema).parquet(echo).select(*APPLICATION_FIELDS)
+    return land(stream.writeStream.foreachBatch(show), to,
+                lambda: spark.read.schema(stream.schema).parquet(to.target).select(*APPLICATION_FIELDS),
+                name=f"wide_stream_console_{int(time.time())}")
 
 
 def stream_checkpoint_restart(spark: SparkSession, folder: str, files_of: int = 500) -> DataFrame:
@@ -139,21 +154,24 @@ def stream_checkpoint_restart(spark: SparkSession, folder: str, files_of: int =
 
 
 def topic_pattern_ingest(spark: SparkSession, folder: str, pattern: str = r"cca\.apps\.comma[0-9]+",
-                         source: DataFrame | None = None) -> DataFrame:
+                         source: DataFrame | None = None,
+                         deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Messages of every topic whose whole name matches ``pattern``, with key and value as text."""
     stream = decode_envelope(select_topics(messages(spark, folder, source), pattern=pattern))
-    return _drain_to_files(spark, stream, "pattern", trigger_options(available_now=True))
+    return _land_files(spark, stream, "pattern", deployment)
 
 
-def json_topic_to_columns(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
+def json_topic_to_columns(spark: SparkSession, folder: str, source: DataFrame | None = None,
+                          deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """JSON application messages as the 41 fields plus the message timestamp."""
     stream = decode_json(select_topics(messages(spark, folder, source), [JSON_TOPIC]), APPLICATION_SCHEMA,
                          keep=["timestamp"])
-    return _drain_to_files(spark, stream, "json-columns", trigger_options(available_now=True))
+    return _land_files(spark, stream, "json-columns", deployment)
 
 
 def message_dedup_stream(spark: SparkSession, folder: str, lateness: str | None = None,
-                         source: DataFrame | None = None) -> DataFrame:
+                         source: DataFrame | None = None,
+                         deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Each (topic, partition, offset) once downstream, across micro-batches and restarts.
 
     Delivered offsets are remembered in the stream's state store, which is
@@ -170,10 +188,11 @@ def message_dedup_stream(spark: SparkSession, folder: str, lateness: str | None
     else:
         deduped = stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(keys)
     out = deduped.select("key", "value", "topic", "partition", "offset", "timestamp")
-    return _drain_to_files(spark, out, "dedup", trigger_options(available_now=True))
+    return _land_files(spark, out, "dedup", deployment)
 
 
-def status_enrich_stream(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
+def status_enrich_stream(spark: SparkSession, folder: str, source: DataFrame | None = None,
+                         deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Arriving long comma messages with the status description of their status code."""
     stream = select_topics(messages(spark, folder, source), [WIDE_TOPIC])
     parts = F.split(F.col("value").cast("string"), ",", -1)
@@ -183,14 +202,15 @@ def status_enrich_stream(spark: SparkSession, folder: str, source: DataFrame | N
                                .select(F.col("cca_status").alias("__code"), "cca_status_desc"))
     out = (fields.join(status, F.col("cca_status") == F.col("__code"), "left")
            .select("partition", "offset", "cca_app_num", "cca_status", "cca_status_desc"))
-    return _drain_to_files(spark, out, "status", trigger_options(available_now=True))
+    return _land_files(spark, out, "status", deployment)
 
 
 def _quarantine_columns(rejected: DataFrame) -> DataFrame:
     return rejected.select("topic", "partition", "offset", "value", "fields")
 
 
-def short_message_quarantine(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
+def short_message_quarantine(spark: SparkSession, folder: str, source: DataFrame | None = None,
+                             deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Delimited messages the strict 22-field parsers reject, appended to a quarantine table."""
     stream = messages(spark, folder, source)
     rejected = []
@@ -199,123 +219,127 @@ def short_message_quarantine(spark: SparkSession, folder: str, source: DataFrame
         _, bad = split_strict(values, SHORT_APPLICATION_FIELDS, sep)
         rejected.append(_quarantine_columns(bad))
     bad = rejected[0].unionByName(rejected[1])
-    table = f"`{run_database(spark, 'short')}`.short_messages"
-    base = scratch_dir(spark, "short")
-    handler = for_each_nonempty_batch(lambda b, batch_id: append_batch(b, table, batch_id))
-    run_to_end(write_batches(bad, handler, f"{base}/checkpoint", trigger_options(available_now=True)))
-    if not spark.catalog.tableExists(table):
-        return spark.createDataFrame([], bad.schema)
-    return spark.table(table).drop(BATCH_ID)
-
-
-def _strict_ingest(spark: SparkSession, folder: str, topic: str, sep: str, purpose: str, interval: str,
-                   available_now: bool, land, source: DataFrame | None = None) -> tuple[str, str]:
-    """Strictly parse one topic; good rows go to ``land``, NULL or short records to a quarantine table."""
-    stream = select_topics(messages(spark, folder, source), [topic]).withColumn("value", F.col("value").cast("string"))
-    db = run_database(spark, purpose)
-    target, quarantine = f"`{db}`.applications", f"`{db}`.quarantine"
+    to = deployment or new_deployment(spark, "short", "short_messages")
+    handler = for_each_nonempty_batch(lambda b, batch_id: append_batch(b, to.target, batch_id))
+
+    def landed() -> DataFrame:
+        if not table_exists(spark, to.target):
+            return spark.createDataFrame([], bad.schema)
+        return read_landed_table(spark, to.target).drop(BATCH_ID)
+
+    return land(bad.writeStream.foreachBatch(handler), to, landed)
+
+
+def _strict_ingest(spark: SparkSession, stream: DataFrame, sep: str, interval: str, write,
+                   to: Deployment) -> DataFrame | StreamingQuery:
+    """Strictly parse messages; ``write`` lands good rows, NULL or short records go to ``<target>_quarantine``."""
+    stream = stream.withColumn("value", F.col("value").cast("string"))
     trim = ["cca_bill_city"] if sep == "|" else []
-    drop_table(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good, bad = split_strict(batch, SHORT_APPLICATION_FIELDS, sep, trim=trim)
         if not bad.isEmpty():
-            append_batch(_quarantine_columns(bad), quarantine, batch_id)
+            append_batch(_quarantine_columns(bad), f"{to.target}_quarantine", batch_id)
         if not good.isEmpty():
-            land(good, target)
+            write(good, to.target)
         batch.unpersist()
 
-    base = scratch_dir(spark, purpose)
-    trigger = trigger_options(interval, available_now)
-    run_to_end(write_batches(stream, for_each_nonempty_batch(handle), f"{base}/checkpoint", trigger))
-    return target, quarantine
+    def landed() -> DataFrame:
+        if not table_exists(spark, to.target):
+            return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in SHORT_APPLICATION_FIELDS))
+        return read_landed_table(spark, to.target).select(*SHORT_APPLICATION_FIELDS)
+
+    return land(stream.writeStream.foreachBatch(for_each_nonempty_batch(handle)), to, landed, interval)
 
 
-def comma_stream_replace_table(spark: SparkSession, folder: str, interval: str = "60 seconds",
-                               available_now: bool = True, source: DataFrame | None = None) -> DataFrame:
-    """22-field comma messages; each non-empty micro-batch replaces the whole table."""
-    target, _ = _strict_ingest(spark, folder, SHORT_TOPIC, ",", "comma", interval, available_now,
-                               lambda good, t: replace_table(good, t), source)
-    if not spark.catalog.tableExists(target):
-        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in SHORT_APPLICATION_FIELDS))
-    return spark.table(target).select(*SHORT_APPLICATION_FIELDS)
+def comma_stream_replace_table(spark: SparkSession, folder: str, source: DataFrame | None = None,
+                               deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
+    """22-field comma messages; each non-empty micro-batch replaces the whole table.
 
+    A running deployment takes a micro-batch every 60 seconds.
+    """
+    return _strict_ingest(spark, select_topics(messages(spark, folder, source), [SHORT_TOPIC]), ",", "60 seconds",
+                          replace_table, deployment or new_deployment(spark, "comma", "applications"))
 
-def pipe_stream_to_city_partitions(spark: SparkSession, folder: str, interval: str = "30 seconds",
-                                   available_now: bool = True, source: DataFrame | None = None) -> DataFrame:
-    """22-field pipe messages in a table partitioned by billing city; a batch replaces its cities."""
-    def land(good: DataFrame, target: str) -> None:
+
+def pipe_stream_to_city_partitions(spark: SparkSession, folder: str, source: DataFrame | None = None,
+                                   deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
+    """22-field pipe messages in a table partitioned by billing city; a batch replaces its cities.
+
+    A running deployment takes a micro-batch every 30 seconds.
+    """
+    def write(good: DataFrame, target: str) -> None:
         if not table_exists(good.sparkSession, target):
             good.limit(0).write.partitionBy("cca_bill_city").saveAsTable(target)
         overwrite_partitions(good, target, ["cca_bill_city"])
 
-    target, _ = _strict_ingest(spark, folder, PIPE_TOPIC, "|", "pipe", interval, available_now, land, source)
-    if not spark.catalog.tableExists(target):
-        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in SHORT_APPLICATION_FIELDS))
-    return spark.table(target).select(*SHORT_APPLICATION_FIELDS)
+    return _strict_ingest(spark, select_topics(messages(spark, folder, source), [PIPE_TOPIC]), "|", "30 seconds",
+                          write, deployment or new_deployment(spark, "pipe", "applications"))
 
 
 SNAPSHOT_LOG = ChangeLog("application_messages", "cca_app_num", APPLICATION_LOG.order)
 
 
 def application_snapshot_upsert_stream(spark: SparkSession, folder: str, buckets: int = 64,
-                                       source: DataFrame | None = None) -> DataFrame:
+                                       source: DataFrame | None = None,
+                                       deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """A table of the latest version of each application, merged from comma and JSON messages."""
     stream = messages(spark, folder, source)
     comma = parse_delimited(select_topics(stream, [WIDE_TOPIC]).withColumn("value", F.col("value").cast("string")),
                             APPLICATION_FIELDS, ",")
     js = decode_json(select_topics(stream, [JSON_TOPIC]), APPLICATION_SCHEMA)
     versions = comma.unionByName(js).where(F.col("cca_app_num").isNotNull())
-    table = f"`{run_database(spark, 'snapshot')}`.application_snapshot"
-    base = scratch_dir(spark, "snapshot")
-    ensure_snapshot(spark, table, versions.schema)
-    handler = for_each_nonempty_batch(lambda b, _id: merge_latest(b, table, SNAPSHOT_LOG, buckets))
-    run_to_end(write_batches(versions, handler, f"{base}/checkpoint", trigger_options(available_now=True)))
-    return spark.table(table).drop(BUCKET).select(*APPLICATION_FIELDS)
+    to = deployment or new_deployment(spark, "snapshot", "application_snapshot")
+    ensure_snapshot(spark, to.target, versions.schema)
+    handler = for_each_nonempty_batch(lambda b, _id: merge_latest(b, to.target, SNAPSHOT_LOG, buckets))
+    return land(versions.writeStream.foreachBatch(handler), to,
+                lambda: read_landed_table(spark, to.target).drop(BUCKET).select(*APPLICATION_FIELDS))
 
 
 def hourly_message_counts_stream(spark: SparkSession, folder: str, lateness: str = "6 hours",
-                                 source: DataFrame | None = None) -> DataFrame:
+                                 source: DataFrame | None = None,
+                                 deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Deliveries and distinct messages per topic and hour of message time, as a running monitor.
 
     Running counts cover every window seen so far; each window whose end the
     watermark (newest message time minus ``lateness``) has passed is also
-    written once to the run's ``counts/final`` folder
+    written once to the ``final`` folder of the run's target
     (``streaming.monitors.final_hourly_counts``).
     """
-    base = scratch_dir(spark, "hourly")
+    to = deployment or new_deployment(spark, "hourly")
     counts = message_window_counts(messages(spark, folder, source), lateness)
-    q = write_batches(counts, write_count_log(f"{base}/counts", lateness), f"{base}/checkpoint",
-                      trigger_options(available_now=True), output_mode="update")
-    run_to_end(q)
-    return hourly_counts_report(spark, f"{base}/counts")
+    writer = counts.writeStream.outputMode("update").foreachBatch(write_count_log(to.target, lateness))
+    return land(writer, to, lambda: hourly_counts_report(spark, to.target))
 
 
 def late_message_flags_stream(spark: SparkSession, folder: str, lag_seconds: float = 3600.0,
-                              source: DataFrame | None = None) -> DataFrame:
+                              source: DataFrame | None = None,
+                              deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Messages more than ``lag_seconds`` behind earlier offsets of the same topic partition."""
-    base = scratch_dir(spark, "late")
-    q = write_batches(messages(spark, folder, source), late_flag_batches(base, lag_seconds), f"{base}/checkpoint",
-                      trigger_options(available_now=True))
-    run_to_end(q)
-    return late_flags(spark, base)
+    to = deployment or new_deployment(spark, "late")
+    writer = messages(spark, folder, source).writeStream.foreachBatch(late_flag_batches(to.target, lag_seconds))
+    return land(writer, to, lambda: late_flags(spark, to.target))
 
 
-def stream_start_latest(spark: SparkSession, feed: str, land_new) -> DataFrame:
-    """Ingest only messages landing in ``feed`` after the query starts; the backlog is skipped.
+def stream_start_latest(spark: SparkSession, feed: str, land_new: Callable[[], None] | None = None,
+                        deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
+    """Ingest only messages landing in ``feed`` after the query first starts; the backlog is skipped.
 
-    ``land_new`` is called once the query runs and lands the new messages.
+    ``land_new`` is called once a bounded run has started and lands new messages.
     """
     use_utc(spark)
-    stream = decode_envelope(read_feed(spark, feed, start="latest"))
-    base = scratch_dir(spark, "latest")
-    q = start(stream.writeStream.format("parquet").option("path", f"{base}/out"), None,
-              f"{base}/checkpoint", trigger_options("1 second"))
-    q.processAllAvailable()
-    land_new()
+    to = deployment or new_deployment(spark, "latest")
+    stream = decode_envelope(read_feed(spark, feed, since=first_start(spark, to.checkpoint)))
+    q = start(stream.writeStream.format("parquet").option("path", to.target), None,
+              to.checkpoint, trigger_options(to.interval or "1 second"))
+    if to.keep_running:
+        return q
+    if land_new:
+        q.processAllAvailable()
+        land_new()
     run_to_end(q)
-    return spark.read.schema(stream.schema).parquet(f"{base}/out")
+    return spark.read.schema(stream.schema).parquet(to.target)
 
 
 # Reference SQL (DuckDB) of the drained results (the whole feed as one run).

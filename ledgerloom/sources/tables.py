@@ -34,8 +34,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table."""
+def read_landed_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table that a stream writes to; its session's changes are unknown to this one's file listing."""
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerloom.sinks.tables import overwrite_partitions, replace_table, table_exists
 
@@ -26,11 +27,12 @@ def trigger_options(interval: str | None = None, available_now: bool = False) ->
     return {"processingTime": interval or "0 seconds"}
 
 
-def start(writer, name: str | None, checkpoint: str, trigger: dict) -> StreamingQuery:
+def start(writer: DataStreamWriter, name: str | None, checkpoint: str, trigger: dict,
+          table: str | None = None) -> StreamingQuery:
     w = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
         w = w.queryName(name)
-    return w.start()
+    return w.toTable(table) if table else w.start()
 
 
 def run_to_end(query: StreamingQuery) -> list[dict]:
@@ -44,6 +46,44 @@ def run_to_end(query: StreamingQuery) -> list[dict]:
     return [dict(p) for p in query.recentProgress]
 
 
+@dataclass(frozen=True)
+class Deployment:
+    """Where a stream job lands its rows (a table or a folder) and keeps its progress.
+
+    A job called again with the same deployment goes on where it stopped; a
+    checkpoint belongs to one target.  With ``keep_running`` the job returns
+    its running query, which takes a micro-batch every ``interval`` (by
+    default the job's own).  Otherwise it processes what has arrived, stops
+    and returns all landed rows.
+    """
+
+    target: str
+    checkpoint: str
+    keep_running: bool = False
+    interval: str | None = None
+
+
+def land(writer: DataStreamWriter, to: Deployment, landed: Callable[[], DataFrame], interval: str = "10 seconds",
+         name: str | None = None, table: str | None = None) -> DataFrame | StreamingQuery:
+    """Run a stream as its deployment says: return the running query, or what ``landed`` reads in the end."""
+    query = start(writer, name, to.checkpoint, trigger_options(to.interval or interval, not to.keep_running), table)
+    if to.keep_running:
+        return query
+    run_to_end(query)
+    return landed()
+
+
+def topic_sink_options(servers: str, topic: str) -> dict[str, str]:
+    """Connector options for publishing to one topic."""
+    return {"kafka.bootstrap.servers": servers, "topic": topic}
+
+
+def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Publish a stream of (key, value) messages to a topic (needs the Kafka connector)."""
+    writer = messages.select("key", "value").writeStream.format("kafka").options(**topic_sink_options(servers, topic))
+    return start(writer, None, checkpoint, trigger)
+
+
 def write_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
                 name: str | None = None) -> StreamingQuery:
     """Append a stream to files without loss."""

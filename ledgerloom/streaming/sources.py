@@ -15,31 +15,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import utc_literal
+from ledgerloom.functions import as_utc, single_time, utc_literal
 from ledgerloom.schemas import ENVELOPE_SCHEMA, LANDED_LINES_SCHEMA
+from ledgerloom.sources.tables import read_if_exists
+
+
+def topic_source_options(servers: str, topics: Sequence[str] | None = None, pattern: str | None = None,
+                         start: str = "earliest", max_per_trigger: int | None = None) -> dict[str, str]:
+    """Connector options of a subscription, by topic list or by whole-name pattern."""
+    options = {"kafka.bootstrap.servers": servers, "startingOffsets": start}
+    if pattern is not None:
+        options["subscribePattern"] = pattern
+    else:
+        options["subscribe"] = ",".join(topics or [])
+    if max_per_trigger is not None:
+        options["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    return options
 
 
 def read_topics(spark: SparkSession, servers: str, topics: Sequence[str] | None = None,
                 pattern: str | None = None, start: str = "earliest",
                 max_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to Kafka topics by list or by whole-name pattern (needs the Kafka connector)."""
-    r = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    if pattern is not None:
-        r = r.option("subscribePattern", pattern)
-    else:
-        r = r.option("subscribe", ",".join(topics or []))
-    r = r.option("startingOffsets", start)
-    if max_per_trigger is not None:
-        r = r.option("maxOffsetsPerTrigger", str(max_per_trigger))
-    return r.load().select("topic", "partition", "offset", "key", "value", "timestamp")
+    options = topic_source_options(servers, topics, pattern, start, max_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load().select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = None, start: str = "earliest") -> DataFrame:
+              max_files_per_trigger: int | None = None, since: dt.datetime | None = None) -> DataFrame:
     """Stream envelope rows from Parquet files landing in ``folder``.
 
-    ``start="latest"`` skips the backlog: only files modified after the query
-    starts are read (compared through the file-metadata column).
+    ``since`` (UTC) skips the backlog: only files modified from then on are
+    read (compared through the file-metadata column).
     """
     r = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
     if file_glob:
@@ -47,14 +54,23 @@ def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
     if max_files_per_trigger is not None:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = r.load(folder)
-    if start == "latest":
-        started = utc_literal(_now())
-        df = df.where(F.col("_metadata.file_modification_time") >= started)
+    if since is not None:
+        df = df.where(F.col("_metadata.file_modification_time") >= utc_literal(since))
     return df.select(*ENVELOPE_SCHEMA.fieldNames())
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def first_start(spark: SparkSession, checkpoint: str) -> dt.datetime:
+    """When a query with this checkpoint first started (UTC).
+
+    The time is noted beside the checkpoint, so that a resumed query also
+    reads the files that landed while it was down.
+    """
+    path = f"{checkpoint}-started"
+    started = single_time(read_if_exists(spark, path, "started timestamp").agg(F.min("started")))
+    if started is None:
+        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        spark.createDataFrame([(as_utc(started),)], "started timestamp").write.mode("append").parquet(path)
+    return started
 
 
 def select_topics(df: DataFrame, topics: Sequence[str] | None = None, pattern: str | None = None) -> DataFrame:
