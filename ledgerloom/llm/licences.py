@@ -1,19 +1,29 @@
 """Licence notices recognised sentence by sentence.
 
 Known licence sentences are listed in a catalogue, whose line numbers identify
-them.  A text's sentences are normalised and looked up there; the identifiers
-found, in order, are then compared with rules, each the sentence sequence of
-one licence notice.  Everything is built from DataFrame functions, row by row.
+them.  They are searched for word by word, so that line breaks, comment signs
+and punctuation within a notice do not matter; the identifiers found, in order,
+are then compared with rules, each the sentence sequence of one licence notice.
+Everything is built from DataFrame functions, row by row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.tables import read_parquet_table
 
-#: Licence sentences, as published in notices and licence texts.
+_GNU = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+        "Foundation")
+_ISC = "Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is hereby granted"
+#: Creative Commons licences by their codes.
+_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: Licence sentences, or their parts up to a comma or bracket, as published in notices and licence texts.
 SENTENCES = {
     "apache": "Licensed under the Apache License, Version 2.0",
     "apache-may-not": "you may not use this file except in compliance with the License",
@@ -26,13 +36,39 @@ SENTENCES = {
     "as-is": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND",
     "gpl3": "This work is licensed under the GNU General Public License, version 3",
     "gpl-free": "This program is free software",
-    "gpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                        "published by the Free Software Foundation",
+    "gpl-redistribute": _GNU.format("General Public License"),
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0",
     "cc-by-4": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "bsd-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                           "provided that the following conditions are met",
     "reserved": "All rights reserved",
+    "library-free": "This library is free software",
+    "gpl2-only": _GNU.format("General Public License version 2"),
+    "gpl3-only": _GNU.format("General Public License version 3"),
+    "lgpl-redistribute": _GNU.format("Lesser General Public License"),
+    "library-gpl-redistribute": _GNU.format("Library General Public License"),
+    "agpl-redistribute": _GNU.format("Affero General Public License"),
+    **{f"or-later-{v}": f"either version {v} of the License, or (at your option) any later version" for v in ("2", "2.1", "3")},
+    "mpl-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "epl-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "epl-2-v": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+               "License v. 2.0",
+    "isc-permission": _ISC.format("and/or"),
+    "isc-permission-and": _ISC.format("and"),
+    "isc-notice": "provided that the above copyright notice and this permission notice appear in all copies",
+    "boost": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+             "and accompanying documentation covered by this license",
+    "zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+            "to alter it and redistribute it freely",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0": "the author(s) have dedicated all copyright and related and neighboring rights to this software to the public "
+           "domain worldwide",
+    "cc0-marked": "This work is marked with CC0 1.0",
+    **{f"CC-{code}-{v[:3]}/{a}": f"This work is licensed under {a} Creative Commons {name} {v} License"
+       for code, name in _COMMONS.items() for v in ("4.0 International", "3.0 Unported") for a in ("a", "the")
+       if (code, v, a) != ("BY", "4.0 International", "a")},
+    **{f"CC-{code}-4.0/short": f"This work is licensed under CC {code} 4.0" for code in _COMMONS},
 }
 #: Licences and the sentences that state them, in order.
 RULES = [
@@ -47,16 +83,65 @@ RULES = [
     ("BSD", ["bsd-redistribution"]),
     ("BSD", ["reserved", "bsd-redistribution"]),
     ("proprietary", ["reserved"]),
+    ("MIT", ["reserved", "mit-permission", "mit-notice", "as-is"]),
+    ("GPL", ["gpl-redistribute"]),
+    ("GPL-2.0-or-later", ["gpl-redistribute", "or-later-2"]),
+    ("GPL-3.0-or-later", ["gpl-redistribute", "or-later-3"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-redistribute", "or-later-2"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-redistribute", "or-later-3"]),
+    ("GPL-2.0", ["gpl2-only"]),
+    ("GPL-3.0", ["gpl3-only"]),
+    ("LGPL", ["lgpl-redistribute"]),
+    ("LGPL-2.1-or-later", ["lgpl-redistribute", "or-later-2.1"]),
+    ("LGPL-3.0-or-later", ["lgpl-redistribute", "or-later-3"]),
+    ("LGPL", ["library-gpl-redistribute"]),
+    ("LGPL-2.0-or-later", ["library-gpl-redistribute", "or-later-2"]),
+    ("AGPL", ["agpl-redistribute"]),
+    ("AGPL-3.0-or-later", ["agpl-redistribute", "or-later-3"]),
+    ("MPL-1.1", ["mpl-1.1"]),
+    ("MPL-1.1", ["mpl-1.1", "apache-may-not", "apache-copy"]),
+    ("MPL-2.0", ["mpl-2"]),
+    ("EPL-2.0", ["epl-2"]),
+    ("EPL-2.0", ["epl-2-v"]),
+    ("0BSD", ["isc-permission"]),
+    ("0BSD", ["isc-permission-and"]),
+    ("ISC", ["isc-permission", "isc-notice"]),
+    ("ISC", ["isc-permission-and", "isc-notice"]),
+    ("BSL-1.0", ["boost"]),
+    ("Zlib", ["zlib"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0"]),
+    ("CC0-1.0", ["cc0-marked"]),
+    *[(name.split("/")[0], [name]) for name in SENTENCES if "/" in name],
 ]
-#: Every catalogued sentence has one of these words, so other texts need no splitting.
-MARKERS = ("licen", "permission", "warranty", "free software", "redistribut", "rights reserved")
-SENTENCE_END = r"[.!?:;](?:\s+|$|(?=\p{Lu}))|[\r\n]+|,\s+(?=subject to|to deal)|\s\((?=the\b)"
+GAP = r"[^\p{L}\p{N}]"
+#: A sentence or a part of one ends here, and so does a line, though a sentence may go on in the next.
+END = r"(?:[!?:;,()\r\n]|\.(?!\d))"
+
+
+def normalised(sentence: str) -> str:
+    """Lower case, with single blanks in place of everything but letters and digits."""
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+
 
+def markers(sentences: list[str]) -> list[str]:
+    """A few long words, one at least in each normalised sentence, so that texts without them need no search."""
+    left, chosen = [set(s.split()) for s in sentences], []
+    while left:
+        longest = [{w for w in s if len(w) >= min(7, max(map(len, s)))} for s in left]
+        words = sorted(set().union(*longest))
+        chosen.append(max(words, key=lambda w: (sum(w in s for s in longest), len(w))))
+        left = [s for s in left if chosen[-1] not in s]
+    return chosen
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with single blanks in place of everything but letters, digits and points within numbers."""
-    plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\d)", " ")
-    return F.trim(F.regexp_replace(plain, " {2,}", " "))
+
+def sentence_pattern(sentences: list[str]) -> str:
+    """Regular expression whose first group is a normalised sentence in a text, between two ends.
+
+    Each gap between words is looked at once, so long runs of signs take no longer than other text.
+    """
+    words = "|".join(s.replace(" ", f"{GAP}++") for s in sorted(sentences, key=len, reverse=True))
+    return rf"(?i)(?:\A|(?<=[\p{{L}}\p{{N}}])(?={GAP}*?{END})){GAP}*+({words})(?={GAP}*?(?:{END}|\z))"
 
 
 def scan(docs: DataFrame, sentences: dict[str, str] | None = None, rules: list | None = None) -> DataFrame:
@@ -70,18 +155,22 @@ def scan(docs: DataFrame, sentences: dict[str, str] | None = None, rules: list |
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     number = {name: i for i, name in enumerate(sentences, 1)}
-    catalogue = F.array(*[normalised(F.lit(s)) for s in sentences.values()])
-    ids = F.filter(F.transform(F.split("text", SENTENCE_END), lambda s: F.array_position(catalogue, normalised(s))),
-                   lambda i: i > 0)
-    marked = F.col("text").rlike("(?i)" + "|".join(MARKERS))
+    plain = [normalised(s) for s in sentences.values()]
+    stated = F.regexp_extract_all("text", F.lit(sentence_pattern(plain)), F.lit(1))
+    ids = F.transform(stated, lambda s: F.array_position(
+        F.array(*map(F.lit, plain)), F.regexp_replace(F.lower(s), f"{GAP}+", " ")))
+    marked = F.col("text").rlike("(?i)" + "|".join(markers(plain)))
     found = docs.select("doc_id", F.when(marked, ids).otherwise(F.array().cast("array<bigint>")).alias("sentence_ids"))
     left = F.concat(F.lit(","), F.array_join(F.col("sentence_ids").cast("array<string>"), ",,"), F.lit(","))
-    matched = []
-    for licence, names in sorted(rules, key=lambda r: -len(r[1])):
-        pattern = "".join(f",{number[n]}," for n in names)
-        matched.append(F.when(left.contains(pattern), F.lit(licence)))
-        left = F.replace(left, F.lit(pattern), F.lit("|"))
-    return found.select("doc_id", "sentence_ids", F.array_sort(F.array_distinct(F.array_compact(F.array(*matched)))).alias("licences"))
+    longest_first = F.array(*[
+        F.struct(F.lit("".join(f",{number[n]}," for n in names)).alias("ids"), F.lit(licence).alias("licence"))
+        for licence, names in sorted(rules, key=lambda r: -len(r[1]))])
+    start = F.struct(left.alias("left"), F.array().cast("array<string>").alias("licences"))
+    matched = F.aggregate(longest_first, start, lambda s, rule: F.when(s["left"].contains(rule["ids"]), F.struct(
+        F.replace(s["left"], rule["ids"], F.lit("|")).alias("left"),
+        F.concat(s["licences"], F.array(rule["licence"])).alias("licences"))).otherwise(s), lambda s: s["licences"])
+    return found.select("doc_id", "sentence_ids", F.when(F.size("sentence_ids") > 0, F.array_sort(F.array_distinct(matched)))
+                        .otherwise(F.array().cast("array<string>")).alias("licences"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
