@@ -10,7 +10,6 @@ any other a good one, so words that keep company with those count too.
 from __future__ import annotations
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +25,10 @@ RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org"
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 #: Words that mark a host as a bad example.
 UNWANTED = {"ads", "bets", "casino", "pills", "porn", "spam", "viagra", "gambling", "warez", "track", "loans"}
-#: The unigram model keeps this many of the most frequent words, so that every task can hold it.
-VOCABULARY = 50_000
+#: Longest word of the unigram model, in letters.
 MAX_WORD = 24
+#: What separates the words of a page: scripts, styles, comments, tags, character references and anything but letters.
+BETWEEN_WORDS = r"(?s)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>|&#?\w+;|[^\p{L}<&]+|[<&]"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,27 +61,46 @@ def segment(label: str, costs: dict[str, float], unknown: float) -> list[str]:
     return words[::-1]
 
 
-def word_costs(pages: DataFrame, size: int = VOCABULARY) -> dict[str, float]:
-    """Negative log frequencies of the ``size`` most frequent words of page titles, paths and hyphenated hosts."""
+def word_counts(pages: DataFrame, unwanted: list[str]) -> DataFrame:
+    """(word, n) for all words of pages, paths and hyphenated hosts; unwanted words count once more, so none is unknown."""
     spelled = F.when(F.col("host").contains("-"), F.col("host")).otherwise("")
-    title = F.coalesce(F.regexp_extract("html", r"(?is)<title>(.*?)</title>", 1), F.lit(""))
-    words = (pages.select(F.explode(F.split(F.lower(F.concat_ws(" ", title, "path", spelled)), r"[^\p{L}]+")).alias("word"))
-             .where((F.col("word") != "") & (F.length("word") <= MAX_WORD)))
-    counts = words.groupBy("word").count()
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    return {r["word"]: math.log(total / r["count"]) for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()}
+    words = pages.select(F.explode(F.concat(
+        F.split(F.lower(F.coalesce("html", F.lit(""))), BETWEEN_WORDS),
+        F.split(F.lower(F.concat_ws(" ", "path", spelled)), r"[^\p{L}]+"))).alias("word"))
+    listed = pages.sparkSession.createDataFrame([(w,) for w in unwanted], "word string")
+    return (words.where((F.col("word") != "") & (F.length("word") <= MAX_WORD)).unionByName(listed)
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def host_words(hosts: DataFrame, costs: dict[str, float]) -> DataFrame:
-    """(host, words) for distinct hosts; the last label, the public suffix, is left out."""
-    unknown = max(costs.values(), default=0.0) + 1.0
+def host_words(hosts: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
+    """(host, words) for distinct hosts; the last label, the public suffix, is left out.
+
+    Each host is split with the frequencies of just those words of ``counts``
+    (word, n) that occur in it.  ``folder`` takes intermediate tables.
+    """
+    spark, hosts = hosts.sparkSession, hosts.select("host").distinct()
+    total, least = counts.agg(F.sum("n"), F.min("n")).first()
+    unknown = math.log((total or 1) / (least or 1)) + 1.0
+    parts = F.regexp_extract_all(F.regexp_extract("host", r"(?s)^(.*)\.", 1), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
+
+    def pieces_of(part: Column) -> Column:
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.length(part)), lambda at: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(MAX_WORD), F.length(part) - at + 1)), lambda n: part.substr(at, n))))
+
+    pieces = hosts.select("host", F.explode(F.array_distinct(F.flatten(F.transform(parts, pieces_of)))).alias("word"))
+    (pieces.groupBy("word").agg(F.count(F.lit(1)).alias("rows")).join(counts, "word")
+     .select("word", "rows", F.log(F.lit(float(total or 1)) / F.col("n")).alias("cost")).write.parquet(f"{folder}/costs"))
+    known = spark.read.parquet(f"{folder}/costs")
+    costs = (join_counted(pieces, known, "word", "rows", known.agg(F.sum("rows")).first()[0] or 0)
+             .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("word", "cost"))).alias("costs")))
 
     def run(block: pa.RecordBatch) -> dict:
-        split = [[w for label in host.split(".")[:-1] for part in re.findall(r"[^\W_]+", label)
-                  for w in segment(part, costs, unknown)] for host in block["host"].to_pylist()]
+        split = [[w for part in parts for w in segment(part, dict(costs or ()), unknown)]
+                 for parts, costs in zip(block["parts"].to_pylist(), block["costs"].to_pylist())]
         return {"host": block["host"], "words": pa.array(split, pa.list_(pa.string()))}
 
-    return map_blocks(hosts.select("host").distinct(), run, "host string, words array<string>", "host")
+    return map_blocks(hosts.join(costs, "host", "left").select("host", parts.alias("parts"), "costs"), run,
+                      "host string, words array<string>", "host")
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, unwanted: set[str] | None = None) -> DataFrame:
@@ -98,7 +117,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, unw
     pages = pages.select(F.col("page_id").cast("long"), F.col("html").cast("string"), host.alias("host"), path.alias("path"))
     pages.groupBy("host").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/hosts")
     hosts = spark.read.parquet(f"{folder}/hosts")
-    host_words(hosts, word_costs(pages)).join(hosts, "host").write.parquet(f"{folder}/words")
+    word_counts(pages, unwanted).write.parquet(f"{folder}/counts")
+    host_words(hosts, spark.read.parquet(f"{folder}/counts"), folder).join(hosts, "host").write.parquet(f"{folder}/words")
     words, total = spark.read.parquet(f"{folder}/words"), pages.count()
     bad = F.arrays_overlap("words", F.array(*map(F.lit, unwanted))) if unwanted else F.lit(False)
     path_words = F.filter(F.split(F.lower("path"), r"[^\p{L}]+"), lambda w: w != "")

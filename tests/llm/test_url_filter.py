@@ -2,7 +2,7 @@
 
 import re
 
-from ledgerloom.llm.url_filter import RULES, host_words, judge, segment
+from ledgerloom.llm.url_filter import RULES, host_words, judge, segment, word_counts
 
 
 def plain(url):
@@ -28,10 +28,30 @@ def test_rules_and_method(spark):
     assert judge(pages.limit(0)).count() == 0
 
 
-def test_segmentation(spark):
+def test_segmentation(spark, tmp_path):
     costs = {"cheap": 3.0, "pills": 3.0, "a": 1.0, "gar": 9.0, "den": 9.0, "garden": 5.0}
     assert segment("cheappills", costs, 10.0) == ["cheap", "pills"]
     assert segment("garden", costs, 10.0) == ["garden"]
     assert segment("qqq", costs, 10.0) == ["qqq"]
     hosts = spark.createDataFrame([("www.cheap-pills.example.com",), ("",), (None,)], "host string")
-    assert {tuple(r.words) for r in host_words(hosts.na.drop(), {}).collect()} == {("www", "cheap", "pills", "example"), ()}
+    assert {tuple(r.words) for r in host_words(
+        hosts.na.drop(), spark.createDataFrame([], "word string, n long"), str(tmp_path)).collect()} == {("www", "cheap", "pills", "example"), ()}
+
+
+def test_rare_words_split_hosts(spark):
+    """Neither many more frequent words nor a missing mention keep an unwanted word from being found."""
+    letters = "abcdefghij"
+    filler = " ".join("q" + "".join(letters[int(d)] for d in f"{i:05}") for i in range(60_000))
+    rows = [(1, "http://gowarez.net/a", "<p>go my way</p>"), (2, "http://mygarden.net/a", "<p>my <b>garden</b></p><script>mygarden</script>"),
+            (3, "http://example.net/", f"{filler} {filler}")]
+    got = {r.page_id: r.verdict for r in judge(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_words_come_from_page_text(spark, tmp_path):
+    pages = spark.createDataFrame([("a.net", "/x", "<p class=c>My&nbsp;garden</p><script>var q</script><!-- no -->")], "host string, path string, html string")
+    counts = word_counts(pages, ["warez"])
+    assert {(r.word, r.n) for r in counts.collect()} == {("my", 1), ("garden", 1), ("x", 1), ("warez", 1)}
+    hosts = spark.createDataFrame([("www.mygarden.net",), ("gowarez.com",)], "host string")
+    assert {r.host: r.words for r in host_words(hosts, counts, str(tmp_path)).collect()} == {
+        "www.mygarden.net": ["www", "my", "garden"], "gowarez.com": ["go", "warez"]}
