@@ -6,6 +6,9 @@ its ordinary documents: starting from medians, concentration steps keep the
 nearer three quarters and take their mean and covariance again.  Documents
 whose Mahalanobis distance from it is improbably large are rejected.
 
+A group with few documents is held against the estimate of its language, and
+against that of all documents if its language has few too.
+
 The estimates are grouped sums over all documents; only one small row per
 group is ever joined back.
 """
@@ -18,10 +21,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import words as W
+from ledgerloom.operators.enrich import join_counted
 from ledgerloom.session import scratch_dir
 from ledgerloom.sources.tables import read_parquet_table
 
@@ -32,10 +36,8 @@ SYMBOLS = "#*$%&|<>"
 CORE_SHARE = 0.75
 #: Rejection probability for a document like the rest of its group.
 REJECT = 1e-6
-#: Groups with fewer documents that pass the base rules share one estimate, as do those
-#: with less than one MAX_GROUPS-th of all, so that the estimates stay small enough to broadcast.
+#: Documents passing the base rules that a group or language needs for an estimate of its own, whatever the table's size.
 MIN_GROUP = 200
-MAX_GROUPS = 50_000
 #: Least standard deviation of each rate: the sampling noise of a short text, and
 #: for repetition what a single repeated line adds to one.
 MIN_SPREAD = {"word_length": 0.06, "symbols": 0.06, "capitals": 0.06, "marks": 0.06, "dup_lines": 0.15, "repeats": 0.15}
@@ -134,7 +136,10 @@ def _distance(columns: Sequence[str]) -> Column:
 
 
 def _whitening(moments: DataFrame, columns: Sequence[str], scale: float) -> DataFrame:
-    """One row per cell: center and inverse Cholesky factor from a count, sums and sums of products."""
+    """One row per cell: center and inverse Cholesky factor from a count, sums and sums of products.
+
+    ``rows`` is about the size of the cell, of which the moments cover CORE_SHARE.
+    """
     n = len(columns)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,9 +151,10 @@ def _whitening(moments: DataFrame, columns: Sequence[str], scale: float) -> Data
                 spread += np.diag([MIN_SPREAD[c] ** 2 for c in columns])
                 centers.append(center)
                 whiten.append(np.linalg.inv(np.linalg.cholesky(spread)).ravel())
-            yield pd.DataFrame({"cell": frame["cell"], "center": centers, "whiten": whiten})
+            yield pd.DataFrame({"cell": frame["cell"], "rows": (frame["count"] / CORE_SHARE).astype("int64"),
+                                "center": centers, "whiten": whiten})
 
-    return moments.mapInPandas(run, "cell string, center array<double>, whiten array<double>")
+    return moments.mapInPandas(run, "cell string, rows long, center array<double>, whiten array<double>")
 
 
 def _moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -164,31 +170,51 @@ def robust_estimates(rows: DataFrame, columns: Sequence[str], folder: str) -> Da
     Each step keeps the CORE_SHARE of a cell's rows that lie nearest to its
     last estimate.  ``folder`` takes the estimates between steps.
     """
-    spark, n = rows.sparkSession, len(columns)
-    quartiles = rows.groupBy("cell").agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in columns])
+    spark, n, total = rows.sparkSession, len(columns), rows.count()
+    quartiles = rows.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"), *[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in columns])
     spreads = [F.greatest((F.col(c)[2] - F.col(c)[0]) / 1.349, F.lit(MIN_SPREAD[c])) for c in columns]
     estimate = quartiles.select(
-        "cell", F.array(*[F.col(c)[1] for c in columns]).alias("center"),
+        "cell", "rows", F.array(*[F.col(c)[1] for c in columns]).alias("center"),
         F.array(*[1 / spreads[i] if i == j else F.lit(0.0) for i in range(n) for j in range(n)]).alias("whiten"))
     cut = chi2_quantile(CORE_SHARE, n)
     scale = CORE_SHARE / chi2_cdf(cut, n + 2)
     for step in range(STEPS):
         estimate.write.parquet(f"{folder}/estimate-{step}")
         estimate = spark.read.parquet(f"{folder}/estimate-{step}")
-        placed = rows.join(F.broadcast(estimate), "cell").select("cell", *columns, _distance(columns).alias("distance"))
-        limits = placed.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = placed.join(F.broadcast(limits), "cell").where(F.col("distance") <= F.col("limit"))
+        distance = _distance(columns).alias("distance")
+        limits = (join_counted(rows, estimate, "cell", "rows", total).select("cell", distance)
+                  .groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")))
+        estimate.join(limits, "cell").write.parquet(f"{folder}/limits-{step}")
+        core = (join_counted(rows, spark.read.parquet(f"{folder}/limits-{step}"), "cell", "rows", total)
+                .select("cell", *columns, "limit", distance).where(F.col("distance") <= F.col("limit")))
         estimate = _whitening(_moments(core, columns), columns, scale)
     estimate.write.parquet(f"{folder}/estimate")
     return spark.read.parquet(f"{folder}/estimate")
 
 
+def estimate_cells(rows: DataFrame) -> DataFrame:
+    """For each group ``own_cell`` of ``rows``: its size ``rows``, and the ``cell`` whose estimate judges it.
+
+    That is the group itself, its language or all documents, whichever first
+    has MIN_GROUP documents that pass the base rules.  ``cells`` lists the
+    estimates that the group's documents contribute to.
+    """
+    groups = rows.groupBy("own_cell", "lang").agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("base_failed")).alias("passed"))
+    language, every = F.concat(F.lit("language "), F.to_json(F.struct("lang"))), F.lit("all")
+    own, same = F.col("passed") >= MIN_GROUP, Window.partitionBy("lang")
+    spoken = F.sum("passed").over(same) >= MIN_GROUP
+    return groups.select("own_cell", "rows", F.when(own, F.col("own_cell")).when(spoken, language).otherwise(every).alias("cell"),
+                         F.array_compact(F.array(F.when(own, F.col("own_cell")), F.when(spoken & F.min(own).over(same).eqNullSafe(False), language),
+                                                 every)).alias("cells"))
+
+
 def judge(docs: DataFrame, reject: float = REJECT) -> DataFrame:
     """Statistics and verdict of each document (doc_id, lang, source, text).
 
     ``base_failed``: fewer than MIN_WORDS words, or more than half of them in
     repeated three-word windows.  ``kept`` is false for those and for outliers
-    of their (lang, source); ``distance`` is the squared Mahalanobis distance.
+    of their (lang, source), or of their language or all documents where those are
+    fewer than MIN_GROUP; ``distance`` is the squared Mahalanobis distance.
     NULL languages and sources form groups of their own; a NULL or empty text
     fails the base rules; repeated rows are judged alike; other columns are
     ignored.
@@ -201,16 +227,17 @@ def judge(docs: DataFrame, reject: float = REJECT) -> DataFrame:
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
             .withColumn("own_cell", F.to_json(F.struct("lang", "source"))).withColumns(columns))
-    passed = rows.where(~F.col("base_failed"))
-    least = max(MIN_GROUP, passed.count() // MAX_GROUPS)
-    large = passed.groupBy(F.col("own_cell").alias("cell")).count().where(F.col("count") >= least).select("cell")
-    rows = (rows.join(F.broadcast(large), F.col("own_cell") == F.col("cell"), "left")
-            .withColumn("cell", F.coalesce("cell", F.lit("others"))))
     rows.write.parquet(f"{folder}/rates")
     rows = spark.read.parquet(f"{folder}/rates")
-    estimates = robust_estimates(rows.where(~F.col("base_failed")).select("cell", *columns), list(columns), folder)
+    estimate_cells(rows).write.parquet(f"{folder}/groups")
+    groups, total = spark.read.parquet(f"{folder}/groups"), rows.count()
+    used = F.col("cells") if groups.where("cell = 'all'").limit(1).count() else F.array_remove("cells", "all")
+    (join_counted(rows.where(~F.col("base_failed")), groups.select("own_cell", "rows", used.alias("cells")), "own_cell", "rows", total)
+     .select(F.explode("cells").alias("cell"), *columns).write.parquet(f"{folder}/members"))
+    estimates = robust_estimates(spark.read.parquet(f"{folder}/members"), list(columns), folder)
     limit = chi2_quantile(1 - reject, len(columns))
-    return (rows.join(F.broadcast(estimates), "cell", "left").withColumn("distance", _distance(list(columns)))
+    judged_by = groups.join(estimates.drop("rows"), "cell", "left").select("own_cell", "rows", "center", "whiten")
+    return (join_counted(rows, judged_by, "own_cell", "rows", total).withColumn("distance", _distance(list(columns)))
             .select("doc_id", *COUNTS[:5], "base_failed",
                     (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)).alias("kept"), "distance"))
 

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from ledgerloom.llm.outliers import chi2_cdf, chi2_quantile, judge
+from ledgerloom.llm.outliers import chi2_cdf, chi2_quantile, estimate_cells, judge
 
 
 def plain(text):
@@ -39,3 +39,25 @@ def test_counts_and_outliers(spark):
 
 def test_chi_square():
     assert abs(chi2_cdf(5.348, 6) - 0.5) < 1e-3 and abs(chi2_quantile(0.99, 6) - 16.812) < 1e-2
+
+
+def test_small_groups_use_their_language(spark):
+    sizes = {("en", "a"): 300, ("en", "b"): 20, ("fr", "a"): 150, ("fr", "b"): 150, ("xx", "a"): 9, ("de", "a"): 200, (None, None): 5}
+    rows = spark.createDataFrame([(f"{k}", k[0], False) for k, n in sizes.items() for _ in range(n)], "own_cell string, lang string, base_failed boolean")
+    en, fr = 'language {"lang":"en"}', 'language {"lang":"fr"}'
+    expected = {("en", "a"): ("en", "a"), ("en", "b"): en, ("fr", "a"): fr, ("fr", "b"): fr, ("xx", "a"): "all", ("de", "a"): ("de", "a"), (None, None): "all"}
+    got = {r.own_cell: r for r in estimate_cells(rows).collect()}
+    assert {k: r.cell for k, r in got.items()} == {str(k): str(v) for k, v in expected.items()}
+    assert got["('en', 'a')"].cells == ["('en', 'a')", en, "all"] and got["('de', 'a')"].cells == ["('de', 'a')", "all"]
+
+
+def test_rare_source_of_an_unusual_language(spark):
+    """A small group is like its language, whose capitals and marks are unlike those of all other documents."""
+    rng = random.Random(5)
+    word = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
+    plain_text = lambda: " ".join(word("etaoinsr", 3, 8) for _ in range(150))
+    capitals = lambda: " ".join(word("ETAOINSR", 3, 8) + "!" for _ in range(150))
+    rows = [(i, plain_text(), "en", f"s{i % 20}") for i in range(2000)] + [(5000 + i, capitals(), "xx", f"s{i % 4}") for i in range(240)]
+    rows.append((9000, capitals(), "en", "s1"))
+    got = {r.doc_id: r.kept for r in judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert [k for k, kept in got.items() if not kept] == [9000]
