@@ -45,10 +45,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with a check that they decode to its text: (doc_id, ids, n_tokens, exact)."""
     ranks = bpe.read_ranks()
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
-    return (decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("bytes", 256).alias("decoded"))
-            .join(digests, "doc_id").select("doc_id", "ids", "n_tokens", (F.col("decoded") == F.col("digest")).alias("exact")))
+    decoded = bpe.decode(bpe.encode(docs, ranks, digests=True), ranks)
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                          (F.sha2("bytes", 256) == F.col("text_sha256")).alias("exact"))
 
 
 STAGES = [

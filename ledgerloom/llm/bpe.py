@@ -19,6 +19,7 @@ import os
 from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -101,11 +102,11 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, offsets: bool = False, digests: bool = False) -> DataFrame:
     """(doc_id, ids) for documents (doc_id, text), without special tokens.
 
     With ``offsets`` also ``ends``: each token's end as a byte position in the
-    UTF-8 text.  NULL and empty texts give empty lists; every input row gives
+    UTF-8 text; with ``digests`` also ``text_sha256``.  NULL and empty texts give empty lists; every input row gives
     one output row; other columns are ignored.
     """
 
@@ -117,14 +118,17 @@ def encode(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
         if offsets:
             columns["ends"] = pa.ListArray.from_arrays(
                 at, np.concatenate([np.cumsum(code.lengths[i], dtype=np.int32) for i in ids]))
+        if digests:
+            columns["text_sha256"] = pa.array([sha256((t or "").encode()).hexdigest() for t in block["text"].to_pylist()])
         return columns
 
     return map_blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run,
-                      "doc_id long, ids array<int>" + ", ends array<int>" * offsets)
+                      "doc_id long, ids array<int>" + ", ends array<int>" * offsets + ", text_sha256 string" * digests)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """(doc_id, ids, bytes): the UTF-8 bytes that the ids stand for; NULL ids give none."""
+    """(doc_id, ids, bytes): the UTF-8 bytes that the ids stand for; NULL ids give none.  ``text_sha256`` is kept if given."""
+    kept = ["doc_id", "ids", *[c for c in encoded.columns if c == "text_sha256"]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = coder(ranks)
@@ -133,9 +137,10 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
                 part = batch.slice(at, 256)
                 texts = [code.decode(i.values.to_numpy().tolist()) if i.is_valid else b"" for i in part["ids"]]
                 yield pa.RecordBatch.from_pydict(
-                    {"doc_id": part["doc_id"], "ids": part["ids"], "bytes": pa.array(texts, pa.binary())})
+                    {c: part[c] for c in kept} | {"bytes": pa.array(texts, pa.binary())})
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, bytes binary")
+    return encoded.select(*kept).mapInArrow(
+        run, "doc_id long, ids array<int>, " + "text_sha256 string, " * (len(kept) > 2) + "bytes binary")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,3 +28,9 @@ def test_stages(spark):
     assert one(contamination.contamination(left(3), tables["benchmark"]).where("NOT contaminated")) == ids[4]
     tokens = corpus_pipeline.tokenize(spark, docs, folder).collect()
     assert {t.doc_id for t in tokens} == ids[4] and all(t.exact and t.n_tokens == len(t.ids) for t in tokens)
+
+
+def test_tokens_of_repeated_and_missing_ids(spark):
+    docs = spark.createDataFrame([(1, "a bé"), (1, "a bé"), (1, "other"), (None, "c"), (2, None)], "doc_id long, text string")
+    tokens = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert sorted(str(t.doc_id) for t in tokens) == ["1", "1", "1", "2", "None"] and all(t.exact for t in tokens)
