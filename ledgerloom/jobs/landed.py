@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.jobs.streams import new_deployment
 from ledgerloom.operators.records import decode_json, encode_json, parse_csv_text
 from ledgerloom.schemas import APPLICATION_SCHEMA, SSV_FIELDS
-from ledgerloom.session import run_database, scratch_dir, use_utc
+from ledgerloom.session import run_database, use_utc
 from ledgerloom.sinks.tables import save_new
 from ledgerloom.sources.tables import read_landed_table, read_parquet_table
-from ledgerloom.streaming.sinks import Deployment, land, run_to_end, start, trigger_options
+from ledgerloom.streaming.sinks import Deployment, land, trigger_options, write_topic
 from ledgerloom.streaming.sources import read_feed, read_landed_lines
 
 LINES = "app_file_lines.parquet"
@@ -76,36 +76,47 @@ def text_file_to_new_table(spark: SparkSession, folder: str, table: str | None =
     return spark.table(name)
 
 
-def _publish(spark: SparkSession, folder: str, purpose: str) -> tuple[str, DataFrame]:
-    """Publish each landed CSV row to a file-backed topic as (key, JSON value), with a checkpoint."""
+def _publish(spark: SparkSession, folder: str, to: Deployment) -> DataFrame | StreamingQuery:
+    """Publish each landed CSV row to a file-backed topic, the folder ``to.target``, as (key, JSON value)."""
     messages = encode_json(csv_rows(landed_lines(spark, folder)), "cca_app_num")
     envelope = messages.select(
         F.lit(RELAY_TOPIC).alias("topic"), F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"), F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"), F.current_timestamp().alias("timestamp"))
-    base = scratch_dir(spark, purpose)
-    topic = f"{base}/topic"
-    q = start(envelope.writeStream.format("parquet").option("path", topic), None, f"{base}/publish-checkpoint",
-              trigger_options(available_now=True))
-    run_to_end(q)
-    return base, envelope
-
-
-def csv_publish_keyed_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each landed CSV row as a message keyed by application number, valued by the row as JSON."""
-    base, envelope = _publish(spark, folder, "publish")
-    published = spark.read.schema(envelope.schema).parquet(f"{base}/topic")
+    return land(envelope.writeStream.format("parquet").option("path", to.target), to,
+                lambda: spark.read.schema(envelope.schema).parquet(to.target))
+
+
+def csv_publish_keyed_json(spark: SparkSession, folder: str, deployment: Deployment | None = None,
+                           servers: str | None = None) -> DataFrame | StreamingQuery:
+    """Each landed CSV row as a message keyed by application number, valued by the row as JSON.
+
+    Files published before under the deployment's checkpoint are not published
+    again.  With ``servers`` the deployment's target is a topic of that broker,
+    and the running query is returned.
+    """
+    to = deployment or new_deployment(spark, "publish")
+    if servers is not None:
+        return write_topic(encode_json(csv_rows(landed_lines(spark, folder)), "cca_app_num"), servers, to.target,
+                           to.checkpoint, trigger_options(to.interval, not to.keep_running))
+    published = _publish(spark, folder, to)
+    if to.keep_running:
+        return published
     return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-def json_relay(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish landed CSV rows as keyed JSON, consume them again and decode the 41 fields."""
-    base, _ = _publish(spark, folder, "relay")
-    consumed = decode_json(read_feed(spark, f"{base}/topic"), APPLICATION_SCHEMA, keep=["timestamp"])
-    q = start(consumed.writeStream.format("parquet").option("path", f"{base}/consumed"), None,
-              f"{base}/consume-checkpoint", trigger_options(available_now=True))
-    run_to_end(q)
-    return spark.read.schema(consumed.schema).parquet(f"{base}/consumed")
+def json_relay(spark: SparkSession, folder: str, deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
+    """Publish landed CSV rows as keyed JSON, consume them again and decode the 41 fields.
+
+    Both halves keep their own progress: the messages lie in
+    ``<target>-topic``, with the checkpoint ``<checkpoint>-topic``.
+    """
+    to = deployment or new_deployment(spark, "relay")
+    topic = f"{to.target}-topic"
+    _publish(spark, folder, Deployment(topic, f"{to.checkpoint}-topic"))
+    consumed = decode_json(read_feed(spark, topic), APPLICATION_SCHEMA, keep=["timestamp"])
+    return land(consumed.writeStream.format("parquet").option("path", to.target), to,
+                lambda: spark.read.schema(consumed.schema).parquet(to.target))
 
 
 # Reference SQL (DuckDB) where the parse is stated exactly.

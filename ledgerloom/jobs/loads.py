@@ -20,11 +20,12 @@ from ledgerloom.jobs.snapshots import FACT_FULL_BUILD_SQL, fact_sql
 from ledgerloom.operators.enrich import bounded_broadcast
 from ledgerloom.operators.versions import latest_per_key
 from ledgerloom.operators.incremental import (
-    affected_partitions, committed_between, high_water_mark, ledger_bounds, next_load_bounds, rows_in_partitions,
+    affected_partitions, committed_between, high_water_mark, last_load_bound, ledger_bounds, next_load_bounds,
+    rows_in_partitions,
 )
 from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
 from ledgerloom.plans.fact import build_fact, changed_rows, latest_base
-from ledgerloom.plans.refresh import ensure_fact, refresh, refresh_rows, run_time
+from ledgerloom.plans.refresh import ensure_fact, refresh, refresh_late_details, refresh_rows, run_time
 from ledgerloom.session import freeze, run_database, scratch_dir, use_utc
 from ledgerloom.sinks.tables import drop_table, overwrite_partitions
 from ledgerloom.sources.tables import read_parquet_table, read_tables
@@ -98,6 +99,24 @@ def fact_incremental_refresh(spark: SparkSession, folder: str, now: dt.datetime
     return spark.table(fact)
 
 
+def late_detail_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the hours of applications whose decision, fraud detail or scorecard arrived since the last load.
+
+    Returns the decided applications of the rebuilt hours with the values that
+    such a row can change, and whether one did arrive for them.
+    """
+    use_utc(spark)
+    tables, fact, ledger = _run_tables(spark, folder, "details")
+    changed = refresh_late_details(spark, CREDIT_FACT, tables, fact, last_load_bound(spark.table(ledger)))
+    # A code listed twice repeats fact rows; the default partition holds the empty hour key.
+    rows = spark.table(fact).select(
+        "cca_app_num", F.coalesce("app_ts_dt_hr", F.lit("")).alias("app_ts_dt_hr"),
+        "ccd_status", "blended_score_app", "final_score").distinct()
+    return (rows.join(changed.withColumn("changed", F.lit(True)), "cca_app_num", "left")
+            .select("cca_app_num", "app_ts_dt_hr", F.coalesce("changed", F.lit(False)).alias("changed"),
+                    "ccd_status", "blended_score_app", "final_score"))
+
+
 def load_ledger_record(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     """Refresh, then return the ledger: past rows unchanged plus ``(lo, hi, now)`` when ``hi`` is after ``lo``."""
     use_utc(spark)
@@ -252,6 +271,19 @@ FACT_INCREMENTAL_REFRESH_SQL = (f"SELECT * REPLACE (nullif(app_ts_dt_hr, '') AS
 FACT_TRIAL_BUILD_SQL = (f"SELECT app_ts_dt_hr, count(*) AS rows FROM ({fact_sql(CHANGED_PARTITION_ROWS_SQL)}) "
                         "GROUP BY app_ts_dt_hr")
 
+LATE_DETAIL_REFRESH_SQL = f"""
+WITH changed AS ({" UNION ".join(
+    f"SELECT {key} AS k FROM {table} WHERE {_LO} IS NULL OR {q.commit_time('file_commit_timestamp')} > {_LO}"
+    for table, key in (("credit_decision", "ccd_app_num"), ("credit_app_fraud_dtl", "app_num"), ("scorecard", "app_num")))}),
+     f AS ({FACT_FULL_BUILD_SQL})
+SELECT DISTINCT cca_app_num, app_ts_dt_hr, cca_app_num IN (SELECT k FROM changed) AS changed,
+       ccd_status, blended_score_app, final_score
+FROM f WHERE app_ts_dt_hr IN (
+  SELECT {q.hour_key('cca_timestamp')} FROM
+    ({q.latest("credit_application", "cca_app_num", q.APPLICATION_ORDER, [], where=q.hour_key("cca_timestamp") + " IS NOT NULL")})
+  WHERE cca_app_num IN (SELECT k FROM changed))
+"""
+
 INCREMENTAL_VS_FULL_DIFF_SQL = f"""
 WITH inc AS (SELECT DISTINCT cca_app_num, app_ts_dt_hr FROM ({fact_sql(CHANGED_PARTITION_ROWS_SQL)})),
      hours AS ({AFFECTED_HOUR_PARTITIONS_SQL}),

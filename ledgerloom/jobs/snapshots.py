@@ -62,9 +62,9 @@ def current_decision_per_application(spark: SparkSession, folder: str) -> DataFr
     use_utc(spark)
     t = read_tables(spark, folder, ["credit_application", "credit_decision", "cca_status"])
     apps = t["credit_application"].where(hour_key("cca_timestamp").isNotNull())
-    apps = APPLICATION_LOG.latest(apps).select("cca_app_num", "cca_status", "cca_timestamp")
-    dec = DECISION_LOG.latest(t["credit_decision"]).select("ccd_app_num", "ccd_seq_num", "ccd_status",
-                                                            "ccd_reason", "ccd_timestamp")
+    apps = APPLICATION_LOG.latest(apps, ["cca_app_num", "cca_status", "cca_timestamp"])
+    dec = DECISION_LOG.latest(t["credit_decision"],
+                              ["ccd_app_num", "ccd_seq_num", "ccd_status", "ccd_reason", "ccd_timestamp"])
     out = apps.join(dec, F.col("cca_app_num") == F.col("ccd_app_num"), "inner")
     out = lookup(out, t["cca_status"], "cca_status", "cca_status", ["cca_status_desc"])
     return out.select(
@@ -107,7 +107,7 @@ LATEST_SCORECARD_SQL = q.latest("scorecard", "app_num", q.SCORECARD_ORDER, SCORE
 CURRENT_DECISION_SQL = f"""
 WITH a AS ({q.latest("credit_application", "cca_app_num", q.APPLICATION_ORDER, [],
                      where=q.hour_key("cca_timestamp") + " IS NOT NULL")}),
-     d AS ({LATEST_DECISION_SQL})
+     d AS ({q.latest("credit_decision", "ccd_app_num", q.DECISION_ORDER, ["ccd_reason"])})
 SELECT a.cca_app_num, a.cca_status, s.cca_status_desc, {q.hour_key("a.cca_timestamp")} AS app_ts_dt_hr,
        {q.business_time("a.cca_timestamp")} AS cca_timestamp, d.ccd_seq_num, d.ccd_status, d.ccd_reason,
        {q.business_time("d.ccd_timestamp")} AS ccd_timestamp

@@ -40,16 +40,16 @@ def columns(names) -> str:
     return ", ".join(f'"{n}"' for n in names)
 
 
-APPLICATION_ORDER = desc(business_time("row_updated"), commit_time("file_commit_timestamp")) + ", " + asc(
-    "ing_primary_key")
+APPLICATION_ORDER = desc(business_time("row_updated"), commit_time("file_commit_timestamp"), "ing_primary_key")
 
 DECISION_ORDER = desc("ccd_seq_num", business_time("ccd_timestamp"), business_time("row_created"),
-                      business_time("row_updated"), commit_time("file_commit_timestamp"))
+                      business_time("row_updated"), commit_time("file_commit_timestamp"), "ccd_status")
 
-FRAUD_ORDER = desc(business_time("row_created"), business_time("row_updated"), commit_time("file_commit_timestamp"))
+FRAUD_ORDER = desc(business_time("row_created"), business_time("row_updated"), commit_time("file_commit_timestamp"),
+                   "blended_score_app")
 
 SCORECARD_ORDER = desc(business_time("coalesce(update_timestamp, row_updated)"),
-                       commit_time("file_commit_timestamp"))
+                       commit_time("file_commit_timestamp"), "final_score")
 
 
 def latest(table: str, key: str, order: str, tiebreak_columns, where: str = "TRUE") -> str:

@@ -28,8 +28,8 @@ from ledgerloom.plans.credit import APPLICATION_LOG
 from ledgerloom.plans.fact import ChangeLog
 from ledgerloom.schemas import APPLICATION_FIELDS, APPLICATION_SCHEMA, SHORT_APPLICATION_FIELDS
 from ledgerloom.session import run_database, scratch_dir, use_utc
-from ledgerloom.sinks.tables import overwrite_partitions, replace_table, table_exists
-from ledgerloom.sources.tables import read_landed_table, read_parquet_table
+from ledgerloom.sinks.tables import drop_table, overwrite_partitions, replace_table, table_exists
+from ledgerloom.sources.tables import path_exists, read_landed_table, read_parquet_table
 from ledgerloom.streaming.merge import BUCKET, ensure_snapshot, merge_latest
 from ledgerloom.streaming.monitors import (
     hourly_counts_report, late_flag_batches, late_flags, message_window_counts, write_count_log,
@@ -232,7 +232,12 @@ def short_message_quarantine(spark: SparkSession, folder: str, source: DataFrame
 
 def _strict_ingest(spark: SparkSession, stream: DataFrame, sep: str, interval: str, write,
                    to: Deployment) -> DataFrame | StreamingQuery:
-    """Strictly parse messages; ``write`` lands good rows, NULL or short records go to ``<target>_quarantine``."""
+    """Strictly parse messages; ``write`` lands good rows, NULL or short records go to ``<target>_quarantine``.
+
+    A target that is there before the first start is dropped.
+    """
+    if not path_exists(spark, to.checkpoint):
+        drop_table(spark, to.target)
     stream = stream.withColumn("value", F.col("value").cast("string"))
     trim = ["cca_bill_city"] if sep == "|" else []
 
@@ -344,36 +349,38 @@ def stream_start_latest(spark: SparkSession, feed: str, land_new: Callable[[], N
 
 # Reference SQL (DuckDB) of the drained results (the whole feed as one run).
 
-def _split_fields_sql(value: str, names, sep: str, trim=()) -> str:
+def split_fields_sql(value: str, names, sep: str, trim=(), empty: str | None = None) -> str:
+    """The fields of a split as SQL; trimmed ones that are empty become ``empty``."""
     parts = []
     for i, n in enumerate(names):
         c = f"string_split({value}, '{sep}')[{i + 1}]"
         if n in trim:
-            c = f"nullif(regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '')"
+            c = f"regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+            c = f"nullif({c}, '')" if empty is None else c
         parts.append(f"{c} AS {n}")
     return ", ".join(parts)
 
 
-def _field_count_sql(value: str, sep_regex: str) -> str:
+def field_count_sql(value: str, sep_regex: str) -> str:
     stripped = f"regexp_replace({value}, '(?:{sep_regex})+$', '')"
     return (f"CASE WHEN {value} IS NULL THEN NULL WHEN {stripped} = '' THEN 0 "
             f"ELSE len(string_split({stripped}, '{sep_regex.replace(chr(92), '')}')) END")
 
 
-def _json_fields_sql(value: str) -> str:
+def json_fields_sql(value: str) -> str:
     obj = (f"(CASE WHEN json_valid({value}) THEN CASE WHEN json_type(CAST({value} AS JSON)) = 'OBJECT' "
            f"THEN CAST({value} AS JSON) END END)")
     return ", ".join(f"json_extract_string({obj}, '$.\"{n}\"') AS {n}" for n in APPLICATION_FIELDS)
 
 
-WIDE_FIELDS_SQL = (f"SELECT {_split_fields_sql('decode(value)', APPLICATION_FIELDS, ',')} "
+WIDE_FIELDS_SQL = (f"SELECT {split_fields_sql('decode(value)', APPLICATION_FIELDS, ',')} "
                    f"FROM app_messages WHERE topic = '{WIDE_TOPIC}'")
 
 TOPIC_PATTERN_INGEST_SQL = ("SELECT decode(key) AS key, decode(value) AS value, topic, \"partition\", \"offset\", "
                             "timezone('UTC', timestamp) AS timestamp FROM app_messages "
                             "WHERE regexp_full_match(topic, 'cca\\.apps\\.comma[0-9]+')")
 
-JSON_TOPIC_TO_COLUMNS_SQL = (f"SELECT {_json_fields_sql('decode(value)')}, timezone('UTC', timestamp) AS timestamp "
+JSON_TOPIC_TO_COLUMNS_SQL = (f"SELECT {json_fields_sql('decode(value)')}, timezone('UTC', timestamp) AS timestamp "
                              f"FROM app_messages WHERE topic = '{JSON_TOPIC}'")
 
 MESSAGE_DEDUP_SQL = """
@@ -390,19 +397,19 @@ WHERE m.topic = '{WIDE_TOPIC}'
 
 SHORT_MESSAGE_QUARANTINE_SQL = " UNION ALL ".join(
     f"SELECT * FROM (SELECT topic, \"partition\", \"offset\", decode(value) AS value, "
-    f"{_field_count_sql('decode(value)', rx)}::INTEGER AS fields FROM app_messages WHERE topic = '{t}') "
+    f"{field_count_sql('decode(value)', rx)}::INTEGER AS fields FROM app_messages WHERE topic = '{t}') "
     f"WHERE fields IS NULL OR fields < 22"
     for t, rx in ((SHORT_TOPIC, ","), (PIPE_TOPIC, "\\|")))
 
 COMMA_STREAM_REPLACE_TABLE_SQL = (
-    f"SELECT {_split_fields_sql('v', SHORT_APPLICATION_FIELDS, ',')} FROM "
+    f"SELECT {split_fields_sql('v', SHORT_APPLICATION_FIELDS, ',')} FROM "
     f"(SELECT decode(value) AS v FROM app_messages WHERE topic = '{SHORT_TOPIC}') "
-    f"WHERE {_field_count_sql('v', ',')} >= 22")
+    f"WHERE {field_count_sql('v', ',')} >= 22")
 
 PIPE_STREAM_TO_CITY_PARTITIONS_SQL = (
-    f"SELECT {_split_fields_sql('v', SHORT_APPLICATION_FIELDS, '|', trim=['cca_bill_city'])} FROM "
+    f"SELECT {split_fields_sql('v', SHORT_APPLICATION_FIELDS, '|', trim=['cca_bill_city'])} FROM "
     f"(SELECT decode(value) AS v FROM app_messages WHERE topic = '{PIPE_TOPIC}') "
-    f"WHERE {_field_count_sql('v', '\\|')} >= 22")
+    f"WHERE {field_count_sql('v', '\\|')} >= 22")
 
 HOURLY_MESSAGE_COUNTS_SQL = """
 SELECT topic, date_trunc('hour', timezone('UTC', timestamp)) AS window_start, count(*) AS deliveries,
@@ -421,9 +428,9 @@ FROM p WHERE epoch(before) - epoch(timestamp) > 3600
 
 
 def _snapshot_sql() -> str:
-    versions = (f"SELECT {_split_fields_sql('decode(value)', APPLICATION_FIELDS, ',')} FROM app_messages "
+    versions = (f"SELECT {split_fields_sql('decode(value)', APPLICATION_FIELDS, ',')} FROM app_messages "
                 f"WHERE topic = '{WIDE_TOPIC}' UNION ALL "
-                f"SELECT {_json_fields_sql('decode(value)')} FROM app_messages WHERE topic = '{JSON_TOPIC}'")
+                f"SELECT {json_fields_sql('decode(value)')} FROM app_messages WHERE topic = '{JSON_TOPIC}'")
     order = q.desc(q.business_time("row_updated"), q.commit_time("file_commit_timestamp"))
     return (f"WITH v AS (SELECT * FROM ({versions}) WHERE cca_app_num IS NOT NULL) "
             + q.latest("v", "cca_app_num", order, APPLICATION_FIELDS))

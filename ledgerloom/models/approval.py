@@ -60,7 +60,7 @@ def current_attributes(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFra
 
 def labelled_numbers(decisions: DataFrame) -> DataFrame:
     """Current decision per number: label 1 for exactly 'APPR', 0 for exactly 'DECL', others NULL."""
-    current = DECISION_LOG.latest(decisions)
+    current = DECISION_LOG.latest(decisions, ["ccd_app_num", "ccd_status"])
     label = F.when(F.col("ccd_status") == "APPR", 1).when(F.col("ccd_status") == "DECL", 0)
     return current.select(F.col("ccd_app_num").alias("app_num"), "ccd_status", label.cast("int").alias("label"))
 

@@ -60,11 +60,15 @@ def ledger_bounds(ledger: DataFrame) -> DataFrame:
             .select(F.col("file_commit_ts_max").alias("file_commit_ts")))
 
 
+def last_load_bound(ledger: DataFrame) -> dt.datetime | None:
+    """The greatest commit time (UTC) that a recorded load covers; None if none is recorded."""
+    return single_time(ledger_bounds(ledger).agg(F.max("file_commit_ts")))
+
+
 def next_load_bounds(ledger: DataFrame, log: DataFrame, commit: str) -> tuple[dt.datetime | None, dt.datetime | None]:
     """Freeze the range of the next load: (latest ledger bound, newest commit).
 
     Both are single aggregates; only this one row reaches the driver, so that
     every later step of a run sees the same bounds, in UTC.
     """
-    return single_time(ledger_bounds(ledger).agg(F.max("file_commit_ts"))), single_time(high_water_mark(log, commit))
-
+    return last_load_bound(ledger), single_time(high_water_mark(log, commit))

@@ -94,16 +94,21 @@ def encode_json(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
 
 
+def json_object(value: Column, schema: T.StructType) -> Column:
+    """The members of a JSON object under ``schema``, as a struct; NULL unless the text is one valid object."""
+    # As the only element of an array, a value with anything after its object is invalid too.
+    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+
+
 def decode_json(df: DataFrame, schema: T.StructType, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Parse a JSON object under ``schema`` and flatten it; invalid JSON gives NULL fields.
 
     Member names match exactly (case matters); members not in the schema are
     ignored.
     """
-    # As the only element of an array, a value with anything after its object is invalid too.
-    found = F.from_json(F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]")), T.ArrayType(schema),
-                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    data = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    data = json_object(F.col(value).cast("string"), schema)
     return df.select(*[data[f.name].alias(f.name) for f in schema.fields], *keep)
 
 

@@ -9,6 +9,9 @@ Change logs and their version order (every key descending, NULLs last):
 * ``scorecard`` by ``app_num``: business update time falling back to row
   updated only when NULL (the fallback happens before parsing), then commit.
 
+Versions that tie on all of these resolve to the greatest ingest key, decision
+status, blended score or final score.
+
 Applications need a decision; fraud details, scorecards and lookups are optional.
 The fact is stored as ORC with Snappy, partitioned by ``app_ts_dt_hr``.
 """
@@ -23,24 +26,27 @@ from ledgerloom.plans.fact import Child, ChangeLog, FactSpec, Lookup, SortKey
 APPLICATION_LOG = ChangeLog(
     "credit_application", "cca_app_num",
     (SortKey(("row_updated",), "business"), SortKey(("file_commit_timestamp",), "commit")),
-    tiebreak=("ing_primary_key",),
+    prefer=("ing_primary_key",), tiebreak=("ing_primary_key",),
 )
 
 DECISION_LOG = ChangeLog(
     "credit_decision", "ccd_app_num",
     (SortKey(("ccd_seq_num",)), SortKey(("ccd_timestamp",), "business"), SortKey(("row_created",), "business"),
      SortKey(("row_updated",), "business"), SortKey(("file_commit_timestamp",), "commit")),
+    prefer=("ccd_status",),
 )
 
 FRAUD_LOG = ChangeLog(
     "credit_app_fraud_dtl", "app_num",
     (SortKey(("row_created",), "business"), SortKey(("row_updated",), "business"),
      SortKey(("file_commit_timestamp",), "commit")),
+    prefer=("blended_score_app",),
 )
 
 SCORECARD_LOG = ChangeLog(
     "scorecard", "app_num",
     (SortKey(("update_timestamp", "row_updated"), "business"), SortKey(("file_commit_timestamp",), "commit")),
+    prefer=("final_score",),
 )
 
 STATUS_LOOKUP = Lookup("cca_status", "cca_status", "cca_status", ("cca_status_desc",))

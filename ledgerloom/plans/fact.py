@@ -56,12 +56,19 @@ class ChangeLog:
     table: str
     key: str
     order: tuple[SortKey, ...]
-    # Columns that make tied versions resolve reproducibly (copies share them).
+    # Of versions that tie on the whole order, the one with the greatest of these values wins.
+    prefer: tuple[str, ...] = ()
+    # Columns that make the remaining ties resolve reproducibly (copies share them).
     tiebreak: tuple[str, ...] = ()
 
-    def latest(self, df: DataFrame) -> DataFrame:
+    def latest(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The latest version per key; with ``columns`` only those are returned, and no others are read than they need."""
+        if columns is not None:
+            needed = {self.key, *self.prefer, *self.tiebreak, *columns, *(c for k in self.order for c in k.columns)}
+            df = df.select(*[c for c in df.columns if c in needed])
         tiebreak = self.tiebreak or tuple(df.columns)
-        return latest_per_key(df, [self.key], [k.expr() for k in self.order], tiebreak)
+        found = latest_per_key(df, [self.key], [*[k.expr() for k in self.order], *self.prefer], tiebreak)
+        return found if columns is None else found.select(*columns)
 
 
 @dataclass(frozen=True)
@@ -120,6 +127,26 @@ def changed_rows(spec: FactSpec, base: DataFrame, lo: dt.datetime | None, hi: dt
     return spec.base.latest(candidates)
 
 
+def current_rows(spec: FactSpec, base: DataFrame, partitions: DataFrame, places: DataFrame) -> DataFrame:
+    """The base versions that a full build puts into ``partitions``.
+
+    ``places`` holds each key's partition in a full build.  A key counts only
+    if that is one of ``partitions``; its latest version there is then its
+    latest anywhere, so no other partition is read whole.
+    """
+    column = spec.partition_column
+    here = rows_in_partitions(places, F.col(column), partitions, column).select(spec.base.key)
+    rows = rows_in_partitions(base, spec.partition_key(), partitions, column)
+    return spec.base.latest(rows).join(here, spec.base.key, "left_semi")
+
+
+def current_places(spec: FactSpec, base: DataFrame) -> DataFrame:
+    """The partition of every key in a full build: (key, partition column), read from few columns of the log."""
+    rows = base.where(spec.partition_key().isNotNull())
+    return spec.base.latest(rows, [spec.base.key, spec.partition_source]).select(
+        spec.base.key, spec.partition_key().alias(spec.partition_column))
+
+
 def build_fact(spec: FactSpec, tables: Mapping[str, DataFrame], base_rows: DataFrame | None = None) -> DataFrame:
     """Build the fact rows.
 

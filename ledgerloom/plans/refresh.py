@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import as_utc, parse_commit_time, single_time
-from ledgerloom.operators.incremental import next_load_bounds
-from ledgerloom.plans.fact import FactSpec, build_fact, changed_rows
+from ledgerloom.operators.incremental import affected_partitions, committed_between, next_load_bounds
+from ledgerloom.plans.fact import FactSpec, build_fact, changed_rows, current_places, current_rows
 from ledgerloom.schemas import LEDGER_SCHEMA
 from ledgerloom.session import freeze
 from ledgerloom.sinks.tables import append, ensure_table, overwrite_partitions
@@ -87,3 +87,35 @@ def refresh(spark: SparkSession, spec: FactSpec, tables: Mapping[str, DataFrame]
     low = lo if lo is not None else single_time(base.agg(F.min(parse_commit_time(spec.commit))))
     record_load(spark, ledger, low, hi, now)
     return RefreshResult(lo, hi, True)
+
+
+def keys_with_late_details(spec: FactSpec, tables: Mapping[str, DataFrame], lo: dt.datetime | None) -> DataFrame:
+    """Distinct base keys that a child log has a row for that was committed after ``lo`` (any row if None)."""
+    keys = None
+    for child in spec.children:
+        rows = tables[child.log.table]
+        late = rows if lo is None else committed_between(rows, spec.commit, lo, None)
+        late = late.select(F.col(child.log.key).alias(spec.base.key)).distinct()
+        keys = late if keys is None else keys.unionByName(late)
+    return keys.distinct()
+
+
+def refresh_late_details(spark: SparkSession, spec: FactSpec, tables: Mapping[str, DataFrame], fact: str,
+                         lo: dt.datetime | None) -> DataFrame:
+    """Rebuild the hours whose keys have child rows committed after ``lo``; return those keys.
+
+    The regular refresh follows the base log only, so a decision or score that
+    arrives later stays out of the fact until its application changes.  Here
+    the late child rows lead to their keys, the keys to the partitions that a
+    full build puts them in, and those partitions are overwritten with what a
+    full build holds there.  The ledger records base commits and stays as it is.
+    """
+    ensure_fact(spark, spec, fact)
+    base = tables[spec.base.table]
+    changed = freeze(keys_with_late_details(spec, tables, lo))
+    places = freeze(current_places(spec, base))
+    hours = freeze(affected_partitions(places.join(changed, spec.base.key, "left_semi"),
+                                       F.col(spec.partition_column), spec.partition_column))
+    rows = build_fact(spec, tables, freeze(current_rows(spec, base, hours, places)))
+    overwrite_partitions(rows, fact, [spec.partition_column])
+    return changed

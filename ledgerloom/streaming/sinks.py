@@ -84,6 +84,11 @@ def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str,
     return start(writer, None, checkpoint, trigger)
 
 
+def publish_rows(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish a batch of (key, value) messages to a topic (needs the Kafka connector)."""
+    messages.select("key", "value").write.format("kafka").options(**topic_sink_options(servers, topic)).save()
+
+
 def write_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
                 name: str | None = None) -> StreamingQuery:
     """Append a stream to files without loss."""

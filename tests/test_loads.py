@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows, duckdb_result
 from ledgerloom.jobs import loads as L
 from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
-from ledgerloom.plans.refresh import refresh
+from ledgerloom.plans.refresh import refresh, refresh_late_details
 from ledgerloom.session import run_database
 from ledgerloom.sources.tables import read_tables
 
@@ -21,6 +21,7 @@ CASES = [
     (L.fact_trial_build, L.FACT_TRIAL_BUILD_SQL),
     (L.incremental_vs_full_diff, L.INCREMENTAL_VS_FULL_DIFF_SQL),
     (L.fact_partition_history, L.FACT_PARTITION_HISTORY_SQL),
+    (L.late_detail_refresh, L.LATE_DETAIL_REFRESH_SQL),
 ]
 
 NOW = dt.datetime(2024, 3, 20, 12, 0, 0)
@@ -108,3 +109,22 @@ def test_rerun_takes_in_versions_that_arrived_after_the_stop(spark, sf0001):
         assert spark.table(ledger).count() == 1
         facts[name] = sorted(map(str, spark.table(fact).select("app_ts_dt_hr", "cca_app_num").collect()))
     assert facts["stopped"] == facts["clean"]
+
+
+def test_hours_with_late_details_equal_a_full_build(spark, sf0001):
+    from ledgerloom.jobs.snapshots import fact_full_build
+
+    tables = read_tables(spark, sf0001, FACT_SOURCES)
+    fact = f"`{run_database(spark, 'details')}`.fact"
+    lo = dt.datetime(2024, 3, 15)
+    # The fact starts without the details that were committed later; untouched hours keep those rows.
+    late = "coalesce(try_to_timestamp(file_commit_timestamp, 'yyyyMMddHHmmss') > '2024-03-15', false)"
+    early = {t: df.where(f"NOT {late}") if t in ("credit_decision", "scorecard") else df for t, df in tables.items()}
+    assert refresh(spark, CREDIT_FACT, early, fact, fact + "_ledger", NOW).ran
+    refresh_late_details(spark, CREDIT_FACT, tables, fact, lo)
+    full = fact_full_build(spark, sf0001)
+    # The table's default partition holds the empty hour key.
+    full = full.selectExpr("* EXCEPT (app_ts_dt_hr)", "nullif(app_ts_dt_hr, '') AS app_ts_dt_hr")
+    stored = spark.table(fact).select(*full.columns)
+    assert stored.count() == full.count() > 0
+    assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
