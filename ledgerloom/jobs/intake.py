@@ -14,6 +14,7 @@ from ledgerloom.jobs.streams import (
     split_fields_sql,
 )
 from ledgerloom.operators.incremental import affected_partitions, rows_in_partitions
+from ledgerloom.operators.ranges import merge_ranges
 from ledgerloom.operators.records import field_count, json_object
 from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
 from ledgerloom.plans.fact import build_fact
@@ -22,7 +23,7 @@ from ledgerloom.schemas import APPLICATION_FIELDS, APPLICATION_SCHEMA, SHORT_APP
 from ledgerloom.session import freeze, run_database, scratch_dir, use_utc
 from ledgerloom.sinks.tables import append, ensure_table, overwrite_partitions, table_exists
 from ledgerloom.sources.tables import read_landed_table, read_parquet_table, read_tables
-from ledgerloom.streaming.delivered import merge_ranges, new_messages, offset_ranges, ranges_before, save_ranges
+from ledgerloom.streaming.delivered import new_messages, offset_ranges, ranges_before, save_ranges
 from ledgerloom.streaming.sinks import BATCH_ID, Deployment, append_batch, land
 from ledgerloom.streaming.sources import read_feed, select_topics, stage_feed
 
@@ -86,7 +87,8 @@ def application_intake_stream(spark: SparkSession, folder: str, cap: int | None
         append_batch(records.where(F.col("fault").isNotNull()).select(*PLACE, "value", "fault"),
                      f"{to.target}_quarantine", batch_id)
         # Written last: until then, a retry of this micro-batch sees its messages as new.
-        save_ranges(merge_ranges(before.unionByName(offset_ranges(records))), delivered, batch_id)
+        ranges = merge_ranges(before.unionByName(offset_ranges(records)), ["topic", "partition"], "first", "last", apart=1)
+        save_ranges(ranges, delivered, batch_id)
         records.unpersist()
 
     def landed() -> DataFrame:

@@ -15,28 +15,18 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.enrich import bounded_broadcast
 
 RANGES_SCHEMA = "topic string, `partition` int, first bigint, last bigint"
-_PLACE = ["topic", "partition"]
+PLACE = ["topic", "partition"]
 #: Offsets are first joined into ranges within blocks of this size, so that a busy partition is not one task.
 BLOCK = 1_000_000
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
     """The offsets of messages as ranges, each within a block of offsets."""
-    offsets = messages.select(*_PLACE, "offset").distinct().withColumn("block", F.floor(F.col("offset") / BLOCK))
+    offsets = messages.select(*PLACE, "offset").distinct().withColumn("block", F.floor(F.col("offset") / BLOCK))
     # Consecutive offsets keep the same distance to their row number.
-    run = F.col("offset") - F.row_number().over(Window.partitionBy(*_PLACE, "block").orderBy("offset"))
-    return (offsets.withColumn("run", run).groupBy(*_PLACE, "block", "run")
-            .agg(F.min("offset").alias("first"), F.max("offset").alias("last")).select(*_PLACE, "first", "last"))
-
-
-def merge_ranges(ranges: DataFrame) -> DataFrame:
-    """The same offsets in as few ranges as possible."""
-    order = Window.partitionBy(*_PLACE).orderBy("first", "last")
-    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")
-    return (ranges.withColumn("gap", gap).withColumn("group", F.sum("gap").over(order))
-            .groupBy(*_PLACE, "group").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .select(*_PLACE, "first", "last"))
+    run = F.col("offset") - F.row_number().over(Window.partitionBy(*PLACE, "block").orderBy("offset"))
+    return (offsets.withColumn("run", run).groupBy(*PLACE, "block", "run")
+            .agg(F.min("offset").alias("first"), F.max("offset").alias("last")).select(*PLACE, "first", "last"))
 
 
 def new_messages(batch: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -44,7 +34,7 @@ def new_messages(batch: DataFrame, ranges: DataFrame) -> DataFrame:
     known = bounded_broadcast(ranges.select(*[F.col(c).alias(f"known_{c}") for c in ranges.columns]))
     seen = ((F.col("topic") == F.col("known_topic")) & (F.col("partition") == F.col("known_partition"))
             & F.col("offset").between(F.col("known_first"), F.col("known_last")))
-    return batch.join(known, seen, "left_anti").dropDuplicates([*_PLACE, "offset"])
+    return batch.join(known, seen, "left_anti").dropDuplicates([*PLACE, "offset"])
 
 
 def ranges_before(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:

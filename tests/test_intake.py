@@ -9,9 +9,10 @@ from compare import assert_same_rows, data_dir
 from ledgerloom.jobs import intake as I
 from ledgerloom.jobs.landed import csv_publish_keyed_json, json_relay
 from ledgerloom.jobs.streams import JSON_TOPIC, PIPE_TOPIC, SHORT_TOPIC, WIDE_TOPIC, pipe_stream_to_city_partitions
+from ledgerloom.operators.ranges import merge_ranges
 from ledgerloom.session import run_database, scratch_dir
 from ledgerloom.sources.tables import read_parquet_table
-from ledgerloom.streaming.delivered import merge_ranges, new_messages, offset_ranges
+from ledgerloom.streaming.delivered import new_messages, offset_ranges
 from ledgerloom.streaming.sinks import Deployment
 from ledgerloom.streaming.sources import read_feed
 
@@ -80,7 +81,8 @@ def test_ranges_hold_exactly_the_delivered_offsets(spark):
         batch = spark.createDataFrame(sent, "topic string, partition int, offset long")
         assert {tuple(r) for r in new_messages(batch, ranges).collect()} == set(sent) - seen
         seen |= set(sent)
-        kept = [tuple(r) for r in merge_ranges(ranges.unionByName(offset_ranges(batch))).collect()]
+        merged = merge_ranges(ranges.unionByName(offset_ranges(batch)), ["topic", "partition"], "first", "last", apart=1)
+        kept = [tuple(r) for r in merged.collect()]
         assert sorted((t, p, o) for t, p, a, b in kept for o in range(a, b + 1)) == sorted(seen)
         assert not any((t, p, b + 1) in seen for t, p, _, b in kept)
         ranges = spark.createDataFrame(kept, ranges.schema)
