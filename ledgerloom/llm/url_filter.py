@@ -2,9 +2,11 @@
 
 Host names run words together.  A unigram model of the words on the pages and
 in their paths splits each host label into its likeliest words (Viterbi), and
-multinomial naive Bayes scores those words and the path's.  Its classes come
-from the hosts themselves: a host with an unwanted word in it is a bad example,
-any other a good one, so words that keep company with those count too.
+multinomial naive Bayes scores those words and the path's.  Its examples are
+labelled hosts; a host without a label is a bad example if it has an unwanted
+word in it, else a good one, so words that keep company with those count too.
+Both classes are smoothed by how frequent a word is overall: one that is too
+rare to tell speaks for neither.
 """
 
 from __future__ import annotations
@@ -24,11 +26,14 @@ from ledgerloom.sources.tables import read_parquet_table
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 #: Words that mark a host as a bad example.
-UNWANTED = {"ads", "bets", "casino", "pills", "porn", "spam", "viagra", "gambling", "warez", "track", "loans"}
-#: Longest word of the unigram model, in letters.
-MAX_WORD = 24
+UNWANTED = {"ads", "bets", "casino", "pills", "porn", "spam", "viagra", "gambling", "warez", "loans"}
+#: Host labels are no longer than this; what is longer is no host name and stays whole.
+MAX_LABEL = 63
+#: Weight of the overall word frequencies in each class, in words.
+SMOOTHING = 10.0
 #: What separates the words of a page: scripts, styles, comments, tags, character references and anything but letters.
-BETWEEN_WORDS = r"(?s)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>|&#?\w+;|[^\p{L}<&]+|[<&]"
+#: An unclosed script or comment reaches to the end, so nothing is read twice.
+BETWEEN_WORDS = r"(?s)<(script|style)\b(?:.*?</\1\s*>|.*)|<!--(?:.*?-->|.*)|<[^<>]*>|&#?\w+;|[^\p{L}<&]+|[<&]"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,10 +55,12 @@ def rule_columns(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 def segment(label: str, costs: dict[str, float], unknown: float) -> list[str]:
     """The likeliest words of a run-together label; unknown ones cost more per letter."""
+    if len(label) > MAX_LABEL:
+        return [label]
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(label) + 1):
         best.append(min((best[at][0] + costs.get(label[at:end], unknown + 3.0 * (end - at)), at)
-                        for at in range(max(0, end - MAX_WORD), end)))
+                        for at in range(end)))
     words, end = [], len(label)
     while end:
         words.append(label[best[end][1]:end])
@@ -68,7 +75,7 @@ def word_counts(pages: DataFrame, unwanted: list[str]) -> DataFrame:
         F.split(F.lower(F.coalesce("html", F.lit(""))), BETWEEN_WORDS),
         F.split(F.lower(F.concat_ws(" ", "path", spelled)), r"[^\p{L}]+"))).alias("word"))
     listed = pages.sparkSession.createDataFrame([(w,) for w in unwanted], "word string")
-    return (words.where((F.col("word") != "") & (F.length("word") <= MAX_WORD)).unionByName(listed)
+    return (words.where(F.col("word") != "").unionByName(listed)
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -84,8 +91,9 @@ def host_words(hosts: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
     parts = F.regexp_extract_all(F.regexp_extract("host", r"(?s)^(.*)\.", 1), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
 
     def pieces_of(part: Column) -> Column:
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.length(part)), lambda at: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(MAX_WORD), F.length(part) - at + 1)), lambda n: part.substr(at, n))))
+        every = F.flatten(F.transform(F.sequence(F.lit(1), F.length(part)), lambda at: F.transform(
+            F.sequence(F.lit(1), F.length(part) - at + 1), lambda n: part.substr(at, n))))
+        return F.when(F.length(part) <= MAX_LABEL, every).otherwise(F.array(part))
 
     pieces = hosts.select("host", F.explode(F.array_distinct(F.flatten(F.transform(parts, pieces_of)))).alias("word"))
     (pieces.groupBy("word").agg(F.count(F.lit(1)).alias("rows")).join(counts, "word")
@@ -103,9 +111,14 @@ def host_words(hosts: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
                       "host string, words array<string>", "host")
 
 
-def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, unwanted: set[str] | None = None) -> DataFrame:
+def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, unwanted: set[str] | None = None,
+          labelled: DataFrame | None = None) -> DataFrame:
     """Verdict on each page (page_id, url, html): (page_id, host, path, rule, verdict, score).
 
+    ``labelled`` (host, unwanted) names hosts known to be unwanted (true) or
+    not; of several labels true counts.  Only hosts without one are judged by the
+    words in ``unwanted``.
+
     The longest fitting rule decides; otherwise ``score``, the log odds of a
     page being unwanted, blocks above zero.  Pages without a host and without
     known words score below zero as long as most hosts are wanted.  Every row
@@ -121,9 +134,12 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, unw
     host_words(hosts, spark.read.parquet(f"{folder}/counts"), folder).join(hosts, "host").write.parquet(f"{folder}/words")
     words, total = spark.read.parquet(f"{folder}/words"), pages.count()
     bad = F.arrays_overlap("words", F.array(*map(F.lit, unwanted))) if unwanted else F.lit(False)
+    if labelled is not None:
+        known = labelled.where(F.col("host").isNotNull()).groupBy("host").agg(F.max("unwanted").alias("unwanted"))
+        words, bad = words.join(known, "host", "left"), F.coalesce("unwanted", bad)
     path_words = F.filter(F.split(F.lower("path"), r"[^\p{L}]+"), lambda w: w != "")
     # Pages of one host with the same path words are alike to the classifier.
-    kinds = (join_counted(pages.select("host", path_words.alias("path_words")), words.withColumn("bad", bad), "host", "n", total)
+    kinds = (join_counted(pages.select("host", path_words.alias("path_words")), words.select("host", "words", "n", bad.alias("bad")), "host", "n", total)
              .groupBy("host", "path_words").agg(F.count(F.lit(1)).alias("n"), F.first("bad").alias("bad"), F.first("words").alias("words")))
     kinds.write.parquet(f"{folder}/kinds")
     kinds = spark.read.parquet(f"{folder}/kinds")
@@ -131,9 +147,9 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, unw
     counts = seen.groupBy("word").agg(F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("bad_n"),
                                       F.sum(F.when(~F.col("bad"), F.col("n")).otherwise(0)).alias("good_n"),
                                       F.count(F.lit(1)).alias("rows"))
-    sums = counts.agg(F.sum("bad_n"), F.sum("good_n"), F.count(F.lit(1)), F.sum("rows")).first()
-    bad_sum, good_sum, size, rows = (x or 0 for x in sums)
-    odds = F.log((F.col("bad_n") + 1) / (F.col("good_n") + 1)) + math.log((good_sum + size + 1) / (bad_sum + size + 1))
+    bad_sum, good_sum, rows = (x or 0 for x in counts.agg(F.sum("bad_n"), F.sum("good_n"), F.sum("rows")).first())
+    overall = SMOOTHING * (F.col("bad_n") + F.col("good_n")) / float(max(bad_sum + good_sum, 1))
+    odds = F.log((F.col("bad_n") + overall) / (bad_sum + SMOOTHING)) - F.log((F.col("good_n") + overall) / (good_sum + SMOOTHING))
     classes = kinds.agg(F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)), F.sum("n")).first()
     prior = math.log(((classes[0] or 0) + 1) / ((classes[1] or 0) - (classes[0] or 0) + 1))
     scores = (join_counted(seen.select("host", "path_words", "word"), counts.select("word", "rows", odds.alias("odds")), "word", "rows", rows)

@@ -1,8 +1,13 @@
 """URL parts and rules against plain Python; host words by hand."""
 
+import math
 import re
+import time
+from collections import Counter
 
-from ledgerloom.llm.url_filter import RULES, host_words, judge, segment, word_counts
+import pytest
+
+from ledgerloom.llm.url_filter import RULES, SMOOTHING, host_words, judge, segment, word_counts
 
 
 def plain(url):
@@ -55,3 +60,50 @@ def test_words_come_from_page_text(spark, tmp_path):
     hosts = spark.createDataFrame([("www.mygarden.net",), ("gowarez.com",)], "host string")
     assert {r.host: r.words for r in host_words(hosts, counts, str(tmp_path)).collect()} == {
         "www.mygarden.net": ["www", "my", "garden"], "gowarez.com": ["go", "warez"]}
+
+
+def pages_of(spark, urls, html="<p>words of pages</p>"):
+    return spark.createDataFrame([(i, u, html) for i, u in enumerate(urls)], "page_id long, url string, html string")
+
+
+def test_nothing_is_blocked_without_bad_examples(spark):
+    hosts = [f"{a}{b}" for a in ("garden", "music", "quilt", "sound", "race") for b in ("track", "club", "zine", "lab", "fair")]
+    urls = [f"http://{h}.net/{h[:3]}/{i}" for i, h in enumerate(hosts * 2)]
+    assert judge(pages_of(spark, urls)).where("verdict = 'block'").isEmpty()
+
+
+def test_rare_words_speak_for_neither_side(spark):
+    urls = [f"http://garden-books.net/page/{i}" for i in range(300)] + ["http://cheap-pills.net/buy"] * 3
+    urls += [f"http://garden.net/{w}/{w[::-1]}" for w in ("zither", "quokka", "plinth")] + ["http://garden.net/buy"]
+    got = [r.verdict for r in judge(pages_of(spark, urls)).orderBy("page_id").collect()]
+    assert got == ["allow"] * 300 + ["block"] * 3 + ["allow"] * 4
+
+
+def test_scores_equal_naive_bayes_in_plain_python(spark):
+    urls = [f"http://{h}.net/{p}" for i, (h, p) in enumerate([("garden-books", "a/b"), ("garden-seeds", "a"), ("cheap-pills", "buy"),
+            ("cheap-books", "buy/a"), ("casino-night", "a/a"), ("good-casino", "buy")]) for _ in range(i + 1)]
+    labelled = spark.createDataFrame([("good-casino.net", False), ("cheap-books.net", True), ("elsewhere.net", True)], "host string, unwanted boolean")
+    rows = [(re.findall("[a-z]+", u[7:].split(".")[0] + " " + u.split(".net")[1]), any(h in u for h in ("pills", "books.net/buy", "casino-night")))
+            for u in urls]
+    counts = {bad: Counter(w for ws, b in rows if b == bad for w in ws) for bad in (True, False)}
+    total = counts[True] + counts[False]
+
+    def chance(word, bad):
+        return (counts[bad][word] + SMOOTHING * total[word] / sum(total.values())) / (sum(counts[bad].values()) + SMOOTHING)
+
+    n_bad = sum(b for _, b in rows)
+    prior = math.log((n_bad + 1) / (len(rows) - n_bad + 1))
+    expected = [prior + sum(math.log(chance(w, True) / chance(w, False)) for w in ws) for ws, _ in rows]
+    got = [r.score for r in judge(pages_of(spark, urls, "garden books seeds cheap pills casino night good"), labelled=labelled).orderBy("page_id").collect()]
+    assert got == pytest.approx(expected)
+
+
+def test_unclosed_comments_and_long_hosts_take_no_longer(spark):
+    judge(pages_of(spark, ["http://a.net/"])).collect()
+    start = time.time()
+    judge(pages_of(spark, ["http://a.net/"])).collect()
+    usual = time.time() - start
+    hostile = pages_of(spark, ["http://a.net/", "http://" + "ab" * 50_000 + ".net/"], "<!-- <script> " * 80_000)
+    start = time.time()
+    assert judge(hostile).count() == 2
+    assert time.time() - start < 3 * usual + 5
