@@ -15,31 +15,61 @@ from ledgerloom.session import scratch_dir
 from ledgerloom.sources.tables import read_parquet_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+ROW = "__row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a stored number of their own each, as ids may be missing or repeated."""
+    folder = scratch_dir(spark, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """What the operators need of numbered documents, the number being the id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered documents whose numbers are the ``doc_id`` in ``kept``, with their own columns."""
+    return rows.join(kept.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove documents that the classifier, trained on the stored labels, finds toxic."""
-    scored = toxicity.toxicity(docs, read_parquet_table(spark, folder, "labels"))
-    return _only(docs, scored.where(F.col("predicted") == 0))
+    """Remove documents that the classifier, trained on the stored labels, finds toxic.
+
+    Each row is judged by its own text: rows without an id are kept or removed
+    like any other, and repeated rows alike.
+    """
+    labels = read_parquet_table(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(~toxicity.held_out()))
+    rows = _numbered(spark, docs)
+    return _only(rows, toxicity.score(_by_row(rows), model).where(F.col("score") < toxicity.THRESHOLD))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove documents that fail the base rules or are outliers of their language and source."""
-    return _only(docs, outliers.judge(docs).where("kept"))
+    """Remove documents that fail the base rules or are outliers of their language and source; ids play no part."""
+    rows = _numbered(spark, docs)
+    return _only(rows, outliers.judge(rows.withColumn("doc_id", F.col(ROW))).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _only(docs, simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")))
+    """Keep one row of each group of near copies, that with the smallest id; a row without one only if all are.
+
+    Repeated rows are copies of each other, so one of them stays.
+    """
+    rows = _numbered(spark, docs)
+    groups = simhash.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias(ROW), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)).alias("first")
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(smallest)
+    return _only(rows, first.select(F.col(f"first.{ROW}").alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove documents that repeat passages of the stored benchmark."""
-    found = contamination.contamination(docs, read_parquet_table(spark, folder, "benchmark"))
-    return _only(docs, found.where(~F.col("contaminated")))
+    """Remove documents that repeat passages of the stored benchmark, each row judged by its own text."""
+    rows = _numbered(spark, docs)
+    found = contamination.contamination(_by_row(rows), read_parquet_table(spark, folder, "benchmark"))
+    return _only(rows, found.where(~F.col("contaminated")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
