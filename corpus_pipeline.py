@@ -7,11 +7,13 @@ the last return documents with the columns that they came with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe, contamination, outliers, simhash, toxicity
-from ledgerloom.session import scratch_dir
+from ledgerloom.operators.enrich import bounded_broadcast
+from ledgerloom.session import freeze, scratch_dir
 from ledgerloom.sources.tables import read_parquet_table
 
 
@@ -19,10 +21,21 @@ ROW = "__row"
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a stored number of their own each, as ids may be missing or repeated."""
-    folder = scratch_dir(spark, "numbered")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
+    """The documents with a number of their own each, as ids may be missing or repeated.
+
+    Rows of Parquet files are numbered by file and place; documents that come
+    otherwise are written first, so that their numbers last.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__place"))
+    except AnalysisException:
+        folder = scratch_dir(spark, "numbered")
+        docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+        return spark.read.parquet(folder)
+    files = placed.select("__file").distinct().withColumn(
+        "__number", F.row_number().over(Window.orderBy("__file")).cast("long"))
+    return (placed.join(bounded_broadcast(freeze(files)), "__file")
+            .select(*docs.columns, (F.shiftleft("__number", 40) + F.col("__place")).alias(ROW)))
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
