@@ -23,6 +23,23 @@ _ISC = "Permission to use, copy, modify, {} distribute this software for any pur
 _COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
             "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: Identifiers in SPDX tags, and the licences they stand for where these go by another name here.
+_TAGS = {**{i: i for i in ("Apache-2.0", "MIT", "GPL-2.0", "GPL-3.0", "GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-or-later",
+                           "LGPL-3.0-or-later", "AGPL-3.0-or-later", "MPL-1.1", "MPL-2.0", "EPL-2.0", "ISC", "0BSD", "BSL-1.0",
+                           "Zlib", "Unlicense", "CC0-1.0", *(f"CC-{code}-4.0" for code in _COMMONS))},
+         "GPL-2.0-only": "GPL-2.0", "GPL-3.0-only": "GPL-3.0", "BSD-2-Clause": "BSD", "BSD-3-Clause": "BSD"}
+#: First lines of licence texts.
+_TITLES = {"Apache-2.0": "Apache License Version 2.0", "GPL-2.0": "GNU General Public License Version 2",
+           "GPL-3.0": "GNU General Public License Version 3", "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+           "LGPL-3.0": "GNU Lesser General Public License Version 3", "AGPL-3.0": "GNU Affero General Public License Version 3",
+           "MPL-2.0": "Mozilla Public License Version 2.0"}
+#: Short notices: what is licensed, and under what.
+_SUBJECTS = ("This file is licensed", "This project is licensed", "This software is licensed", "This code is licensed", "Licensed",
+             "Distributed")
+_NAMED = {"MIT": "the MIT License", "Apache-2.0": "the Apache License, Version 2.0", "BSD": "the BSD License",
+          "BSD/style": "a BSD-style license"}
+#: Stated by a sentence that most open licences carry too, so it counts only where no other licence is found.
+RESERVED = "proprietary"
 #: Licence sentences, or their parts up to a comma or bracket, as published in notices and licence texts.
 SENTENCES = {
     "apache": "Licensed under the Apache License, Version 2.0",
@@ -69,6 +86,11 @@ SENTENCES = {
        for code, name in _COMMONS.items() for v in ("4.0 International", "3.0 Unported") for a in ("a", "the")
        if (code, v, a) != ("BY", "4.0 International", "a")},
     **{f"CC-{code}-4.0/short": f"This work is licensed under CC {code} 4.0" for code in _COMMONS},
+    **{f"{licence}/tag {tag}": f"SPDX-License-Identifier: {tag}" for tag, licence in _TAGS.items()},
+    **{f"{licence}/title": title for licence, title in _TITLES.items()},
+    **{f"{licence}/{subject}": f"{subject} under {name}" for licence, name in _NAMED.items() for subject in _SUBJECTS
+       if (licence, subject) != ("Apache-2.0", "Licensed")},
+    "BSD/governed": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
 }
 #: Licences and the sentences that state them, in order.
 RULES = [
@@ -82,7 +104,7 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4"]),
     ("BSD", ["bsd-redistribution"]),
     ("BSD", ["reserved", "bsd-redistribution"]),
-    ("proprietary", ["reserved"]),
+    (RESERVED, ["reserved"]),
     ("MIT", ["reserved", "mit-permission", "mit-notice", "as-is"]),
     ("GPL", ["gpl-redistribute"]),
     ("GPL-2.0-or-later", ["gpl-redistribute", "or-later-2"]),
@@ -150,7 +172,7 @@ def scan(docs: DataFrame, sentences: dict[str, str] | None = None, rules: list |
     ``sentence_ids`` are the catalogued sentences in order of appearance,
     numbered from 1; ``licences`` the distinct licences whose rule occurs as
     consecutive identifiers, except rules that lie within a longer matching
-    one.  NULL, empty and other texts without notices give empty lists; every
+    one, and except ``RESERVED`` beside any other licence.  NULL, empty and other texts without notices give empty lists; every
     row gives one row; other columns are ignored.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
@@ -169,7 +191,8 @@ def scan(docs: DataFrame, sentences: dict[str, str] | None = None, rules: list |
     matched = F.aggregate(longest_first, start, lambda s, rule: F.when(s["left"].contains(rule["ids"]), F.struct(
         F.replace(s["left"], rule["ids"], F.lit("|")).alias("left"),
         F.concat(s["licences"], F.array(rule["licence"])).alias("licences"))).otherwise(s), lambda s: s["licences"])
-    return found.select("doc_id", "sentence_ids", F.when(F.size("sentence_ids") > 0, F.array_sort(F.array_distinct(matched)))
+    shown = F.when(F.size(F.array_distinct(matched)) > 1, F.array_remove(matched, RESERVED)).otherwise(matched)
+    return found.select("doc_id", "sentence_ids", F.when(F.size("sentence_ids") > 0, F.array_sort(F.array_distinct(shown)))
                         .otherwise(F.array().cast("array<string>")).alias("licences"))
 
 

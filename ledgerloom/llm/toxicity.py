@@ -23,7 +23,7 @@ SLOT_BITS = 18
 #: Labelled documents that a model is trained on, chosen by the hash of their ids.
 TRAINING_ROWS = 15_000
 EPOCHS = 4
-ALPHA, BETA, L1, L2 = 0.4, 1.0, 12.0, 0.1
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 12.0, 0.1
 THRESHOLD = 0.3
 
 

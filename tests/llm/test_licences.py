@@ -12,7 +12,7 @@ MIT = (SENTENCES["mit-permission"] + " (the \"Software\"), to deal in the Softwa
 
 def test_scan(spark):
     rows = [("Some text.\nReleased under  the MIT license.\nMore.", ["MIT"]), ("LICENSED UNDER CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
-            ("Intro. Licensed under the Apache License, Version 2.0. All rights reserved.", ["Apache-2.0", "proprietary"]),
+            ("Intro. Licensed under the Apache License, Version 2.0. All rights reserved.", ["Apache-2.0"]),
             ("you may not use this file except in compliance with the License. You may obtain a copy of the License at\n http://x", ["Apache-2.0"]),
             ("You may obtain a copy of the License at x", []), (MIT.split(", express")[0] + ".", ["MIT"]),
             ("All rights reserved.\n" + SENTENCES["bsd-redistribution"] + ":", ["BSD"]), ("A licence to sing.", []),
@@ -67,3 +67,16 @@ def test_only_whole_sentences(spark):
     rows = ["This is not released under the MIT License.", "Released under the MIT License-free terms.", "Unreleased under the MIT License",
             "Licensed under the Apache License, Version 2.0.1", "." * 200_000 + " license"]
     assert not any(r.licences for r in scan(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect())
+
+
+def test_tags_titles_and_short_notices(spark):
+    reserved = "Copyright 2020 A. Author. All rights reserved.\n\n"
+    rows = [("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]), ("/* SPDX-License-Identifier: GPL-2.0-only */\nint x;", ["GPL-2.0"]),
+            ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]), ("This file is licensed under the MIT license.", ["MIT"]),
+            ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright", ["GPL-3.0"]),
+            ("\n                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+            (reserved + NOTICES["Apache-2.0"], ["Apache-2.0"]), (reserved + NOTICES["MPL-2.0"], ["MPL-2.0"]), (reserved, ["proprietary"]),
+            (reserved + "Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file.", ["BSD"]),
+            ("We compare the GNU General Public License version 3 with others.", []), ("An SPDX-License-Identifier: tag names it.", [])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in scan(docs).collect()} == {i: e for i, (_, e) in enumerate(rows)}
