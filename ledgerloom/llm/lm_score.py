@@ -1,9 +1,9 @@
 """Stupid-backoff language-model scores of documents, computed relationally.
 
-The corpus is its own model: word pairs and words are counted over all
-documents.  A pair that another document has too scores its relative frequency
-after its first word; any other backs off to the second word's frequency,
-discounted.  Count tables are partitioned by the n-gram's hash and joined to
+The corpus is its own model: each document is scored by the word pairs and
+words of all other documents.  A pair that they have too scores its relative
+frequency after its first word; any other backs off to the second word's
+frequency, discounted.  Count tables are partitioned by the n-gram's hash and joined to
 the n-grams of each document, whose log scores are then summed.
 """
 
@@ -25,8 +25,10 @@ START = 0x5EED
 
 
 def document_pairs(docs: DataFrame) -> DataFrame:
-    """(doc, before, word, n): how often each pair of consecutive words occurs in each document.
+    """(doc, before, word, n, before_n, word_n, text_n): how often each pair of consecutive words occurs in each document.
 
+    The last three are the document's own counts of the first word, of the
+    second and of all its words.
     ``doc`` numbers the rows of ``docs``, which needs that column; words are
     64-bit hashes of lower-cased runs of letters, digits and non-ASCII text.
     """
@@ -36,20 +38,26 @@ def document_pairs(docs: DataFrame) -> DataFrame:
         word, text = words.hashes(), words.text_of
         before = np.roll(word, 1)
         before[words.first[:-1][words.counts > 0]] = START
+        _, which, own = np.unique(W.mix(word + W.mix(text.astype(np.uint64))), return_inverse=True, return_counts=True)
+        word_n = own[which]
+        before_n = np.where(before == START, 1, np.roll(word_n, 1))
         keys = W.mix(W.mix(before) * np.uint64(3) + word + text.astype(np.uint64))
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))
         one = order[first]
         return {"doc": block["doc"].to_numpy()[text[one]], "before": before[one].view(np.int64),
-                "word": word[one].view(np.int64), "n": np.diff(np.append(first, len(keys))).astype(np.int32)}
+                "word": word[one].view(np.int64), "n": np.diff(np.append(first, len(keys))).astype(np.int32),
+                "before_n": before_n[one].astype(np.int32), "word_n": word_n[one].astype(np.int32),
+                "text_n": words.counts[text[one]].astype(np.int32)}
 
-    return W.map_blocks(docs.select("doc", F.col("text").cast("string")), run, "doc long, before long, word long, n int")
+    return W.map_blocks(docs.select("doc", F.col("text").cast("string")), run,
+                        "doc long, before long, word long, n int, before_n int, word_n int, text_n int")
 
 
 def score(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for documents (doc_id, text).
 
-    NULL and empty texts have no words, a score of 0 and a NULL mean.  Every
+    A word that no other document has counts as if one had it once.  NULL and empty texts have no words, a score of 0 and a NULL mean.  Every
     row gives one row, and a repeated row counts as another document; other
     columns are ignored.
     """
@@ -64,19 +72,21 @@ def score(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
              .unionByName(pairs.where(F.col("before") == START).select(F.col("before").alias("key"), "n"))
              .groupBy("key").agg(F.sum("n").alias("key_n")))
     total = pairs.agg(F.sum("n")).first()[0] or 1
+    others = F.greatest(F.lit(total) - F.col("text_n"), F.lit(1))
     seen = F.col("pair_n") > F.col("n")
     # A seen pair is divided by the count of its first word; any other takes the count of its second.
     needs = (join_counted(pairs, counts, "pair", "rows", rows)
              .select("doc", F.when(seen, F.col("before")).otherwise(F.col("word")).alias("key"), "n",
+                     F.when(seen, F.col("before_n")).otherwise(F.col("word_n")).alias("own"),
                      F.when(seen, -F.col("n")).otherwise(F.col("n")).alias("sign"),
                      (F.col("n") * F.when(seen, F.log((F.col("pair_n") - F.col("n")).cast("double")))
-                      .otherwise(F.log(F.lit(backoff / total)))).alias("part"))
-             .groupBy("doc", "key").agg(F.sum("n").alias("n"), F.sum("sign").alias("sign"), F.sum("part").alias("part")))
+                      .otherwise(F.log(F.lit(backoff) / others))).alias("part"))
+             .groupBy("doc", "key").agg(F.sum("n").alias("n"), F.max("own").alias("own"), F.sum("sign").alias("sign"), F.sum("part").alias("part")))
     needs.write.parquet(f"{folder}/needs")
     needs = spark.read.parquet(f"{folder}/needs")
     words = words.join(needs.groupBy("key").agg(F.count(F.lit(1)).alias("rows")), "key")
     sums = (join_counted(needs, words, "key", "rows", needs.count())
-            .groupBy("doc").agg(F.sum("n").alias("n_words"), F.sum(F.col("part") + F.col("sign") * F.log("key_n")).alias("log_score")))
+            .groupBy("doc").agg(F.sum("n").alias("n_words"), F.sum(F.col("part") + F.col("sign") * F.log(F.greatest(F.col("key_n") - F.col("own"), F.lit(1)))).alias("log_score")))
     return (docs.select("doc_id", "doc").join(sums, "doc", "left")
             .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
                     (F.col("log_score") / F.col("n_words")).alias("mean_log_score")))

@@ -8,15 +8,20 @@ from ledgerloom.llm.lm_score import BACKOFF, score
 
 
 def plain(docs):
+    """Each document scored by counts over the other documents, gathered anew for each."""
     words = [[None, *re.findall(r"[a-z0-9\x80-\U0010FFFF]+", (t or "").lower())] for _, t in docs]
-    single = Counter(w for ws in words if len(ws) > 1 for w in ws)
+    single = [Counter(ws if len(ws) > 1 else []) for ws in words]
     pairs = [Counter(zip(ws, ws[1:])) for ws in words]
-    both, total = sum(pairs, Counter()), sum(len(ws) - 1 for ws in words)
     out = []
-    for (doc_id, _), ws, own in zip(docs, words, pairs):
-        s = sum(n * (math.log((both[a, b] - n) / single[a]) if both[a, b] > n else math.log(BACKOFF * single[b] / total))
-                for (a, b), n in own.items())
-        out.append((doc_id, len(ws) - 1, round(s, 6)))
+    for i, (doc_id, _) in enumerate(docs):
+        word, both = Counter(), Counter()
+        for j in range(len(docs)):
+            if j != i:
+                word.update(single[j])
+                both.update(pairs[j])
+        total = max(1, sum(n for w, n in word.items() if w is not None))
+        s = sum(n * math.log(both[a, b] / word[a] if both[a, b] else BACKOFF * max(1, word[b]) / total) for (a, b), n in pairs[i].items())
+        out.append((doc_id, len(words[i]) - 1, round(s, 5)))
     return sorted(out, key=str)
 
 
@@ -24,6 +29,14 @@ def test_scores(spark):
     docs = [(i, " ".join(f"t{(i * j) % 13}" for j in range(i % 40))) for i in range(300)]
     docs += [(400, None), (401, ""), (402, "Only Once, été"), (403, "t1 " * 20000), (404, "t1 t2"), (404, "t1 t2"), (None, "t1")]
     df = spark.createDataFrame([(*d, 7, 7) for d in docs], "doc_id long, text string, doc int, n int")
-    got = [(r.doc_id, r.n_words, round(r.log_score, 6)) for r in score(df.repartition(4)).collect()]
+    got = [(r.doc_id, r.n_words, round(r.log_score, 5)) for r in score(df.repartition(4)).collect()]
     assert sorted(got, key=str) == plain(docs)
     assert score(df.limit(0)).count() == 0
+
+
+def test_repeating_itself_gains_a_document_nothing(spark):
+    other = [(0, "a b c d"), (1, "b c a")]
+    for text in ("x y", "x y x y x y", "a b", "a b a b"):
+        docs = [*other, (2, text)]
+        got = score(spark.createDataFrame(docs, "doc_id long, text string")).where("doc_id = 2").first()
+        assert (2, got.n_words, round(got.log_score, 5)) == plain(docs)[2]
