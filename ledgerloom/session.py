@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +82,33 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerloom/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder for data that nothing reads after the block; it is removed at its end."""
+    folder = scratch_dir(spark, purpose)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query in the block as soon as the query ends.
+
+    Meant for jobs of many large steps, which would otherwise keep the files
+    of all steps until the driver collects garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_database(spark: SparkSession, purpose: str) -> str:
     """Create a catalog database for one run, stored under the scratch area."""
     name = f"{purpose}_{uuid.uuid4().hex[:10]}"
