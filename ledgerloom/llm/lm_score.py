@@ -3,8 +3,9 @@
 The corpus is its own model: each document is scored by the word pairs and
 words of all other documents.  A pair that they have too scores its relative
 frequency after its first word; any other backs off to the second word's
-frequency, discounted.  Count tables are partitioned by the n-gram's hash and joined to
-the n-grams of each document, whose log scores are then summed.
+frequency, discounted.  Pairs are counted, and the counts joined to the pairs
+of each document, one range of pair hashes at a time, so that the disk holds
+the joins of a single range.
 """
 
 from __future__ import annotations
@@ -16,21 +17,26 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import words as W
 from ledgerloom.operators.enrich import join_counted
-from ledgerloom.session import scratch_dir
+from ledgerloom.session import passing_folder, passing_shuffles, scratch_dir
 from ledgerloom.sources.tables import read_parquet_table
 
 BACKOFF = 0.4
+#: Ranges of pair hashes that are joined one after the other.
+RANGES = 5
 #: Stands before the first word of every text.
 START = 0x5EED
+#: At most this many frequent keys are broadcast in a join; all others are shuffled.
+FREQUENT = 100_000
 
 
-def document_pairs(docs: DataFrame) -> DataFrame:
-    """(doc, before, word, n, before_n, word_n, text_n): how often each pair of consecutive words occurs in each document.
+def document_pairs(docs: DataFrame, number: int = 0, ranges: int = 1) -> DataFrame:
+    """(doc, before, word, n, before_n, word_n): how often each pair of consecutive words occurs in each document.
 
-    The last three are the document's own counts of the first word, of the
-    second and of all its words.
-    ``doc`` numbers the rows of ``docs``, which needs that column; words are
-    64-bit hashes of lower-cased runs of letters, digits and non-ASCII text.
+    The last two are the document's own counts of the pair's words.  Of
+    ``ranges`` ranges of pair hashes, only that of the given number is
+    returned.  ``doc`` numbers the rows of ``docs``, which needs that column;
+    words are 64-bit hashes of lower-cased runs of letters, digits and
+    non-ASCII text.
     """
 
     def run(block: pa.RecordBatch) -> dict:
@@ -39,55 +45,81 @@ def document_pairs(docs: DataFrame) -> DataFrame:
         before = np.roll(word, 1)
         before[words.first[:-1][words.counts > 0]] = START
         _, which, own = np.unique(W.mix(word + W.mix(text.astype(np.uint64))), return_inverse=True, return_counts=True)
-        word_n = own[which]
-        before_n = np.where(before == START, 1, np.roll(word_n, 1))
-        keys = W.mix(W.mix(before) * np.uint64(3) + word + text.astype(np.uint64))
+        pair = W.mix(W.mix(before) * np.uint64(3) + word)
+        here = np.flatnonzero(pair % np.uint64(ranges) == number)
+        keys = W.mix(pair[here] + text[here].astype(np.uint64))
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))
-        one = order[first]
+        one = here[order[first]]
         return {"doc": block["doc"].to_numpy()[text[one]], "before": before[one].view(np.int64),
                 "word": word[one].view(np.int64), "n": np.diff(np.append(first, len(keys))).astype(np.int32),
-                "before_n": before_n[one].astype(np.int32), "word_n": word_n[one].astype(np.int32),
-                "text_n": words.counts[text[one]].astype(np.int32)}
+                "before_n": np.where(before[one] == START, 1, own[which[one - 1]]).astype(np.int32),
+                "word_n": own[which[one]].astype(np.int32)}
 
     return W.map_blocks(docs.select("doc", F.col("text").cast("string")), run,
-                        "doc long, before long, word long, n int, before_n int, word_n int, text_n int")
+                        "doc long, before long, word long, n int, before_n int, word_n int")
 
 
-def score(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(key, key_n) of every word, and of the start that each text with words has."""
+
+    def run(block: pa.RecordBatch) -> dict:
+        words = W.split(block["text"], W.ALNUM)
+        starts = np.full(np.count_nonzero(words.counts), START, np.uint64)
+        key, n = np.unique(np.append(words.hashes(), starts), return_counts=True)
+        return {"key": key.view(np.int64), "n": n}
+
+    return (W.map_blocks(docs.select(F.col("text").cast("string")), run, "key long, n long")
+            .groupBy("key").agg(F.sum("n").alias("key_n")))
+
+
+def _range_sums(pairs: DataFrame, words: DataFrame, total: int, backoff: float, folder: str) -> DataFrame:
+    """(doc, n_words, unseen, log_score) of the pairs of one range; ``unseen`` counts the words that backed off."""
+    spark, pairs = pairs.sparkSession, pairs.withColumn("pair", F.xxhash64("before", "word"))
+    (pairs.groupBy("pair").agg(F.sum("n").alias("pair_n"), F.count(F.lit(1)).alias("rows"))
+     .write.parquet(f"{folder}/counts"))
+    counts = spark.read.parquet(f"{folder}/counts")
+    others = F.col("pair_n") - F.col("n")
+    # A pair seen elsewhere is divided by the count of its first word; any other takes the count of its second.
+    (join_counted(pairs, counts, "pair", "rows", pairs.count(), FREQUENT)
+     .select("doc", "n", others.alias("others"), F.when(others > 0, F.col("before")).otherwise(F.col("word")).alias("key"),
+             F.when(others > 0, F.col("before_n")).otherwise(F.col("word_n")).alias("own"))
+     .write.parquet(f"{folder}/needs"))
+    needs, seen = spark.read.parquet(f"{folder}/needs"), F.col("others") > 0
+    context = F.log(F.greatest(F.col("key_n") - F.col("own"), F.lit(1)).cast("double"))
+    log_score = F.when(seen, F.log(F.col("others").cast("double")) - context).otherwise(F.log(F.lit(backoff)) + context)
+    return (join_counted(needs, words.withColumn("rows", F.col("key_n")), "key", "rows", total, FREQUENT)
+            .groupBy("doc").agg(F.sum("n").alias("n_words"), F.sum(F.when(seen, 0).otherwise(F.col("n"))).alias("unseen"),
+                                F.sum(F.col("n") * log_score).alias("log_score")))
+
+
+def score(docs: DataFrame, backoff: float = BACKOFF, ranges: int = RANGES) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) for documents (doc_id, text).
 
     A word that no other document has counts as if one had it once.  NULL and empty texts have no words, a score of 0 and a NULL mean.  Every
     row gives one row, and a repeated row counts as another document; other
-    columns are ignored.
+    columns are ignored.  More ``ranges`` need less disk and more time; they
+    don't change the scores.
     """
-    spark, folder = docs.sparkSession, scratch_dir(docs.sparkSession, "ngrams")
-    docs.select("doc_id", "text", F.monotonically_increasing_id().alias("doc")).write.parquet(f"{folder}/texts")
-    docs = spark.read.parquet(f"{folder}/texts")
-    document_pairs(docs).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs").withColumn("pair", F.xxhash64("before", "word"))
-    rows = pairs.count()
-    counts = pairs.groupBy("pair").agg(F.sum("n").alias("pair_n"), F.count(F.lit(1)).alias("rows"))
-    words = (pairs.select(F.col("word").alias("key"), "n")
-             .unionByName(pairs.where(F.col("before") == START).select(F.col("before").alias("key"), "n"))
-             .groupBy("key").agg(F.sum("n").alias("key_n")))
-    total = pairs.agg(F.sum("n")).first()[0] or 1
-    others = F.greatest(F.lit(total) - F.col("text_n"), F.lit(1))
-    seen = F.col("pair_n") > F.col("n")
-    # A seen pair is divided by the count of its first word; any other takes the count of its second.
-    needs = (join_counted(pairs, counts, "pair", "rows", rows)
-             .select("doc", F.when(seen, F.col("before")).otherwise(F.col("word")).alias("key"), "n",
-                     F.when(seen, F.col("before_n")).otherwise(F.col("word_n")).alias("own"),
-                     F.when(seen, -F.col("n")).otherwise(F.col("n")).alias("sign"),
-                     (F.col("n") * F.when(seen, F.log((F.col("pair_n") - F.col("n")).cast("double")))
-                      .otherwise(F.log(F.lit(backoff) / others))).alias("part"))
-             .groupBy("doc", "key").agg(F.sum("n").alias("n"), F.max("own").alias("own"), F.sum("sign").alias("sign"), F.sum("part").alias("part")))
-    needs.write.parquet(f"{folder}/needs")
-    needs = spark.read.parquet(f"{folder}/needs")
-    words = words.join(needs.groupBy("key").agg(F.count(F.lit(1)).alias("rows")), "key")
-    sums = (join_counted(needs, words, "key", "rows", needs.count())
-            .groupBy("doc").agg(F.sum("n").alias("n_words"), F.sum(F.col("part") + F.col("sign") * F.log(F.greatest(F.col("key_n") - F.col("own"), F.lit(1)))).alias("log_score")))
-    return (docs.select("doc_id", "doc").join(sums, "doc", "left")
+    spark = docs.sparkSession
+    folder = scratch_dir(spark, "scores")
+    with passing_shuffles(spark), passing_folder(spark, "texts") as texts, passing_folder(spark, "words") as singles:
+        (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("doc"))
+         .write.option("compression", "zstd").parquet(texts))
+        stored = spark.read.parquet(texts)
+        stored.select("doc_id", "doc").write.parquet(f"{folder}/ids")
+        word_counts(stored).write.parquet(singles)
+        words = spark.read.parquet(singles)
+        total = words.where(F.col("key") != START).agg(F.sum("key_n")).first()[0] or 1
+        for i in range(ranges):
+            with passing_folder(spark, "range") as joined:
+                document_pairs(stored, i, ranges).write.parquet(f"{joined}/pairs")
+                (_range_sums(spark.read.parquet(f"{joined}/pairs"), words, total, backoff, joined)
+                 .write.parquet(f"{folder}/sums/range={i}"))
+    sums = (spark.read.parquet(f"{folder}/sums").groupBy("doc")
+            .agg(*[F.sum(c).alias(c) for c in ("n_words", "unseen", "log_score")])
+            .withColumn("log_score", F.col("log_score") - F.col("unseen") * F.log(F.greatest(total - F.col("n_words"), F.lit(1)).cast("double"))))
+    return (spark.read.parquet(f"{folder}/ids").join(sums, "doc", "left")
             .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
                     (F.col("log_score") / F.col("n_words")).alias("mean_log_score")))
 
