@@ -1,8 +1,10 @@
 """Add columns of the base log to a fact that is already loaded.
 
-The columns are added first and are NULL until their partitions are rewritten,
-so readers see every row all the time.  A property of the table records each
-column that is filled; a run that stops before that is finished by the next.
+The columns are added first and are NULL until their partitions are replaced,
+so the fact stays complete while the new values are computed.  A property of
+the table records each column that is filled; a run that stops before that is
+finished by the next.  Partitions are replaced one after the other when the
+write commits: should the driver be lost in that moment, refresh their hours.
 """
 
 from __future__ import annotations
