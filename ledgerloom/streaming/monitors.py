@@ -97,7 +97,9 @@ def write_count_log(path: str, lateness: str = "6 hours", window: str = "1 hour"
             # Spark may still aggregate rows behind the watermark; windows already closed stay closed.
             batch = batch.where(closes > F.unix_timestamp(utc_literal(before)) - F.lit(late_s))
         batch.write.mode("overwrite").parquet(f"{path}/log/batch_id={batch_id}")
-        newest = single_time(batch.agg(F.max("last_seen")))
+        # Read back from the log, since another action on the batch would repeat the aggregation.
+        written = spark.read.schema(COUNT_LOG_SCHEMA).parquet(f"{path}/log/batch_id={batch_id}")
+        newest = single_time(written.agg(F.max("last_seen")))
         seen = max([t for t in (before, newest) if t is not None], default=None)
         (spark.createDataFrame([(as_utc(seen),)], "max_seen timestamp")
          .write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}"))
@@ -114,7 +116,7 @@ def write_count_log(path: str, lateness: str = "6 hours", window: str = "1 hour"
 
 def hourly_counts_report(spark: SparkSession, path: str) -> DataFrame:
     """Per topic and window: deliveries and distinct messages, from the latest count of each message."""
-    return _window_totals(spark.read.schema(COUNT_LOG_SCHEMA).parquet(f"{path}/log"))
+    return _window_totals(read_if_exists(spark, f"{path}/log", COUNT_LOG_SCHEMA))
 
 
 def final_hourly_counts(spark: SparkSession, path: str) -> DataFrame:

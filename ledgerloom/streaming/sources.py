@@ -41,19 +41,27 @@ def read_topics(spark: SparkSession, servers: str, topics: Sequence[str] | None
     return spark.readStream.format("kafka").options(**options).load().select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
+def _landing_path(folder: str, name: str | None) -> str:
+    """Where a stream looks for files: in ``folder``, or in its tables whose names match ``name``.
+
+    A table is one file or a folder of parts.  Spark takes both only from a
+    pattern, hence the braces.
+    """
+    return f"{folder.rstrip('/')}/{{{name}}}" if name else folder
+
+
 def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
               max_files_per_trigger: int | None = None, since: dt.datetime | None = None) -> DataFrame:
     """Stream envelope rows from Parquet files landing in ``folder``.
 
+    ``file_glob`` names the files, or folders of files, to read there.
     ``since`` (UTC) skips the backlog: only files modified from then on are
     read (compared through the file-metadata column).
     """
     r = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = r.load(folder)
+    df = r.load(_landing_path(folder, file_glob))
     if since is not None:
         df = df.where(F.col("_metadata.file_modification_time") >= utc_literal(since))
     return df.select(*ENVELOPE_SCHEMA.fieldNames())
@@ -98,11 +106,9 @@ def read_landed_lines(spark: SparkSession, folder: str, file_glob: str | None =
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream rows of a landed-lines table (file_name, line_no, line, file_modified)."""
     r = spark.readStream.schema(LANDED_LINES_SCHEMA).format("parquet")
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.load(folder)
+    return r.load(_landing_path(folder, file_glob))
 
 
 def read_csv_stream(spark: SparkSession, folder: str, schema, sep: str = ",", header: bool = False,

@@ -1,6 +1,7 @@
 """Streaming ingest jobs: drained results against reference SQL, on regular and odd tables."""
 
 import contextlib
+import datetime as dt
 import io
 import os
 
@@ -8,6 +9,7 @@ import pytest
 
 from compare import assert_same_rows
 from ledgerloom.jobs import streams as S
+from ledgerloom.schemas import ENVELOPE_SCHEMA
 
 CASES = [
     (S.wide_stream_to_files, S.WIDE_FIELDS_SQL),
@@ -151,3 +153,20 @@ def test_hourly_monitor_closes_each_window_once(spark, sf001):
     report = {(r.topic, r.window_start): (r.deliveries, r.messages) for r in hourly_counts_report(spark, base).collect()}
     for t, w, d, m in finals:
         assert report[(t, w)] == (d, m)
+
+
+def message_folder(spark, folder):
+    """A table folder whose messages (made up for the test) are spread over several files; offset 2 comes late."""
+    minutes = [0, 150, 20, 160, 170, 180]
+    rows = [("cca.apps.comma41", 0, i, None, bytearray(b"k,new"), dt.datetime(2024, 3, 4, 10) + dt.timedelta(minutes=m))
+            for i, m in enumerate(minutes)]
+    for part in (rows[:3], rows[3:], rows[:1]):
+        (spark.createDataFrame(part, ENVELOPE_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{folder}/app_messages.parquet"))
+    return str(folder)
+
+
+def test_hourly_counts_of_a_table_in_several_files(spark, tmp_path):
+    got = S.hourly_message_counts_stream(spark, message_folder(spark, tmp_path))
+    counts = {(r.window_start.hour, r.deliveries, r.messages) for r in got.collect()}
+    assert counts == {(10, 3, 2), (12, 3, 3), (13, 1, 1)}
