@@ -195,4 +195,4 @@ def late_flag_batches(path: str, lag_seconds: float = 3600.0,
 
 
 def late_flags(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FLAG_SCHEMA).parquet(f"{path}/flags").drop("batch_id")
+    return read_if_exists(spark, f"{path}/flags", FLAG_SCHEMA).drop("batch_id")

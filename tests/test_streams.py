@@ -10,6 +10,7 @@ import pytest
 from compare import assert_same_rows
 from ledgerloom.jobs import streams as S
 from ledgerloom.schemas import ENVELOPE_SCHEMA
+from ledgerloom.streaming.sources import read_feed
 
 CASES = [
     (S.wide_stream_to_files, S.WIDE_FIELDS_SQL),
@@ -170,3 +171,14 @@ def test_hourly_counts_of_a_table_in_several_files(spark, tmp_path):
     got = S.hourly_message_counts_stream(spark, message_folder(spark, tmp_path))
     counts = {(r.window_start.hour, r.deliveries, r.messages) for r in got.collect()}
     assert counts == {(10, 3, 2), (12, 3, 3), (13, 1, 1)}
+
+
+def test_late_flags_of_a_table_in_several_files(spark, tmp_path):
+    got = S.late_message_flags_stream(spark, message_folder(spark, tmp_path))
+    assert [(r.offset, r.lag_seconds) for r in got.collect()] == [(2, 130 * 60.0)]
+
+
+def test_monitors_of_a_feed_without_messages_are_empty(spark, tmp_path):
+    feed = str(tmp_path)
+    assert S.hourly_message_counts_stream(spark, feed, source=read_feed(spark, feed)).isEmpty()
+    assert S.late_message_flags_stream(spark, feed, source=read_feed(spark, feed)).isEmpty()
