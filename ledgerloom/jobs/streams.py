@@ -35,8 +35,8 @@ from ledgerloom.streaming.monitors import (
     hourly_counts_report, late_flag_batches, late_flags, message_window_counts, write_count_log,
 )
 from ledgerloom.streaming.sinks import (
-    BATCH_ID, Deployment, append_batch, for_each_nonempty_batch, land, print_batch, run_to_end, start, trigger_options,
-    write_files,
+    BATCH_ID, Deployment, append_batch, finish, for_each_nonempty_batch, land, print_batch, run_to_end, start,
+    trigger_options, write_files,
 )
 from ledgerloom.streaming.sources import first_start, read_feed, select_topics, stage_feed
 
@@ -93,6 +93,10 @@ def _capped_feed(spark: SparkSession, folder: str, topic: str, cap: int, purpose
     return read_feed(spark, feed, max_files_per_trigger=1)
 
 
+def _stored_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return select_topics(read_parquet_table(spark, folder, "app_messages"), [WIDE_TOPIC])
+
+
 def wide_stream_to_files(spark: SparkSession, folder: str, source: DataFrame | None = None,
                          deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Append every long comma message, as 41 fields, to Parquet files with a checkpoint.
@@ -139,9 +143,14 @@ def wide_stream_console(spark: SparkSession, folder: str, cap: int = MAX_MESSAGE
 
 
 def stream_checkpoint_restart(spark: SparkSession, folder: str, files_of: int = 500) -> DataFrame:
-    """Stop the lossless file ingest after its first committed micro-batch, then resume it to the end."""
+    """Stop the lossless file ingest after its first committed micro-batch, then resume it to the end.
+
+    The first micro-batch holds one file of ``files_of`` messages; the resumed
+    run takes all that is left, as the uninterrupted ingest does.
+    """
     use_utc(spark)
-    stream = wide_fields(_capped_feed(spark, folder, WIDE_TOPIC, files_of, "restart-feed"))
+    feed = stage_feed(_stored_messages(spark, folder), scratch_dir(spark, "restart-feed"), files_of)
+    stream = wide_fields(read_feed(spark, feed, max_files_per_trigger=1))
     base = scratch_dir(spark, "restart")
     out, checkpoint = f"{base}/out", f"{base}/checkpoint"
     # The first run commits one micro-batch and is stopped while it waits for its next trigger.
@@ -149,7 +158,7 @@ def stream_checkpoint_restart(spark: SparkSession, folder: str, files_of: int =
     while first.isActive and first.lastProgress is None:
         first.awaitTermination(0.2)
     first.stop()
-    run_to_end(write_files(stream, out, checkpoint, trigger_options(available_now=True)))
+    finish([write_files(wide_fields(read_feed(spark, feed)), out, checkpoint, trigger_options(available_now=True))])
     return spark.read.schema(stream.schema).parquet(out)
 
 

@@ -46,6 +46,16 @@ def run_to_end(query: StreamingQuery) -> list[dict]:
     return [dict(p) for p in query.recentProgress]
 
 
+def finish(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for queries that end by themselves (``availableNow``); when one fails, the others are stopped."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Deployment:
     """Where a stream job lands its rows (a table or a folder) and keeps its progress.
@@ -69,7 +79,7 @@ def land(writer: DataStreamWriter, to: Deployment, landed: Callable[[], DataFram
     query = start(writer, name, to.checkpoint, trigger_options(to.interval or interval, not to.keep_running), table)
     if to.keep_running:
         return query
-    run_to_end(query)
+    finish([query])
     return landed()
 
 

@@ -3,9 +3,11 @@
 import contextlib
 import datetime as dt
 import io
+import itertools
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from ledgerloom.jobs import streams as S
@@ -49,7 +51,6 @@ def test_snapshot_does_not_depend_on_batch_boundaries(spark, sf001):
     from ledgerloom.session import run_database
     from ledgerloom.operators.records import parse_delimited
     from ledgerloom.schemas import APPLICATION_FIELDS
-    from pyspark.sql import functions as F
 
     msgs = spark.read.parquet(os.path.join(sf001, "app_messages.parquet")).where("topic = 'cca.apps.comma41'")
     rows = parse_delimited(msgs.withColumn("value", F.col("value").cast("string")), APPLICATION_FIELDS, ",",
@@ -182,3 +183,21 @@ def test_monitors_of_a_feed_without_messages_are_empty(spark, tmp_path):
     feed = str(tmp_path)
     assert S.hourly_message_counts_stream(spark, feed, source=read_feed(spark, feed)).isEmpty()
     assert S.late_message_flags_stream(spark, feed, source=read_feed(spark, feed)).isEmpty()
+
+
+def own_scratch(monkeypatch, tmp_path):
+    """Let jobs keep their scratch folders in ``tmp_path``, numbered in order."""
+    numbers = itertools.count()
+    monkeypatch.setattr(S, "scratch_dir", lambda _spark, purpose: f"{tmp_path}/{next(numbers)}-{purpose}")
+
+
+def micro_batches(tmp_path):
+    """Committed micro-batches of every stream that ran."""
+    return [len([f for f in commits.iterdir() if f.name.isdigit()]) for commits in tmp_path.glob("*/checkpoint/commits")]
+
+
+def test_restarted_ingest_takes_the_rest_at_once(spark, sf001, tmp_path, monkeypatch):
+    own_scratch(monkeypatch, tmp_path)
+    df = S.stream_checkpoint_restart(spark, sf001, files_of=50)
+    assert assert_same_rows(df, sf001, S.WIDE_FIELDS_SQL) > 500
+    assert micro_batches(tmp_path) == [2]
