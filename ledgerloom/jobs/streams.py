@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerloom.jobs import sqltext as q
 from ledgerloom.operators.enrich import bounded_broadcast
@@ -29,7 +31,7 @@ from ledgerloom.plans.fact import ChangeLog
 from ledgerloom.schemas import APPLICATION_FIELDS, APPLICATION_SCHEMA, SHORT_APPLICATION_FIELDS
 from ledgerloom.session import run_database, scratch_dir, use_utc
 from ledgerloom.sinks.tables import drop_table, overwrite_partitions, replace_table, table_exists
-from ledgerloom.sources.tables import path_exists, read_landed_table, read_parquet_table
+from ledgerloom.sources.tables import path_exists, read_if_exists, read_landed_table, read_parquet_table
 from ledgerloom.streaming.merge import BUCKET, ensure_snapshot, merge_latest
 from ledgerloom.streaming.monitors import (
     hourly_counts_report, late_flag_batches, late_flags, message_window_counts, write_count_log,
@@ -38,7 +40,7 @@ from ledgerloom.streaming.sinks import (
     BATCH_ID, Deployment, append_batch, finish, for_each_nonempty_batch, land, print_batch, run_to_end, start,
     trigger_options, write_files,
 )
-from ledgerloom.streaming.sources import first_start, read_feed, select_topics, stage_feed
+from ledgerloom.streaming.sources import first_start, read_feed, select_topics, stage_feed, stage_shares
 
 MESSAGES = "app_messages.parquet"
 WIDE_TOPIC = "cca.apps.comma41"
@@ -47,6 +49,8 @@ PIPE_TOPIC = "cca.apps.pipe"
 JSON_TOPIC = "cca.apps.json"
 # Micro-batch cap of the console ingest (messages per micro-batch).
 MAX_MESSAGES_PER_BATCH = 1000
+# Streams that share the stored messages of a capped ingest.
+CAPPED_STREAMS = 8
 
 
 def messages(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
@@ -93,10 +97,42 @@ def _capped_feed(spark: SparkSession, folder: str, topic: str, cap: int, purpose
     return read_feed(spark, feed, max_files_per_trigger=1)
 
 
+def _land_capped(spark: SparkSession, folder: str, cap: int, purpose: str, source: DataFrame | None,
+                 deployment: Deployment | None, writer: Callable[[DataFrame, str], DataStreamWriter],
+                 name: str | None = None) -> DataFrame | StreamingQuery:
+    """Land long comma messages in micro-batches of at most ``cap``; ``writer`` takes a stream and its target.
+
+    A ``source`` caps its own micro-batches (``maxOffsetsPerTrigger``).  The
+    stored messages are dealt to several streams that run side by side, since
+    a small micro-batch takes about as long as a large one.
+    """
+    use_utc(spark)
+    if source is not None:
+        stream, to = wide_fields(source), deployment or new_deployment(spark, purpose)
+        return land(writer(stream, to.target), to, lambda: _landed_fields(spark, [to], stream.schema), name=name)
+    if deployment is not None:
+        raise ValueError("a capped job can only resume on a source of its own")
+    feed = scratch_dir(spark, f"{purpose}-feed")
+    shares = stage_shares(_stored_messages(spark, folder), feed, cap, CAPPED_STREAMS)
+    runs, queries = [], []
+    for i, share in enumerate(shares):
+        stream, to = wide_fields(read_feed(spark, feed, share, max_files_per_trigger=1)), new_deployment(spark, purpose)
+        queries.append(start(writer(stream, to.target), name and f"{name}_{i}", to.checkpoint,
+                             trigger_options(available_now=True)))
+        runs.append(to)
+    finish(queries)
+    return _landed_fields(spark, runs, stream.schema)
+
+
 def _stored_messages(spark: SparkSession, folder: str) -> DataFrame:
     return select_topics(read_parquet_table(spark, folder, "app_messages"), [WIDE_TOPIC])
 
 
+def _landed_fields(spark: SparkSession, runs: list[Deployment], schema: StructType) -> DataFrame:
+    landed = [read_if_exists(spark, to.target, schema).select(*APPLICATION_FIELDS) for to in runs]
+    return reduce(DataFrame.unionByName, landed)
+
+
 def wide_stream_to_files(spark: SparkSession, folder: str, source: DataFrame | None = None,
                          deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Append every long comma message, as 41 fields, to Parquet files with a checkpoint.
@@ -113,8 +149,8 @@ def stream_rate_limited_ingest(spark: SparkSession, folder: str, cap: int = MAX_
 
     A ``source`` brings its own cap.
     """
-    stream = wide_fields(_capped_source(spark, folder, cap, "capped-feed", source, deployment))
-    return _land_files(spark, stream, "rate-limited", deployment)
+    return _land_capped(spark, folder, cap, "rate-limited", source, deployment, lambda stream, target: (
+        stream.writeStream.format("parquet").outputMode("append").option("path", target)))
 
 
 def wide_stream_console(spark: SparkSession, folder: str, cap: int = MAX_MESSAGES_PER_BATCH,

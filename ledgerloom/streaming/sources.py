@@ -102,6 +102,20 @@ def stage_feed(df: DataFrame, folder: str, max_records_per_file: int) -> str:
     return folder
 
 
+def stage_shares(df: DataFrame, folder: str, max_records_per_file: int, shares: int) -> list[str]:
+    """Write envelope rows as ``stage_feed`` does, dealt to ``shares`` subfolders; return their names.
+
+    Blocks of consecutive offsets go to the shares in turn, so that streams
+    over them have about the same work.  A share may stay empty, without a folder.
+    """
+    turn = F.pmod(F.floor(F.col("offset") / max_records_per_file) + F.col("partition"), F.lit(shares))
+    order = ["share", "topic", "partition", "offset"]
+    (df.select(*ENVELOPE_SCHEMA.fieldNames(), F.coalesce(turn, F.lit(0)).cast("int").alias("share"))
+     .repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.option("maxRecordsPerFile", str(max_records_per_file)).partitionBy("share").parquet(folder))
+    return [f"share={i}" for i in range(shares)]
+
+
 def read_landed_lines(spark: SparkSession, folder: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream rows of a landed-lines table (file_name, line_no, line, file_modified)."""

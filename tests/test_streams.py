@@ -201,3 +201,13 @@ def test_restarted_ingest_takes_the_rest_at_once(spark, sf001, tmp_path, monkeyp
     df = S.stream_checkpoint_restart(spark, sf001, files_of=50)
     assert assert_same_rows(df, sf001, S.WIDE_FIELDS_SQL) > 500
     assert micro_batches(tmp_path) == [2]
+
+
+def test_capped_ingest_is_shared_by_streams(spark, sf001, tmp_path, monkeypatch):
+    own_scratch(monkeypatch, tmp_path)
+    df = S.stream_rate_limited_ingest(spark, sf001, cap=20)
+    assert assert_same_rows(df, sf001, S.WIDE_FIELDS_SQL) > 500
+    batches = micro_batches(tmp_path)
+    assert len(batches) == S.CAPPED_STREAMS and max(batches) < sum(batches) / 3
+    # Each micro-batch wrote one file.
+    assert max(r["count"] for r in df.groupBy(F.input_file_name()).count().collect()) <= 20
