@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,22 +82,6 @@ def _land_files(spark: SparkSession, stream: DataFrame, purpose: str,
     return land(writer, to, lambda: spark.read.schema(stream.schema).parquet(to.target))
 
 
-def _capped_source(spark: SparkSession, folder: str, cap: int, purpose: str, source: DataFrame | None,
-                   deployment: Deployment | None) -> DataFrame:
-    """``source``, which caps its own micro-batches (``maxOffsetsPerTrigger``), or else a capped feed."""
-    use_utc(spark)
-    if source is None and deployment is not None:
-        raise ValueError("a capped job can only resume on a source of its own")
-    return _capped_feed(spark, folder, WIDE_TOPIC, cap, purpose) if source is None else source
-
-
-def _capped_feed(spark: SparkSession, folder: str, topic: str, cap: int, purpose: str) -> DataFrame:
-    """A feed of one topic whose micro-batches hold at most ``cap`` messages."""
-    feed = stage_feed(select_topics(read_parquet_table(spark, folder, "app_messages"), [topic]),
-                      scratch_dir(spark, purpose), cap)
-    return read_feed(spark, feed, max_files_per_trigger=1)
-
-
 def _land_capped(spark: SparkSession, folder: str, cap: int, purpose: str, source: DataFrame | None,
                  deployment: Deployment | None, writer: Callable[[DataFrame, str], DataStreamWriter],
                  name: str | None = None) -> DataFrame | StreamingQuery:
@@ -158,24 +143,25 @@ def wide_stream_console(spark: SparkSession, folder: str, cap: int = MAX_MESSAGE
                         deployment: Deployment | None = None) -> DataFrame | StreamingQuery:
     """Print long comma messages as 41 columns per micro-batch, and return every printed row.
 
-    The named query runs in append mode with at most ``cap`` messages per
+    Named queries run in append mode with at most ``cap`` messages per
     micro-batch (a ``source`` brings its own cap), one every 10 seconds when it
     keeps running; each batch is printed without truncating cells and also
     kept, keyed by batch id, so that the printed rows can be read back.
     """
-    stream = wide_fields(_capped_source(spark, folder, cap, "console-feed", source, deployment))
-    to = deployment or new_deployment(spark, "console")
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        rows = batch.count()
-        print_batch(batch, batch_id, rows)
-        batch.write.mode("overwrite").parquet(f"{to.target}/batch_id={batch_id}")
-        batch.unpersist()
-
-    return land(stream.writeStream.foreachBatch(show), to,
-                lambda: spark.read.schema(stream.schema).parquet(to.target).select(*APPLICATION_FIELDS),
-                name=f"wide_stream_console_{int(time.time())}")
+    printing = Lock()
+
+    def printed(stream: DataFrame, target: str) -> DataStreamWriter:
+        def show(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            rows = batch.count()
+            with printing:
+                print_batch(batch, batch_id, rows)
+            batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            batch.unpersist()
+        return stream.writeStream.foreachBatch(show)
+
+    return _land_capped(spark, folder, cap, "console", source, deployment, printed,
+                        f"wide_stream_console_{int(time.time())}")
 
 
 def stream_checkpoint_restart(spark: SparkSession, folder: str, files_of: int = 500) -> DataFrame:

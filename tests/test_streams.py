@@ -211,3 +211,14 @@ def test_capped_ingest_is_shared_by_streams(spark, sf001, tmp_path, monkeypatch)
     assert len(batches) == S.CAPPED_STREAMS and max(batches) < sum(batches) / 3
     # Each micro-batch wrote one file.
     assert max(r["count"] for r in df.groupBy(F.input_file_name()).count().collect()) <= 20
+
+
+def test_console_streams_print_every_row_under_its_heading(spark, sf001):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df = S.wide_stream_console(spark, sf001, cap=100)
+    lines = out.getvalue().splitlines()
+    headings = [i for i, line in enumerate(lines) if line.startswith("-------- micro-batch")]
+    assert len([i for i in headings if "micro-batch 0:" in lines[i]]) > 1
+    assert all(lines[i + 1].startswith("+--") for i in headings)
+    assert sum(int(lines[i].split(": ")[1].split()[0]) for i in headings) == df.count()
