@@ -3,61 +3,81 @@
 The corpus is its own model: each document is scored by the word pairs and
 words of all other documents.  A pair that they have too scores its relative
 frequency after its first word; any other backs off to the second word's
-frequency, discounted.  Pairs are counted, and the counts joined to the pairs
-of each document, one range of pair hashes at a time, so that the disk holds
-the joins of a single range.
+frequency, discounted.
+
+The counts of the most frequent words and pairs travel with the tasks, which
+score such pairs where they read the text.  All other pairs are shuffled to be
+counted, one range of pair hashes at a time, so that the disk holds the pairs
+of a single range.  As the frequent ones are gone by then, no pair and no word
+gathers a large share of the rows in one task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import words as W
-from ledgerloom.operators.enrich import join_counted
 from ledgerloom.session import passing_folder, passing_shuffles, scratch_dir
 from ledgerloom.sources.tables import read_parquet_table
 
 BACKOFF = 0.4
-#: Ranges of pair hashes that are joined one after the other.
+#: Ranges of pair hashes that are counted one after the other.
 RANGES = 5
 #: Stands before the first word of every text.
 START = 0x5EED
-#: At most this many frequent keys are broadcast in a join; all others are shuffled.
+#: The counts of this many words, and of as many pairs, travel with the tasks.
 FREQUENT = 100_000
+#: Frequent pairs are sought among those of this many most frequent words.
+COMMON = 1_000
+
+
+class Counts:
+    """The greatest counts of a table (key, key_n), in memory."""
+
+    def __init__(self, table: DataFrame, size: int):
+        top = table.select("key", "key_n").orderBy(F.desc("key_n")).limit(size).toArrow()
+        keys, n = top["key"].to_numpy().view(np.uint64), top["key_n"].to_numpy()
+        order = np.argsort(keys)
+        # The last key is there for searches beyond all others.
+        self.keys, self.n = np.append(keys[order], ~np.uint64(0)), np.append(n[order], 0)
 
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key, 0 if it is not held."""
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.n[at], 0)
 
-def document_pairs(docs: DataFrame, number: int = 0, ranges: int = 1) -> DataFrame:
-    """(doc, before, word, n, before_n, word_n): how often each pair of consecutive words occurs in each document.
 
-    The last two are the document's own counts of the pair's words.  Of
-    ``ranges`` ranges of pair hashes, only that of the given number is
-    returned.  ``doc`` numbers the rows of ``docs``, which needs that column;
-    words are 64-bit hashes of lower-cased runs of letters, digits and
-    non-ASCII text.
+class Pairs:
+    """The words of a block of texts, each with the one before it; all are 64-bit hashes.
+
+    Words are lower-cased runs of letters, digits and non-ASCII text.
     """
 
-    def run(block: pa.RecordBatch) -> dict:
+    def __init__(self, block: pa.RecordBatch):
         words = W.split(block["text"], W.ALNUM)
-        word, text = words.hashes(), words.text_of
-        before = np.roll(word, 1)
-        before[words.first[:-1][words.counts > 0]] = START
-        _, which, own = np.unique(W.mix(word + W.mix(text.astype(np.uint64))), return_inverse=True, return_counts=True)
-        pair = W.mix(W.mix(before) * np.uint64(3) + word)
-        here = np.flatnonzero(pair % np.uint64(ranges) == number)
-        keys = W.mix(pair[here] + text[here].astype(np.uint64))
+        self.word, self.text = words.hashes(), words.text_of
+        self.before = np.roll(self.word, 1)
+        self.before[words.first[:-1][words.counts > 0]] = START
+        self.pair = W.mix(W.mix(self.before) * np.uint64(3) + self.word)
+
+    def common(self, words: Counts) -> np.ndarray:
+        """Places of the pairs whose words are both among ``words``."""
+        return np.flatnonzero((words.of(self.word) > 0) & (words.of(self.before) > 0))
+
+    def by_text(self, here: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """One place for each different pair of each text, of the places ``here``; how often the text has
+        the pair, its first word and its second."""
+        text = self.text.astype(np.uint64)
+        _, which, own = np.unique(W.mix(self.word + W.mix(text)), return_inverse=True, return_counts=True)
+        keys = W.mix(self.pair[here] + text[here])
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))
         one = here[order[first]]
-        return {"doc": block["doc"].to_numpy()[text[one]], "before": before[one].view(np.int64),
-                "word": word[one].view(np.int64), "n": np.diff(np.append(first, len(keys))).astype(np.int32),
-                "before_n": np.where(before[one] == START, 1, own[which[one - 1]]).astype(np.int32),
-                "word_n": own[which[one]].astype(np.int32)}
-
-    return W.map_blocks(docs.select("doc", F.col("text").cast("string")), run,
-                        "doc long, before long, word long, n int, before_n int, word_n int")
+        return (one, np.diff(np.append(first, len(keys))),
+                np.where(self.before[one] == START, 1, own[which[one - 1]]), own[which[one]])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -73,24 +93,81 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.sum("n").alias("key_n")))
 
 
-def _range_sums(pairs: DataFrame, words: DataFrame, total: int, backoff: float, folder: str) -> DataFrame:
-    """(doc, n_words, unseen, log_score) of the pairs of one range; ``unseen`` counts the words that backed off."""
-    spark, pairs = pairs.sparkSession, pairs.withColumn("pair", F.xxhash64("before", "word"))
-    (pairs.groupBy("pair").agg(F.sum("n").alias("pair_n"), F.count(F.lit(1)).alias("rows"))
-     .write.parquet(f"{folder}/counts"))
-    counts = spark.read.parquet(f"{folder}/counts")
-    others = F.col("pair_n") - F.col("n")
+def common_pair_counts(docs: DataFrame, common: Counts) -> DataFrame:
+    """(key, key_n) of every pair of ``common`` words."""
+
+    def run(block: pa.RecordBatch) -> dict:
+        pairs = Pairs(block)
+        key, n = np.unique(pairs.pair[pairs.common(common)], return_counts=True)
+        return {"key": key.view(np.int64), "n": n}
+
+    return (W.map_blocks(docs.select(F.col("text").cast("string")), run, "key long, n long")
+            .groupBy("key").agg(F.sum("n").alias("key_n")))
+
+
+def frequent_sums(docs: DataFrame, common: Counts, frequent: Counts, backoff: float) -> DataFrame:
+    """(doc, n_words, unseen, log_score) of each document's ``frequent`` pairs, whose words are all ``common``."""
+
+    def run(block: pa.RecordBatch) -> dict:
+        pairs = Pairs(block)
+        here = pairs.common(common)
+        one, n, before_n, word_n = pairs.by_text(here[frequent.of(pairs.pair[here]) > 0])
+        others = frequent.of(pairs.pair[one]) - n
+        seen = others > 0
+        context = np.log(np.maximum(np.where(seen, common.of(pairs.before[one]) - before_n,
+                                             common.of(pairs.word[one]) - word_n), 1))
+        score = n * np.where(seen, np.log(np.maximum(others, 1)) - context, np.log(backoff) + context)
+        text, size = pairs.text[one], block.num_rows
+        sums = {"n_words": (n, np.int64), "unseen": (np.where(seen, 0, n), np.int64), "log_score": (score, np.float64)}
+        return {"doc": block["doc"]} | {name: np.bincount(text, x, size).astype(t) for name, (x, t) in sums.items()}
+
+    return W.map_blocks(docs.select("doc", F.col("text").cast("string")), run,
+                        "doc long, n_words long, unseen long, log_score double")
+
+
+def document_pairs(docs: DataFrame, number: int, ranges: int, vocabulary: Counts, frequent: Counts) -> DataFrame:
+    """(doc, pair, n, before, before_n, word, word_n): how often each document has each pair that is not ``frequent``.
+
+    Of ``ranges`` ranges of pair hashes, only that of the given number is
+    returned.  For a word of the ``vocabulary``, its column is 0 and its count
+    says how often all other documents have it, at least 1.  For any other
+    word, the count is the document's own, negated.
+    """
+
+    def run(block: pa.RecordBatch) -> dict:
+        pairs = Pairs(block)
+        here = np.flatnonzero(pairs.pair % np.uint64(ranges) == number)
+        one, n, *own = pairs.by_text(here[frequent.of(pairs.pair[here]) == 0])
+        out = {"doc": block["doc"].to_numpy()[pairs.text[one]], "pair": pairs.pair[one].view(np.int64), "n": n}
+        for name, keys, own_n in (("before", pairs.before[one], own[0]), ("word", pairs.word[one], own[1])):
+            total = vocabulary.of(keys)
+            out[name] = np.where(total > 0, np.uint64(0), keys).view(np.int64)
+            out[f"{name}_n"] = np.where(total > 0, np.maximum(total - own_n, 1), -own_n)
+        return out
+
+    return W.map_blocks(docs.select("doc", F.col("text").cast("string")), run,
+                        "doc long, pair long, n long, before long, before_n long, word long, word_n long")
+
+
+def pair_sums(pairs: DataFrame, backoff: float) -> DataFrame:
+    """(doc, key, n_words, unseen, log_score, own, times) of the rows of ``document_pairs``.
+
+    ``unseen`` counts the words that backed off.  Where ``key`` is not 0, the
+    score still lacks the logarithm of that word's count in the other
+    documents, ``times`` as often; ``own`` is its count in this one.
+    """
+    n, seen = F.col("n"), F.col("others") > 0
     # A pair seen elsewhere is divided by the count of its first word; any other takes the count of its second.
-    (join_counted(pairs, counts, "pair", "rows", pairs.count(), FREQUENT)
-     .select("doc", "n", others.alias("others"), F.when(others > 0, F.col("before")).otherwise(F.col("word")).alias("key"),
-             F.when(others > 0, F.col("before_n")).otherwise(F.col("word_n")).alias("own"))
-     .write.parquet(f"{folder}/needs"))
-    needs, seen = spark.read.parquet(f"{folder}/needs"), F.col("others") > 0
-    context = F.log(F.greatest(F.col("key_n") - F.col("own"), F.lit(1)).cast("double"))
-    log_score = F.when(seen, F.log(F.col("others").cast("double")) - context).otherwise(F.log(F.lit(backoff)) + context)
-    return (join_counted(needs, words.withColumn("rows", F.col("key_n")), "key", "rows", total, FREQUENT)
-            .groupBy("doc").agg(F.sum("n").alias("n_words"), F.sum(F.when(seen, 0).otherwise(F.col("n"))).alias("unseen"),
-                                F.sum(F.col("n") * log_score).alias("log_score")))
+    rows = (pairs.withColumn("others", F.sum("n").over(Window.partitionBy("pair")) - n)
+            .select("doc", "n", "others", F.when(seen, F.col("before")).otherwise(F.col("word")).alias("key"),
+                    F.when(seen, F.col("before_n")).otherwise(F.col("word_n")).alias("count"))
+            .repartition("doc"))
+    times, known = F.when(seen, -n).otherwise(n), F.col("count") > 0
+    score = n * F.log(F.when(seen, F.col("others").cast("double")).otherwise(F.lit(backoff)))
+    return (rows.groupBy("doc", "key")
+            .agg(F.sum("n").alias("n_words"), F.sum(F.when(seen, 0).otherwise(n)).alias("unseen"),
+                 F.sum(score + F.when(known, times * F.log(F.col("count").cast("double"))).otherwise(0.0)).alias("log_score"),
+                 F.max(-F.col("count")).alias("own"), F.sum(times).alias("times")))
 
 
 def score(docs: DataFrame, backoff: float = BACKOFF, ranges: int = RANGES) -> DataFrame:
@@ -103,6 +180,7 @@ def score(docs: DataFrame, backoff: float = BACKOFF, ranges: int = RANGES) -> Da
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "scores")
+    sums = ["n_words", "unseen", "log_score"]
     with passing_shuffles(spark), passing_folder(spark, "texts") as texts, passing_folder(spark, "words") as singles:
         (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("doc"))
          .write.option("compression", "zstd").parquet(texts))
@@ -111,15 +189,23 @@ def score(docs: DataFrame, backoff: float = BACKOFF, ranges: int = RANGES) -> Da
         word_counts(stored).write.parquet(singles)
         words = spark.read.parquet(singles)
         total = words.where(F.col("key") != START).agg(F.sum("key_n")).first()[0] or 1
-        for i in range(ranges):
-            with passing_folder(spark, "range") as joined:
-                document_pairs(stored, i, ranges).write.parquet(f"{joined}/pairs")
-                (_range_sums(spark.read.parquet(f"{joined}/pairs"), words, total, backoff, joined)
-                 .write.parquet(f"{folder}/sums/range={i}"))
-    sums = (spark.read.parquet(f"{folder}/sums").groupBy("doc")
-            .agg(*[F.sum(c).alias(c) for c in ("n_words", "unseen", "log_score")])
-            .withColumn("log_score", F.col("log_score") - F.col("unseen") * F.log(F.greatest(total - F.col("n_words"), F.lit(1)).cast("double"))))
-    return (spark.read.parquet(f"{folder}/ids").join(sums, "doc", "left")
+        vocabulary, common = Counts(words, FREQUENT), Counts(words, COMMON)
+        frequent = Counts(common_pair_counts(stored, common), FREQUENT)
+        frequent_sums(stored, common, frequent, backoff).write.parquet(f"{folder}/frequent")
+        with passing_folder(spark, "ranges") as counted:
+            for i in range(ranges):
+                (pair_sums(document_pairs(stored, i, ranges, vocabulary, frequent), backoff)
+                 .write.parquet(f"{counted}/range={i}"))
+            found = spark.read.parquet(counted)
+            context = F.log(F.greatest(F.col("key_n") - F.col("own"), F.lit(1)).cast("double"))
+            rare = (found.where(F.col("key") != 0).join(words, "key")
+                    .withColumn("log_score", F.col("log_score") + F.col("times") * context))
+            (found.where(F.col("key") == 0).select("doc", *sums).unionByName(rare.select("doc", *sums))
+             .groupBy("doc").agg(*[F.sum(c).alias(c) for c in sums]).write.parquet(f"{folder}/others"))
+    every = (spark.read.parquet(f"{folder}/frequent").unionByName(spark.read.parquet(f"{folder}/others"))
+             .groupBy("doc").agg(*[F.sum(c).alias(c) for c in sums]).where(F.col("n_words") > 0)
+             .withColumn("log_score", F.col("log_score") - F.col("unseen") * F.log(F.greatest(total - F.col("n_words"), F.lit(1)).cast("double"))))
+    return (spark.read.parquet(f"{folder}/ids").join(every, "doc", "left")
             .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
                     (F.col("log_score") / F.col("n_words")).alias("mean_log_score")))
 

@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 
-from ledgerloom.llm.lm_score import BACKOFF, score
+from ledgerloom.llm.lm_score import BACKOFF, FREQUENT, score
 
 
 def plain(docs):
@@ -40,3 +40,12 @@ def test_repeating_itself_gains_a_document_nothing(spark):
         docs = [*other, (2, text)]
         got = score(spark.createDataFrame(docs, "doc_id long, text string")).where("doc_id = 2").first()
         assert (2, got.n_words, round(got.log_score, 5)) == plain(docs)[2]
+
+
+def test_words_beyond_the_most_frequent_keep_their_counts(spark):
+    # Each of these words is more frequent than the start of a text, which so is beyond them too.
+    many = " ".join(f"w{i} " * 5 for i in range(FREQUENT))
+    docs = [(0, many), (1, "rare x rare y x rare"), (2, "rare x once w5 y rare"), (3, "x rare w7 w7 y")]
+    got = score(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_words, round(r.log_score, 4)) for r in got), key=str) == [
+        (*d[:2], round(d[2], 4)) for d in plain(docs)]
