@@ -21,10 +21,9 @@ from ledgerloom.operators.enrich import bounded_broadcast
 from ledgerloom.operators.versions import latest_per_key
 from ledgerloom.operators.incremental import (
     affected_partitions, committed_between, high_water_mark, last_load_bound, ledger_bounds, next_load_bounds,
-    rows_in_partitions,
 )
 from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
-from ledgerloom.plans.fact import build_fact, changed_rows, latest_base
+from ledgerloom.plans.fact import build_fact, changed_rows, current_places, current_rows
 from ledgerloom.plans.refresh import ensure_fact, refresh, refresh_late_details, refresh_rows, run_time
 from ledgerloom.session import freeze, run_database, scratch_dir, use_utc
 from ledgerloom.sinks.tables import drop_table, overwrite_partitions
@@ -175,10 +174,9 @@ def fact_trial_build(spark: SparkSession, folder: str, lo: dt.datetime | None =
 def incremental_vs_full_diff(spark: SparkSession, folder: str) -> DataFrame:
     """(application, hour) pairs on exactly one side of refresh-versus-full-build, in the refreshed hours.
 
-    The full build is needed only where it lands in a refreshed hour, and a
-    key can only land there if one of its versions lies in such an hour; so
-    the full build runs on the versions of those keys alone (all of their
-    versions, since the latest may lie elsewhere), not on the whole log.
+    The full build is needed only where it lands in a refreshed hour.  Each
+    key's hour there is found from few columns of the whole log, and only the
+    refreshed hours are read whole.
     """
     use_utc(spark)
     lo, hi = _bounds(spark, folder, None, None)
@@ -192,10 +190,7 @@ def incremental_vs_full_diff(spark: SparkSession, folder: str) -> DataFrame:
     touched = bounded_broadcast(
         affected_partitions(committed_between(apps, spec.commit, lo, hi), spec.partition_key(),
                             spec.partition_column).where(F.col(spec.partition_column).isNotNull()))
-    keys = (rows_in_partitions(apps, spec.partition_key(), touched, spec.partition_column)
-            .select(spec.base.key).distinct())
-    full_base = (latest_base(spec, apps.join(keys, spec.base.key, "left_semi"))
-                 .join(touched, spec.partition_column, "left_semi"))
+    full_base = current_rows(spec, apps, touched, current_places(spec, apps))
     full = build_fact(spec, tables, freeze(full_base)).select(*pairs).distinct()
     inc_only = inc.join(full, pairs, "left_anti").withColumn("side", F.lit("incremental_only"))
     full_only = full.join(inc, pairs, "left_anti").withColumn("side", F.lit("full_only"))

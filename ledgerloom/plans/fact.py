@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import hour_key, parse_business_time, parse_commit_time
-from ledgerloom.operators.enrich import attach, lookup
+from ledgerloom.operators.enrich import DEFAULT_BROADCAST_ROWS, attach, lookup
 from ledgerloom.operators.incremental import affected_partitions, committed_between, rows_in_partitions
 from ledgerloom.operators.versions import latest_per_key
 
@@ -150,16 +150,19 @@ def current_places(spec: FactSpec, base: DataFrame) -> DataFrame:
 def build_fact(spec: FactSpec, tables: Mapping[str, DataFrame], base_rows: DataFrame | None = None) -> DataFrame:
     """Build the fact rows.
 
-    ``base_rows`` are already-chosen base versions with the partition column
+    ``base_rows`` are already-chosen, stored base versions with the partition column
     (an incremental run); by default every partition is built.  In an
-    incremental run the child logs are first semi-joined to the chosen keys,
-    which is safe because their window key is the join key.
+    incremental run of few keys the child logs are first reduced to those,
+    which is safe because their window key is the join key.  More keys than can
+    be broadcast are left to the join: a shuffle to filter by them would bring
+    all versions of a placeholder key into one task.
     """
-    incremental = base_rows is not None
+    keys = None
     if base_rows is None:
         base_rows = latest_base(spec, tables[spec.base.table])
+    elif base_rows.count() <= DEFAULT_BROADCAST_ROWS:
+        keys = F.broadcast(base_rows.select(F.col(spec.base.key).alias("__base_key")).distinct())
     out = base_rows
-    keys = base_rows.select(F.col(spec.base.key).alias("__base_key")).distinct() if incremental else None
     for i, child in enumerate(spec.children):
         rows = tables[child.log.table]
         if keys is not None:

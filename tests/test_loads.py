@@ -3,12 +3,15 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result
 from ledgerloom.jobs import loads as L
+from ledgerloom.plans import fact
 from ledgerloom.plans.credit import CREDIT_FACT, FACT_SOURCES
+from ledgerloom.plans.fact import Child, ChangeLog, FactSpec, SortKey
 from ledgerloom.plans.refresh import refresh, refresh_late_details
-from ledgerloom.session import run_database
+from ledgerloom.session import freeze, run_database
 from ledgerloom.sources.tables import read_tables
 
 CASES = [
@@ -128,3 +131,31 @@ def test_hours_with_late_details_equal_a_full_build(spark, sf0001):
     stored = spark.table(fact).select(*full.columns)
     assert stored.count() == full.count() > 0
     assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
+
+
+def test_frequent_keys_are_reduced_to_one_version_before_rows_are_filtered_by_key(spark, sf0001, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return freeze(df)
+
+    monkeypatch.setattr(L, "freeze", noted)
+    L.incremental_vs_full_diff(spark, sf0001)
+    below = [part for plan in plans for part in plan.split("Join LeftSemi, (cca_app_num")[1:]]
+    assert below and all("Window [" in part for part in below)
+
+
+def test_many_refreshed_keys_leave_the_child_logs_to_the_join(spark, monkeypatch):
+    spec = FactSpec(base=ChangeLog("apps", "app", (SortKey(("version",)),)), commit="version", partition_source="hour",
+                    partition_column="hour", lookups=(),
+                    children=(Child(ChangeLog("notes", "note_app", (SortKey(("note_version",)),)), True),),
+                    projection=(("app", "string", lambda: F.col("app")), ("text", "string", lambda: F.col("text"))))
+    apps = spark.createDataFrame([("0", 1, "h"), ("1", 1, "h"), ("2", 1, "h")], "app string, version int, hour string")
+    notes = [("0", i, f"n{i}") for i in range(50)] + [("1", 1, "one"), ("3", 1, "elsewhere")]
+    tables = {"notes": spark.createDataFrame(notes, "note_app string, note_version int, text string")}
+    few = fact.build_fact(spec, tables, apps)
+    monkeypatch.setattr(fact, "DEFAULT_BROADCAST_ROWS", 2)
+    many = fact.build_fact(spec, tables, apps)
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect())) == [("0", "n49"), ("1", "one")]
+    assert "LeftSemi" not in many._jdf.queryExecution().optimizedPlan().toString()
