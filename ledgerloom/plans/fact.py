@@ -67,7 +67,8 @@ class ChangeLog:
             needed = {self.key, *self.prefer, *self.tiebreak, *columns, *(c for k in self.order for c in k.columns)}
             df = df.select(*[c for c in df.columns if c in needed])
         tiebreak = self.tiebreak or tuple(df.columns)
-        found = latest_per_key(df, [self.key], [*[k.expr() for k in self.order], *self.prefer], tiebreak)
+        prefer = [c for c in self.prefer if c in df.columns]
+        found = latest_per_key(df, [self.key], [*[k.expr() for k in self.order], *prefer], tiebreak)
         return found if columns is None else found.select(*columns)
 
 
