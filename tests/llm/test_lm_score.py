@@ -4,7 +4,8 @@ import math
 import re
 from collections import Counter
 
-from ledgerloom.llm.lm_score import BACKOFF, FREQUENT, score
+from ledgerloom.llm import words
+from ledgerloom.llm.lm_score import BACKOFF, COMMON, FREQUENT, score
 
 
 def plain(docs):
@@ -49,3 +50,27 @@ def test_words_beyond_the_most_frequent_keep_their_counts(spark):
     got = score(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted(((r.doc_id, r.n_words, round(r.log_score, 4)) for r in got), key=str) == [
         (*d[:2], round(d[2], 4)) for d in plain(docs)]
+
+
+def test_texts_are_split_twice_whatever_the_number_of_ranges(spark, monkeypatch):
+    read, map_blocks = [], words.map_blocks
+
+    def noting(table, *args, **kwargs):
+        read.extend(table.columns)
+        return map_blocks(table, *args, **kwargs)
+
+    monkeypatch.setattr(words, "map_blocks", noting)
+    docs = [(0, "a b c d"), (1, "b c a"), (2, None), (3, "a b a b")]
+    for ranges in (1, 3):
+        read.clear()
+        got = score(spark.createDataFrame(docs, "doc_id long, text string"), ranges=ranges).collect()
+        assert sorted(((r.doc_id, r.n_words, round(r.log_score, 5)) for r in got), key=str) == plain(docs)
+        assert read.count("text") == 2
+
+
+def test_pairs_of_common_and_of_other_words_add_up(spark):
+    # Words 0 to 999 are the common ones; each text steps over that border and back.
+    ranked = [(0, " ".join(f"w{i} " * (3 if i < COMMON else 2) for i in range(COMMON + 200)))]
+    docs = ranked + [(i, f"w1 w{COMMON + i} w2 w3 w{COMMON + i} w{COMMON + i + 1} w2 w3 w1") for i in range(1, 60)]
+    got = score(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(((r.doc_id, r.n_words, round(r.log_score, 5)) for r in got), key=str) == plain(docs)
